@@ -61,6 +61,8 @@ def rows_of_duck(con, sql: str) -> list[tuple]:
 
 
 def assert_same(df, con, sql: str):
+    names = [d[0] for d in con.execute(sql).description]
+    assert df.columns == names, f"columns {df.columns} != {names}"
     got = rows_of_spark(df)
     want = rows_of_duck(con, sql)
     assert len(got) == len(want), f"row count {len(got)} != {len(want)}"
