@@ -210,3 +210,42 @@ def explode_probabilities(spark: SparkSession, base_dir: str) -> DataFrame:
 def decode_labels(spark: SparkSession, base_dir: str) -> DataFrame:
     rows, names = tables(spark, base_dir, "scored_rows", "class_names")
     return ops.decode_labels(rows.select("row_id", "prediction3"), names)
+
+
+def model_monitoring_report(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Monitoring job: profile the training rows, test drift against production, compare quality.
+
+    Each section is written as a Parquet report under ``out_dir``; the result stacks the
+    key numbers of all sections as (section, item, metric, value), read back from the reports.
+    """
+    from shoplens.operators import drift as drift_ops
+    from shoplens.operators import profile as profile_ops
+    from shoplens.operators.features import FEATURES
+    from shoplens.session import new_work_dir
+    from shoplens.sources.files import parquet_sink
+
+    out = out_dir or new_work_dir(spark, "model_monitoring_report")
+    fit, scored = tables(spark, base_dir, "fit_rows", "scored_rows")
+    pairs = [(c, c) for c in FEATURES]
+    parquet_sink(profile_ops.profile_shape(fit), f"{out}/profile_shape")
+    parquet_sink(profile_ops.null_counts(fit), f"{out}/null_counts")
+    parquet_sink(profile_ops.describe_numeric(fit, FEATURES, stage_dir=f"{out}/stage/describe"), f"{out}/describe")
+    parquet_sink(drift_ops.column_drift(fit, scored, pairs, pairs, "auto", stage_dir=f"{out}/stage/drift"),
+                 f"{out}/column_drift")
+    column_drift = spark.read.parquet(f"{out}/column_drift")
+    parquet_sink(drift_ops.dataset_drift(column_drift), f"{out}/dataset_drift")
+    parquet_sink(compare_quality(spark, base_dir), f"{out}/quality")
+
+    def stacked(name: str, item: str, metrics: list[str]) -> DataFrame:
+        df = spark.read.parquet(f"{out}/{name}")
+        item_col = F.col(item).cast("string") if item else F.lit(None).cast("string")
+        return df.select(F.lit(name).alias("section"), item_col.alias("item"), F.explode(F.array(*[
+            F.struct(F.lit(m).alias("metric"), F.col(m).cast("double").alias("value")) for m in metrics])).alias("m")
+        ).select("section", "item", "m.metric", "m.value")
+
+    return (stacked("profile_shape", "column_name", ["n_rows", "n_columns"])
+            .unionByName(stacked("null_counts", "column_name", ["missing"]))
+            .unionByName(stacked("describe", "feature", ["count", "mean", "std", "min", "q50", "max"]))
+            .unionByName(stacked("column_drift", "feature", ["score", "threshold", "drifted"]))
+            .unionByName(stacked("dataset_drift", None, ["n_features", "n_drifted", "drift_share", "dataset_drift"]))
+            .unionByName(stacked("quality", "dataset", ["accuracy", "precision", "recall", "f1"])))

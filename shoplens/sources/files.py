@@ -62,7 +62,7 @@ def text_lines(spark: SparkSession, path: str) -> DataFrame:
     number; a carriage return before the newline belongs to the line end.  Files sit in
     ``file_name=<name>`` folders or are named by their own file name.
     """
-    raw = spark.read.option("wholetext", "true").text(path)
+    raw = spark.read.text(path, wholetext=True)
     if "file_name" not in raw.columns:
         raw = raw.withColumn("file_name", F.col("_metadata.file_name"))
     body = F.regexp_replace(F.col("value"), "\n$", "")
