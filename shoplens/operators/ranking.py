@@ -26,11 +26,6 @@ from shoplens.operators.joins import small_side
 from shoplens.session import new_work_dir
 
 
-def default_buckets(df: DataFrame) -> int:
-    """Buckets per run: the session's shuffle partition count (what the cluster is sized for)."""
-    return max(1, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-
-
 def _null_safe_join(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
     cond = [left[k].eqNullSafe(right[k]) for k in keys]
     out = left.join(right, cond, "inner")
@@ -47,13 +42,18 @@ def running_sums(df: DataFrame, group_cols: list[str], order_cols: list[str],
     ``weights`` maps names to weight expressions (default ``{"rank": 1}``, so ``rank_before``
     is the zero-based rank).  With ``next_of``, also adds ``next_<col>``: that column's value
     on the next row of the group in order (null on the last).
+
+    Without ``buckets`` the range partition uses the session's shuffle partitions and
+    adaptive execution merges neighbouring small ones, so the bucket count follows the data
+    volume (merging keeps ranges contiguous and ordered).
     """
     spark = df.sparkSession
     weights = weights or {"rank": F.lit(1)}
-    n = buckets or default_buckets(df)
     wnames = list(weights)
     base = df.select("*", *[expr.cast("bigint").alias(f"_w_{name}") for name, expr in weights.items()])
-    ranged = base.repartitionByRange(n, *group_cols, *order_cols).withColumn("_bucket", F.spark_partition_id())
+    keys = [*group_cols, *order_cols]
+    ranged = base.repartitionByRange(buckets, *keys) if buckets else base.repartitionByRange(*keys)
+    ranged = ranged.withColumn("_bucket", F.spark_partition_id())
     path = stage_dir or new_work_dir(spark, "running_sums")
     ranged.write.mode("overwrite").parquet(path)
     frozen = spark.read.parquet(path)

@@ -6,10 +6,12 @@ All writes run on the executors; nothing is collected to the driver.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from shoplens.operators.joins import small_side
+
 # CSV options that keep text exactly as stored: no trimming of leading or trailing blanks.
 _CSV_EXACT = {"ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
@@ -58,14 +60,22 @@ def read_json_lines(spark: SparkSession, path: str, schema: StructType) -> DataF
 def text_lines(spark: SparkSession, path: str) -> DataFrame:
     """Read text files as numbered lines: ``file_name``, ``line_no`` (1-based), ``line``.
 
-    Each file is read whole and split on newlines, which is what gives every line its
-    number; a carriage return before the newline belongs to the line end.  Files sit in
-    ``file_name=<name>`` folders or are named by their own file name.
+    The scan stays splittable, so a large file is read by many tasks.  Line numbers come
+    from the position of each row within its file split plus the line count of all earlier
+    splits of the file (a small table of one row per split).  Lines end at a newline; a
+    carriage return before it belongs to the line end.  Files sit in ``file_name=<name>``
+    folders or are named by their own file name.
     """
-    raw = spark.read.text(path, wholetext=True)
-    if "file_name" not in raw.columns:
-        raw = raw.withColumn("file_name", F.col("_metadata.file_name"))
-    body = F.regexp_replace(F.col("value"), "\n$", "")
-    return (raw.select("file_name", F.posexplode(F.split(body, "\n")).alias("pos", "line"))
-            .select("file_name", (F.col("pos") + 1).cast("bigint").alias("line_no"),
-                    F.regexp_replace("line", "\r$", "").alias("line")))
+    raw = spark.read.text(path, lineSep="\n")
+    name = F.col("file_name") if "file_name" in raw.columns else F.col("_metadata.file_name")
+    rows = raw.select(name.alias("file_name"), F.col("_metadata.file_path").alias("_path"),
+                      F.col("_metadata.file_block_start").alias("_start"),
+                      F.monotonically_increasing_id().alias("_id"), F.col("value"))
+    blocks = rows.groupBy("_path", "_start").agg(F.min("_id").alias("_first"), F.count(F.lit(1)).alias("_n"))
+    earlier = Window.partitionBy("_path").orderBy("_start").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = blocks.select("_path", "_start", "_first",
+                            F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_offset"))
+    numbered = rows.join(small_side(offsets), ["_path", "_start"])
+    line_no = (F.col("_offset") + F.col("_id") - F.col("_first") + 1).cast("bigint")
+    return numbered.select("file_name", line_no.alias("line_no"),
+                           F.regexp_replace("value", "\r$", "").alias("line"))
