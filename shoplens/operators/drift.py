@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from shoplens.functions.stats import chi2_pvalue
 from shoplens.operators.ranking import running_sums
+from shoplens.session import new_work_dir
 
 KS_COEFFICIENT = 1.358          # two-sample KS critical value factor at the 5% level
 WASSERSTEIN_THRESHOLD = 0.1
@@ -115,7 +116,12 @@ def column_drift(reference: DataFrame, current: DataFrame, ref_cols: list[tuple[
     'auto' picks per feature: with at most 1,000 reference rows KS (or chi-squared for at
     most 5 distinct reference values), otherwise Wasserstein (or Jensen–Shannon).
     """
-    counts = side_counts(reference, current, ref_cols, cur_cols)
+    spark = reference.sparkSession
+    stage = stage_dir or new_work_dir(spark, "column_drift")
+    # Counted once and kept in the shared folder: every statistic below reads these rows.
+    side_counts(reference, current, ref_cols, cur_cols).write.mode("overwrite").parquet(f"{stage}/counts")
+    counts = spark.read.parquet(f"{stage}/counts")
+    stage_dir = f"{stage}/ranks"
     if method == "ks":
         return ks_rows(continuous_stats(counts, stage_dir))
     if method == "wasserstein":
@@ -128,6 +134,7 @@ def column_drift(reference: DataFrame, current: DataFrame, ref_cols: list[tuple[
         raise ValueError(f"unknown drift method {method!r}")
     ref_rows = reference.count()
     distinct = counts.groupBy("feature").agg(F.count_if(F.col("c_ref") > 0).alias("distinct_ref"))
+    # Both families are computed from the same counts; each feature keeps the one that applies.
     cont = continuous_stats(counts, stage_dir)
     cat = categorical_stats(counts)
     small = ref_rows <= SMALL_REFERENCE_ROWS

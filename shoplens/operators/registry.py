@@ -1,12 +1,13 @@
 """A model registry kept as Parquet tables in a root folder.
 
 * ``<root>/archive/<name>_<timestamp>`` – every trained model, never overwritten;
-* ``<root>/production`` – a one-row table naming the production model (replaced on promotion);
+* ``<root>/production`` – one appended row per promotion; the latest names the production model;
 * ``<root>/decisions`` – one appended row per retraining run;
 * ``<root>/runs`` – one appended row per experiment run (parameters, metrics, location).
 
-Pointing at the production model through a small table, instead of copying model files
-over the live ones, makes a promotion a single small write.
+Pointing at the production model through an append-only table, instead of copying model
+files over the live ones, makes a promotion one small append: a failed write never leaves
+the registry without a production model.
 """
 
 from __future__ import annotations
@@ -39,25 +40,33 @@ def archive_model(model: PipelineModel, root: str, name: str, when: str) -> str:
     return path
 
 
-def production_pointer(spark: SparkSession, root: str) -> DataFrame | None:
+def production_history(spark: SparkSession, root: str) -> DataFrame | None:
     path = f"{root}/production"
     return spark.read.parquet(path) if path_exists(spark, path) else None
 
 
+def current_production(spark: SparkSession, root: str):
+    """The latest promotion row (run_id, model_path, accuracy, promoted_at), or None."""
+    history = production_history(spark, root)
+    if history is None:
+        return None
+    return history.orderBy(F.desc("promoted_at"), F.desc("run_id")).first()
+
+
 def production_model(spark: SparkSession, root: str) -> tuple[str, PipelineModel] | None:
     """(location, model) of the production model, or None before the first promotion."""
-    pointer = production_pointer(spark, root)
-    if pointer is None:
+    row = current_production(spark, root)
+    if row is None:
         return None
-    row = pointer.first()
     return row["model_path"], PipelineModel.load(row["model_path"])
 
 
 def promote(spark: SparkSession, root: str, run_id: str, model_path: str, accuracy: float) -> None:
-    """Replace the production pointer with the given model."""
-    row = spark.createDataFrame([(run_id, model_path, float(accuracy))],
-                                "run_id string, model_path string, accuracy double")
-    row.write.mode("overwrite").parquet(f"{root}/production")
+    """Record the given model as the production model (append)."""
+    now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    row = spark.createDataFrame([(run_id, model_path, float(accuracy), now)],
+                                "run_id string, model_path string, accuracy double, promoted_at timestamp")
+    row.write.mode("append").parquet(f"{root}/production")
 
 
 def decided(spark: SparkSession, root: str, run_id: str) -> DataFrame | None:

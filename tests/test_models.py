@@ -88,4 +88,5 @@ def test_retrain_and_promote_outcomes(spark, scratch):
     again = models.retrain_and_promote(spark, data_dir(BASE), root=root, run_id="a")
     assert again.count() == 1
     assert spark.read.parquet(f"{root}/decisions").count() == 2
-    assert spark.read.parquet(f"{root}/production").first()["run_id"] == "a"
+    from shoplens.operators.registry import current_production
+    assert current_production(spark, root)["run_id"] == "a"
