@@ -25,8 +25,10 @@ def paid_transactions(tx: DataFrame) -> DataFrame:
 
 
 def _day_bounds(first: dt.date, last: dt.date) -> tuple[Column, Column]:
-    start = F.lit(dt.datetime.combine(first, dt.time())).cast("timestamp")
-    end = F.lit(dt.datetime.combine(last + dt.timedelta(days=1), dt.time())).cast("timestamp")
+    """Midnight (UTC) of the first day and of the day after the last, as timestamp literals."""
+    utc = dt.timezone.utc
+    start = F.lit(dt.datetime.combine(first, dt.time(), tzinfo=utc))
+    end = F.lit(dt.datetime.combine(last + dt.timedelta(days=1), dt.time(), tzinfo=utc))
     return start, end
 
 

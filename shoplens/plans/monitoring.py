@@ -12,7 +12,7 @@ from shoplens.operators import metrics as ops
 from shoplens.plans.common import table, tables
 
 # Production rows scored before this instant form the 'historical' period.
-PERIOD_SPLIT = dt.datetime(2026, 5, 16)
+PERIOD_SPLIT = dt.datetime(2026, 5, 16, tzinfo=dt.timezone.utc)
 
 _BIN = """count(*) AS n, count(*) FILTER (WHERE prediction = 1 AND target = 1) AS tp,
           count(*) FILTER (WHERE prediction = 1 AND target <> 1) AS fp,
@@ -153,7 +153,7 @@ def quality_by_model_version(spark: SparkSession, base_dir: str) -> DataFrame:
 def compare_quality(spark: SparkSession, base_dir: str) -> DataFrame:
     """Four metrics, rounded to 4 places, for the earlier and the later production period."""
     rows = table(spark, base_dir, "scored_rows")
-    period = F.when(F.col("scored_at") < F.lit(PERIOD_SPLIT).cast("timestamp"), F.lit("historical")) \
+    period = F.when(F.col("scored_at") < F.lit(PERIOD_SPLIT), F.lit("historical")) \
         .otherwise(F.lit("production")).alias("dataset")
     return ops.binary_metrics_by(rows, [period], places=4).drop("n_rows")
 
