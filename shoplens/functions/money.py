@@ -50,3 +50,8 @@ def rounded_mean_decimal(total: Column, n: Column, scale: int = 2, out: str = "d
     units = F.call_function("div", q.cast("decimal(38,0)"), d.cast("decimal(38,0)"))
     signed = F.when(cents < 0, -units).otherwise(units)
     return F.when(n > 0, (signed.cast("decimal(38,0)") / F.lit(10 ** scale)).cast(out))
+
+
+def display_amount(c, places: int = 2) -> Column:
+    """Text for reports: thousands grouped and ``places`` decimals (12,345.60)."""
+    return F.format_number(_col(c), places)

@@ -80,3 +80,26 @@ def decided(spark: SparkSession, root: str, run_id: str) -> DataFrame | None:
 
 def append_rows(df: DataFrame, path: str) -> None:
     df.write.mode("append").parquet(path)
+
+
+def resolve_model(runs: DataFrame, model_name: str, version: int | None = None,
+                  run_id: str | None = None) -> DataFrame:
+    """The registered location of a model: by run id, by version number, or the latest version.
+
+    Returns one row (model_name, version, run_id, model_uri) or none.
+    """
+    from shoplens.operators.experiments import model_versions
+
+    versions = model_versions(runs.where(F.col("model_name") == model_name))
+    if run_id is not None:
+        return versions.where(F.col("run_id") == run_id)
+    if version is not None:
+        return versions.where(F.col("version") == version)
+    return versions.where(F.col("is_latest"))
+
+
+def score_with_saved_model(spark: SparkSession, location: str, rows: DataFrame, key: str = "row_id") -> DataFrame:
+    """Reload a saved pipeline (scaler and model as one unit) and score rows with it."""
+    from shoplens.operators.models import score
+
+    return score(PipelineModel.load(location), rows, key)
