@@ -8,7 +8,7 @@ labels and predictions present.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoplens.operators.joins import small_side
@@ -80,34 +80,45 @@ def pair_counts(df: DataFrame, label: str, pred: str) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("n")))
 
 
-def _classes(pairs: DataFrame) -> DataFrame:
-    """One row per class seen as a label or a prediction (from the small pair table)."""
-    return (pairs.select(F.explode(F.array("actual", "predicted")).alias("cls")).distinct())
-
-
 def confusion_matrix(df: DataFrame, label: str = "target3", pred: str = "prediction3") -> DataFrame:
-    """Count per (actual, predicted) class pair, every pair of seen classes present (zeros too)."""
+    """Count per (actual, predicted) class pair, every pair of seen classes present (zeros too).
+
+    One aggregation gives the (at most classes²) non-empty pairs; a window over those few
+    rows gathers them so the first row can emit the full grid.  The table is read once.
+    """
     pairs = pair_counts(df, label, pred)
-    classes = pairs.agg(F.array_sort(F.array_distinct(F.flatten(F.array(
-        F.collect_set("actual"), F.collect_set("predicted"))))).alias("classes"))
-    grid = (classes.select(F.explode("classes").alias("actual"), F.col("classes"))
-            .select("actual", F.explode("classes").alias("predicted")))
-    return (grid.join(pairs, ["actual", "predicted"], "left")
-            .select("actual", "predicted", F.coalesce(F.col("n"), F.lit(0)).cast("bigint").alias("n")))
+    everything = Window.partitionBy()
+    gathered = pairs.select(
+        F.row_number().over(Window.orderBy("actual", "predicted")).alias("_k"),
+        F.map_from_entries(F.collect_list(F.struct(F.struct("actual", "predicted"), "n")).over(everything))
+        .alias("_cells"),
+        F.array_sort(F.array_distinct(F.concat(F.collect_set("actual").over(everything),
+                                               F.collect_set("predicted").over(everything)))).alias("_classes"))
+    grid = (gathered.where(F.col("_k") == 1)
+            .select("_cells", "_classes", F.explode("_classes").alias("actual"))
+            .select("_cells", "actual", F.explode("_classes").alias("predicted")))
+    cell = F.element_at(F.col("_cells"), F.struct(F.col("actual"), F.col("predicted")))
+    return grid.select("actual", "predicted", F.coalesce(cell, F.lit(0)).cast("bigint").alias("n"))
 
 
 def per_class(df: DataFrame, label: str = "target3", pred: str = "prediction3") -> DataFrame:
-    """Per class: tp, predicted, support (labelled), precision, recall, f1."""
-    pairs = pair_counts(df, label, pred)
-    as_actual = pairs.groupBy(F.col("actual").alias("cls")).agg(
-        F.sum("n").alias("support"), F.sum(F.when(F.col("actual") == F.col("predicted"), F.col("n"))).alias("tp"))
-    as_pred = pairs.groupBy(F.col("predicted").alias("cls")).agg(F.sum("n").alias("predicted_n"))
-    joined = (_classes(pairs).join(as_actual, "cls", "left").join(as_pred, "cls", "left")
-              .select("cls", *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c)
-                               for c in ("tp", "support", "predicted_n")]))
+    """Per class seen as a label or a prediction: tp, support, predicted count, precision, recall, f1.
+
+    Each labelled row counts once for its actual class and once for its predicted class,
+    so a single aggregation over the table gives every class's counts.
+    """
+    used = labelled(df, label, pred)
+    y, p = F.col(label).cast("bigint"), F.col(pred).cast("bigint")
+    roles = used.select(F.explode(F.array(
+        F.struct(y.alias("cls"), F.lit(True).alias("as_actual"), (y == p).alias("hit")),
+        F.struct(p.alias("cls"), F.lit(False).alias("as_actual"), (y == p).alias("hit")))).alias("r"))
+    counts = roles.groupBy(F.col("r.cls").alias("cls")).agg(
+        F.count_if(F.col("r.as_actual") & F.col("r.hit")).alias("tp"),
+        F.count_if(F.col("r.as_actual")).alias("support"),
+        F.count_if(~F.col("r.as_actual")).alias("predicted_n"))
     precision = _ratio(F.col("tp"), F.col("predicted_n"))
     recall = _ratio(F.col("tp"), F.col("support"))
-    return joined.select("cls", "tp", "support", "predicted_n", precision.alias("precision"),
+    return counts.select("cls", "tp", "support", "predicted_n", precision.alias("precision"),
                          recall.alias("recall"), _f1(precision, recall).alias("f1"))
 
 
@@ -121,26 +132,33 @@ def macro_metrics(df: DataFrame, label: str = "target3", pred: str = "prediction
 
 
 def classification_report(df: DataFrame, label: str = "target3", pred: str = "prediction3") -> DataFrame:
-    """Per-class rows, then 'accuracy', 'macro avg' and 'weighted avg' rows."""
+    """Per-class rows, then 'accuracy', 'macro avg' and 'weighted avg' rows.
+
+    The summary rows come from windows over the few per-class rows, so the table is
+    aggregated once and no branch reads it again.
+    """
     classes = per_class(df, label, pred)
-    rows = classes.select(F.col("cls").cast("string").alias("label"), "precision", "recall", "f1",
-                          F.col("support").cast("bigint").alias("support"))
-    total = F.sum("support")
-
-    def w(c: str) -> Column:
-        return F.try_divide(F.sum(F.col(c) * F.col("support")), total)
-
-    acc = F.try_divide(F.sum("tp").cast("double"), total)
-    summary = classes.agg(
-        F.array(
-            F.struct(F.lit("accuracy").alias("label"), acc.alias("precision"), acc.alias("recall"),
-                     acc.alias("f1"), total.cast("bigint").alias("support")),
-            F.struct(F.lit("macro avg").alias("label"), F.avg("precision").alias("precision"),
-                     F.avg("recall").alias("recall"), F.avg("f1").alias("f1"), total.cast("bigint").alias("support")),
-            F.struct(F.lit("weighted avg").alias("label"), w("precision").alias("precision"),
-                     w("recall").alias("recall"), w("f1").alias("f1"), total.cast("bigint").alias("support")),
-        ).alias("rows")).select(F.inline("rows"))
-    return rows.unionByName(summary)
+    everything = Window.partitionBy()
+    total = F.sum("support").over(everything)
+
+    def weighted(c: str) -> Column:
+        return F.try_divide(F.sum(F.col(c) * F.col("support")).over(everything), total)
+
+    acc = F.try_divide(F.sum("tp").over(everything).cast("double"), total)
+    first = F.row_number().over(Window.orderBy("cls")) == 1
+    own = F.struct(F.col("cls").cast("string").alias("label"), F.col("precision"), F.col("recall"), F.col("f1"),
+                   F.col("support").cast("bigint").alias("support"))
+    summary = F.array(
+        F.struct(F.lit("accuracy").alias("label"), acc.alias("precision"), acc.alias("recall"), acc.alias("f1"),
+                 total.cast("bigint").alias("support")),
+        F.struct(F.lit("macro avg").alias("label"), F.avg("precision").over(everything).alias("precision"),
+                 F.avg("recall").over(everything).alias("recall"), F.avg("f1").over(everything).alias("f1"),
+                 total.cast("bigint").alias("support")),
+        F.struct(F.lit("weighted avg").alias("label"), weighted("precision").alias("precision"),
+                 weighted("recall").alias("recall"), weighted("f1").alias("f1"),
+                 total.cast("bigint").alias("support")))
+    rows = F.when(first, F.concat(F.array(own), summary)).otherwise(F.array(own))
+    return classes.select(rows.alias("_rows")).select(F.inline("_rows"))
 
 
 def log_loss(df: DataFrame, label: str = "target3", probs: str = "probs", eps: float = 1e-7) -> DataFrame:

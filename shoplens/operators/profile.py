@@ -52,22 +52,23 @@ def long_values(df: DataFrame, cols: list[str], name: str = "feature", value: st
     return stacked.where(F.col(value).isNotNull() & ~F.isnan(value))
 
 
-def _moments(values: DataFrame) -> DataFrame:
-    return values.groupBy("feature").agg(
-        F.count(F.lit(1)).alias("count"), F.avg("value").alias("mean"),
-        F.stddev_samp("value").alias("std"), F.min("value").alias("min"), F.max("value").alias("max"))
+def value_ranks(values: DataFrame, stage_dir: str | None = None) -> DataFrame:
+    """Distinct (feature, value) with ``cnt`` and exact running counts (``cnt_before``, ``cnt_total``).
+
+    Repeated values collapse map-side before the ranking; the ranked rows are kept in the
+    shared folder, so every statistic below reads them instead of the table.
+    """
+    counted = values.groupBy("feature", "value").agg(F.count(F.lit(1)).alias("cnt"))
+    return running_sums(counted, ["feature"], ["value"], {"cnt": F.col("cnt")}, stage_dir=stage_dir)
 
 
-def exact_quantiles(values: DataFrame, probs=QUARTILES, stage_dir: str | None = None) -> DataFrame:
+def exact_quantiles(ranked: DataFrame, probs=QUARTILES) -> DataFrame:
     """Linear-interpolated quantiles per feature: the value at position p·(n−1) of the sorted values.
 
-    Values are first counted per (feature, value), so repeated values collapse before
-    the ranking; the two neighbouring ranks of every position are then looked up in
-    the cumulative counts with an equi-join on feature plus a range condition.
+    The two neighbouring ranks of every position are looked up in the running counts with
+    an equi-join on feature (a broadcast of features × positions rows) plus a range condition.
     """
-    counted = values.groupBy("feature", "value").agg(F.count(F.lit(1)).alias("cnt"))
-    cum = running_sums(counted, ["feature"], ["value"], {"cnt": F.col("cnt")}, stage_dir=stage_dir)
-    totals = cum.select("feature", F.col("cnt_total").alias("n")).distinct()
+    totals = ranked.groupBy("feature").agg(F.max("cnt_total").alias("n"))
     targets = totals.select("feature", "n", F.explode(F.array(*[
         F.struct(F.lit(i).alias("q"), F.lit(p).alias("p")) for i, p in enumerate(probs)])).alias("t")) \
         .select("feature", "t.q", "t.p", (F.col("t.p") * (F.col("n") - 1)).alias("pos"))
@@ -76,7 +77,7 @@ def exact_quantiles(values: DataFrame, probs=QUARTILES, stage_dir: str | None =
         F.struct(F.lit("lo").alias("side"), F.col("lo").alias("r")),
         F.struct(F.lit("hi").alias("side"), F.col("hi").alias("r")))).alias("e")).select(
         "feature", "q", "pos", "lo", "e.side", "e.r")
-    found = (cum.join(F.broadcast(ends), "feature")
+    found = (ranked.join(F.broadcast(ends), "feature")
              .where((F.col("cnt_before") <= F.col("r")) & (F.col("r") < F.col("cnt_before") + F.col("cnt"))))
     pivot = found.groupBy("feature", "q", "pos", "lo").agg(
         F.max(F.when(F.col("side") == "lo", F.col("value"))).alias("v_lo"),
@@ -86,10 +87,21 @@ def exact_quantiles(values: DataFrame, probs=QUARTILES, stage_dir: str | None =
                                           for i, p in enumerate(probs)])
 
 
+def moments_from_counts(ranked: DataFrame) -> DataFrame:
+    """count, mean, sample deviation (two passes), min and max from (feature, value, cnt) rows."""
+    first = ranked.groupBy("feature").agg(
+        F.sum("cnt").alias("count"), (F.sum(F.col("cnt") * F.col("value")) / F.sum("cnt")).alias("mean"),
+        F.min("value").alias("min"), F.max("value").alias("max"))
+    spread = ranked.join(F.broadcast(first.select("feature", "mean", "count")), "feature").groupBy("feature").agg(
+        F.when(F.first("count") > 1, F.sqrt(F.sum(F.col("cnt") * (F.col("value") - F.col("mean")) ** 2)
+                                            / (F.first("count") - 1))).alias("std"))
+    return first.join(spread, "feature")
+
+
 def describe_numeric(df: DataFrame, cols: list[str], stage_dir: str | None = None) -> DataFrame:
-    """count, mean, sample std, min, exact interpolated quartiles and max per column."""
-    values = long_values(df, cols)
-    stats = _moments(values).join(exact_quantiles(values, stage_dir=stage_dir), "feature", "left")
+    """count, mean, sample std, min, exact interpolated quartiles and max per column (one table scan)."""
+    ranked = value_ranks(long_values(df, cols), stage_dir)
+    stats = moments_from_counts(ranked).join(exact_quantiles(ranked), "feature", "left")
     return stats.select("feature", "count", "mean", "std", "min", "q25", "q50", "q75", "max")
 
 
