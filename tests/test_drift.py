@@ -90,3 +90,47 @@ def test_training_rows_drift_against_production(spark):
     assert set(rows) == {f"feature_{i}" for i in range(5)}
     assert not rows["feature_1"]["drifted"]
     assert all(rows[f"feature_{i}"]["drifted"] for i in (0, 2, 3, 4))
+
+
+def test_label_drift_jobs_against_direct_counts(spark):
+    from collections import Counter
+
+    from shoplens.plans import drift
+    base = data_dir("sf0.01")
+    fit = spark.read.parquet(f"{base}/fit_rows.parquet").collect()
+    scored = spark.read.parquet(f"{base}/scored_rows.parquet").collect()
+    chi = {r["feature"]: r for r in drift.column_drift_chi_squared(spark, base).collect()}
+    js = {r["feature"]: r for r in drift.column_drift_jensen_shannon(spark, base).collect()}
+    for name, ref_col, cur_col in (("label3", "label3", "target3"), ("target", "target", "target")):
+        a = Counter(r[ref_col] for r in fit if r[ref_col] is not None)
+        b = Counter(r[cur_col] for r in scored if r[cur_col] is not None)
+        cats = sorted(set(a) | set(b))
+        n, m = sum(a.values()), sum(b.values())
+        stat = 0.0
+        for c in cats:
+            row = a[c] + b[c]
+            for obs, tot in ((a[c], n), (b[c], m)):
+                e = tot * row / (n + m)
+                stat += (obs - e) ** 2 / e
+        assert abs(chi[name]["score"] - chi2_sf(stat, len(cats) - 1)) < 1e-12
+        assert chi[name]["drifted"] == (chi[name]["score"] < 0.05)
+        p = {c: a[c] / n for c in cats}
+        q = {c: b[c] / m for c in cats}
+        kl = 0.0
+        for c in cats:
+            mid = (p[c] + q[c]) / 2
+            kl += (p[c] * math.log(p[c] / mid) if p[c] else 0) + (q[c] * math.log(q[c] / mid) if q[c] else 0)
+        assert abs(js[name]["score"] - math.sqrt(kl / 2)) < 1e-12
+
+
+def test_approximate_quartiles_stay_within_one_percent_of_rank(spark):
+    from shoplens.plans import profiling
+    base = data_dir("sf0.01")
+    fit = spark.read.parquet(f"{base}/fit_rows.parquet").collect()
+    for r in profiling.describe_numeric_approx(spark, base).collect():
+        vals = sorted(x[r["feature"]] for x in fit if x[r["feature"]] is not None and not math.isnan(x[r["feature"]]))
+        n = len(vals)
+        assert r["count"] == n and r["min"] == vals[0] and r["max"] == vals[-1]
+        for p, q in ((0.25, r["q25"]), (0.5, r["q50"]), (0.75, r["q75"])):
+            ranks = [i + 1 for i, v in enumerate(vals) if v == q]
+            assert ranks and any((p - 0.01) * n <= k <= (p + 0.01) * n for k in ranks), (r["feature"], p)
