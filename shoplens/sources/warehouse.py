@@ -21,12 +21,16 @@ def warehouse_rows(events: DataFrame) -> DataFrame:
         to_money("amount", 18, 2).alias("amount"), "status")
 
 
-def warehouse_load(events: DataFrame, location: str) -> None:
-    """Replace the warehouse table at ``location`` with the typed rows."""
-    parquet_sink(warehouse_rows(events), location)
-
-
-def warehouse_scan(spark: SparkSession, location: str) -> DataFrame:
-    """Read the warehouse table for analysis."""
-    return spark.read.parquet(location)
+def warehouse_load(events: DataFrame, location: str | None = None, table: str | None = None) -> None:
+    """Replace the warehouse table with the typed rows: a Parquet folder, or a catalog table by name."""
+    rows = warehouse_rows(events)
+    if table:
+        rows.write.mode("overwrite").format("parquet").saveAsTable(table)
+    else:
+        parquet_sink(rows, location)
+
+
+def warehouse_scan(spark: SparkSession, location: str | None = None, table: str | None = None) -> DataFrame:
+    """Read the warehouse table for analysis, from its folder or from the catalog."""
+    return spark.table(table) if table else spark.read.parquet(location)
 

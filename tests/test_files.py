@@ -40,3 +40,18 @@ def test_round_trips_keep_values_and_types(spark, scratch):
     parquet_sink(df, f"{scratch}/pq")
     back = spark.read.parquet(f"{scratch}/pq")
     assert back.schema == df.schema and sorted(back.collect()) == sorted(df.collect())
+
+
+def test_warehouse_load_replaces_a_catalog_table(spark):
+    from shoplens.sources.warehouse import warehouse_load, warehouse_scan
+    # made-up raw rows: a valid time, an impossible date, a NaN and a half-cent amount
+    raw = spark.createDataFrame([("2026-03-01 10:00:00", "u1", " Books", 2.675, "paid"),
+                                 ("2026-02-30 10:00:00", None, "toys", float("nan"), "PAID")],
+                                "event_time string, user_id string, category string, amount double, status string")
+    warehouse_load(raw, table="shoplens_test_events")
+    warehouse_load(raw, table="shoplens_test_events")
+    back = warehouse_scan(spark, table="shoplens_test_events").orderBy("user_id").collect()
+    assert len(back) == 2
+    assert str(back[1]["amount"]) == "2.68" and back[1]["category"] == " Books"
+    assert back[0]["event_time"] is None and back[0]["amount"] is None
+    spark.sql("DROP TABLE shoplens_test_events")

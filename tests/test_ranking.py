@@ -48,8 +48,16 @@ def test_running_sums_do_not_depend_on_bucket_count(spark, scratch):
     assert sorted(map(tuple, a), key=str) == sorted(map(tuple, b), key=str)
 
 
-def test_window_plan_is_partitioned_by_bucket(spark, scratch):
+def test_large_input_plan_is_partitioned_by_bucket(spark, scratch):
     df = spark.createDataFrame(_rows(50), "g string, k long, w long")
     out = running_sums(df, ["g"], ["k"], buckets=4, stage_dir=f"{scratch}/stage")
     plan = out._jdf.queryExecution().executedPlan().toString()
     assert "_bucket" in plan
+
+
+def test_direct_and_bucketed_paths_agree(spark, scratch):
+    df = spark.createDataFrame(_rows(300, 11), "g string, k long, w long")
+    weights = {"rank": F.lit(1), "w": F.col("w")}
+    direct = running_sums(df, ["g"], ["k"], weights, next_of="k").collect()
+    bucketed = running_sums(df, ["g"], ["k"], weights, next_of="k", buckets=9, stage_dir=f"{scratch}/b").collect()
+    assert sorted(map(tuple, direct), key=str) == sorted(map(tuple, bucketed), key=str)
