@@ -15,4 +15,5 @@ def tables(spark: SparkSession, base_dir: str, *names: str) -> list[DataFrame]:
 
 
 def table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
+    """Pin UTC and scan one table from ``base_dir``."""
     return tables(spark, base_dir, name)[0]

@@ -72,24 +72,30 @@ def _drift(spark: SparkSession, base_dir: str, method: str, labels: bool = False
 
 
 def column_drift_ks(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per feature: Kolmogorov-Smirnov drift of production against training values at the 5% level."""
     return _drift(spark, base_dir, "ks")
 
 
 def column_drift_wasserstein(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per feature: Wasserstein distance over the training deviation, flagged at 0.1."""
     return _drift(spark, base_dir, "wasserstein")
 
 
 def column_drift_chi_squared(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per label column: chi-squared drift of the class shares at the 5% level."""
     return _drift(spark, base_dir, "chisquare", labels=True)
 
 
 def column_drift_jensen_shannon(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per label column: Jensen-Shannon distance of the class shares, flagged at 0.1."""
     return _drift(spark, base_dir, "jensenshannon", labels=True)
 
 
 def column_drift_auto(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per feature: the drift test chosen by training-set size and distinct values."""
     return _drift(spark, base_dir, "auto")
 
 
 def dataset_drift(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Count and share of drifted features and the data-set verdict at a share of one half."""
     return ops.dataset_drift(column_drift_auto(spark, base_dir), 0.5)

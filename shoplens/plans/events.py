@@ -34,12 +34,15 @@ FROM ({_CLEAN}) WHERE status = 'paid' GROUP BY category
 
 
 def clean_events(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The raw event feed cleaned: strict time parse, trimmed lower-case texts, unusable amounts dropped."""
     return ops.clean_events(table(spark, base_dir, "shop_events").select(*ops.EVENT_COLUMNS))
 
 
 def add_tax(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Cleaned paid events with the amount including 23% tax, rounded half up per row."""
     return ops.paid_events_with_tax(table(spark, base_dir, "shop_events"))
 
 
 def late_arrival_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per category of paid events: rows, rows arriving over 10 minutes late, worst lateness in seconds."""
     return ops.late_arrival_report(table(spark, base_dir, "shop_events"))

@@ -53,18 +53,22 @@ FROM s
 
 
 def run_leaderboard(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Best finished run per experiment by accuracy, ties to the smaller run id."""
     return ops.run_leaderboard(table(spark, base_dir, "model_runs"))
 
 
 def model_versions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Registered model versions numbered per model name by start time, latest flagged."""
     return ops.model_versions(table(spark, base_dir, "model_runs"))
 
 
 def version_labels(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each retraining record's model named by prefix and comparison time to the second."""
     return ops.version_labels(table(spark, base_dir, "model_comparisons"), "rf_model_")
 
 
 def production_model_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Replay of each model's retraining records: promotions and the production run after each."""
     return ops.production_model_history(table(spark, base_dir, "model_comparisons"))
 
 

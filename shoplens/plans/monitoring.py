@@ -139,14 +139,17 @@ FROM scored_rows s LEFT JOIN class_names c ON c.class_index = s.prediction3
 
 
 def accuracy(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Share of labelled production rows whose binary prediction equals the label."""
     return ops.accuracy(table(spark, base_dir, "scored_rows"))
 
 
 def binary_metrics(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Accuracy, and precision, recall and F1 of class 1, of the binary production predictions."""
     return ops.binary_metrics(table(spark, base_dir, "scored_rows"))
 
 
 def quality_by_model_version(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Binary prediction quality per model version."""
     return ops.binary_metrics_by(table(spark, base_dir, "scored_rows"), ["model_version"])
 
 
@@ -159,6 +162,7 @@ def compare_quality(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def daily_quality_trend(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Labelled rows and accuracy per UTC day of scoring."""
     rows = ops.labelled(table(spark, base_dir, "scored_rows"), "target", "prediction")
     return rows.groupBy(F.to_date("scored_at").alias("day")).agg(
         F.count(F.lit(1)).alias("n_rows"),
@@ -166,22 +170,27 @@ def daily_quality_trend(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def compare_models(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Accuracy of the current and the previous model on the same labelled rows, with a verdict."""
     return ops.compare_models(table(spark, base_dir, "scored_rows"))
 
 
 def confusion_matrix(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Count per (actual, predicted) class of the three-class predictions, zero cells included."""
     return ops.confusion_matrix(table(spark, base_dir, "scored_rows"))
 
 
 def macro_metrics(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Accuracy and macro-averaged precision, recall and F1 of the three-class predictions."""
     return ops.macro_metrics(table(spark, base_dir, "scored_rows"))
 
 
 def classification_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per-class precision, recall, F1 and support, then accuracy, macro and weighted rows."""
     return ops.classification_report(table(spark, base_dir, "scored_rows"))
 
 
 def log_loss(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Mean cross-entropy of the class probabilities against the three-class labels."""
     return ops.log_loss(table(spark, base_dir, "scored_rows"))
 
 
@@ -196,18 +205,21 @@ def enforce_prediction_quality_gate(spark: SparkSession, base_dir: str) -> DataF
 
 
 def argmax_class(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per production row: the first most probable class and its probability."""
     rows = table(spark, base_dir, "scored_rows")
     return rows.select("row_id", argmax("probs").alias("predicted_class"),
                        array_max("probs").alias("max_probability"))
 
 
 def explode_probabilities(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One row per production row and class with that class's probability."""
     rows = table(spark, base_dir, "scored_rows")
     return rows.select("row_id", F.posexplode("probs").alias("class_index", "probability")) \
         .select("row_id", F.col("class_index").cast("int"), "probability")
 
 
 def decode_labels(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each production row's three-class prediction with its class name (null when unknown)."""
     rows, names = tables(spark, base_dir, "scored_rows", "class_names")
     return ops.decode_labels(rows.select("row_id", "prediction3"), names)
 

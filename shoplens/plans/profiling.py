@@ -59,35 +59,43 @@ SELECT 'other' AS source, row_id, {_Z} FROM scored_rows, s
 
 
 def profile_shape(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Shape of the labelled training table: each column's position, name and type, with row and column counts."""
     return ops.profile_shape(table(spark, base_dir, "fit_rows"))
 
 
 def null_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Missing values (null, or NaN in floating columns) per column of the training table."""
     return ops.null_counts(table(spark, base_dir, "fit_rows"))
 
 
 def value_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Frequency of each three-class label in the training table."""
     return ops.value_counts(table(spark, base_dir, "fit_rows"), "label3")
 
 
 def describe_numeric(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per feature: count, mean, sample deviation, min, exact interpolated quartiles, max."""
     return ops.describe_numeric(table(spark, base_dir, "fit_rows"), _FEATURES)
 
 
 def describe_numeric_approx(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per feature summary with quartiles from mergeable sketches (rank error under 1%)."""
     return ops.describe_numeric_approx(table(spark, base_dir, "fit_rows"), _FEATURES)
 
 
 def training_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Model type, feature count, training rows and class list of the classifier's training set."""
     return feat.training_summary(table(spark, base_dir, "fit_rows"), _FEATURES, "target", "LogisticRegression")
 
 
 def stratified_split(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Repeatable 80/20 train-test split of the training rows that keeps each class's share."""
     rows = table(spark, base_dir, "fit_rows").select("row_id", "label3")
     return feat.stratified_split(rows, "row_id", "label3", 0.2, 42).select("row_id", "split")
 
 
 def validation_holdout(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The last fifth of the training rows by key as validation rows."""
     rows = table(spark, base_dir, "fit_rows").select("row_id")
     return feat.validation_holdout(rows, "row_id", 0.2)
 

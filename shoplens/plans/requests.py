@@ -10,14 +10,17 @@ from shoplens.plans.common import table
 
 
 def validate_requests(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each scoring request's first validation error, or its five parsed feature values."""
     return ops.validate_requests(table(spark, base_dir, "score_requests"))
 
 
 def extract_json_fields(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per request body: the number of top-level keys and each feature field that is a JSON number."""
     return ops.extract_json_fields(table(spark, base_dir, "score_requests"))
 
 
 def request_error_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Scoring requests per validation error code ('ok' for valid ones)."""
     return ops.request_error_summary(table(spark, base_dir, "score_requests"))
 
 

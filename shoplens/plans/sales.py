@@ -79,34 +79,42 @@ PARQUET_SALES_ROUNDTRIP_SQL = "SELECT * FROM retail_txns"
 
 
 def sales_totals(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One row of overall totals: rows, sales, unrounded mean sale and quantity."""
     return ops.sales_totals(table(spark, base_dir, "retail_txns"))
 
 
 def sums_by_key(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per product category (exact text, null its own group): sum of sales and of quantity."""
     return ops.sums_by_key(table(spark, base_dir, "retail_txns"))
 
 
 def category_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per product category: rows with an id, quantity, sales and mean unit price (half up, 2 places)."""
     return ops.category_summary(table(spark, base_dir, "retail_txns"))
 
 
 def category_sales(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per product category: rows, quantity, sales and mean sale (half up, 2 places), largest sales first."""
     return ops.category_sales(table(spark, base_dir, "retail_txns"))
 
 
 def category_gender_sales(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rows and sales per (product category, gender), exact texts, nulls as their own groups."""
     return ops.category_gender_sales(table(spark, base_dir, "retail_txns"))
 
 
 def filter_sales(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Sales of the Electronics category with a total amount strictly above 100."""
     return ops.filter_sales(table(spark, base_dir, "retail_txns"), "Electronics", 100)
 
 
 def top_transactions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The ten largest sales strictly above 1000; ties by id, then every other column."""
     return ops.top_transactions(table(spark, base_dir, "retail_txns"), above=1000, k=10)
 
 
 def join_categories(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every sale whose category is in the dimension, with department and margin level."""
     sales, dims = tables(spark, base_dir, "retail_txns", "product_dims")
     return ops.join_categories(sales, dims)
 

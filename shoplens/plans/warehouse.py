@@ -94,38 +94,47 @@ FROM shop_events
 
 
 def paid_transactions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Warehouse transactions whose status is exactly 'paid'."""
     return ops.paid_transactions(table(spark, base_dir, "ledger_txns"))
 
 
 def revenue_by_category(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Paid rows and revenue per category, highest revenue first."""
     return ops.revenue_by_category(table(spark, base_dir, "ledger_txns"))
 
 
 def daily_trend(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Paid rows and revenue per UTC calendar day; days without paid rows are absent."""
     return ops.daily_trend(table(spark, base_dir, "ledger_txns"))
 
 
 def weekly_trend(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Paid rows and revenue per calendar week starting on Monday."""
     return ops.weekly_trend(table(spark, base_dir, "ledger_txns"))
 
 
 def kpi_total_revenue(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Total revenue of paid transactions."""
     return ops.kpi_total_revenue(table(spark, base_dir, "ledger_txns"))
 
 
 def kpi_avg_transaction(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Mean paid amount, exact and rounded half up to cents."""
     return ops.kpi_avg_transaction(table(spark, base_dir, "ledger_txns"))
 
 
 def kpi_paid_share(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Paid transactions as a percentage of all transactions."""
     return ops.kpi_paid_share(table(spark, base_dir, "ledger_txns"))
 
 
 def filter_date_range(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Transactions on 3 to 5 April 2026 (UTC), both days whole."""
     return ops.filter_date_range(table(spark, base_dir, "ledger_txns"), RANGE_FIRST, RANGE_LAST)
 
 
 def revenue_dashboard(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Dashboard cards (revenue by category, daily trend, KPIs) for 1 to 7 April 2026, as one table."""
     return ops.revenue_dashboard(table(spark, base_dir, "ledger_txns"), DASHBOARD_FIRST, DASHBOARD_LAST)
 
 
