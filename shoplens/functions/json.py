@@ -49,8 +49,9 @@ def field(v: Column, name: str) -> Column:
     return F.try_variant_get(v, f"$.{name}", "variant")
 
 
-def _finite(x: Column) -> Column:
-    return x.isNotNull() & ~F.isnan(x) & (F.abs(x) != F.lit(float("inf")))
+def finite_or_null(x: Column) -> Column:
+    """The value when it is a finite number, else null (reference a computed column here)."""
+    return F.when(x.isNotNull() & ~F.isnan(x) & (F.abs(x) != F.lit(float("inf"))), x)
 
 
 def number_value(fv: Column, kind: Column | None = None) -> Column:
@@ -59,23 +60,32 @@ def number_value(fv: Column, kind: Column | None = None) -> Column:
     return F.when(kind == "NUMBER", F.try_variant_get(fv, "$", "double"))
 
 
-def lenient_number(fv: Column, kind: Column | None = None) -> Column:
-    """A field as a finite double: a number, a boolean (1/0) or a numeric string; else null."""
+def lenient_value(fv: Column, kind: Column | None = None) -> Column:
+    """A field as a double: a number, a boolean (1/0) or a numeric string; else null.
+
+    Non-finite values (a string such as "1e999", a huge number) still come through; pass the
+    result, as a column, through :func:`finite_or_null`.
+    """
     kind = json_type(fv) if kind is None else kind
     text = F.trim(F.try_variant_get(fv, "$", "string"))
-    value = (F.when(kind == "NUMBER", F.try_variant_get(fv, "$", "double"))
-             .when(kind == "BOOLEAN", F.when(F.try_variant_get(fv, "$", "boolean"), F.lit(1.0)).otherwise(F.lit(0.0)))
-             .when((kind == "STRING") & text.rlike(NUMBER_TEXT), text.try_cast("double")))
-    return F.when(_finite(value), value)
+    return (F.when(kind == "NUMBER", F.try_variant_get(fv, "$", "double"))
+            .when(kind == "BOOLEAN", F.when(F.try_variant_get(fv, "$", "boolean"), F.lit(1.0)).otherwise(F.lit(0.0)))
+            .when((kind == "STRING") & text.rlike(NUMBER_TEXT), text.try_cast("double")))
+
 
+def is_empty_value(v: Column, type_name: Column | None = None) -> Column:
+    """JSON null, false, 0, "", [] or {}: a body with no data.
 
-def is_empty_value(v: Column, kind: Column | None = None) -> Column:
-    """JSON null, false, 0, "", [] or {}: a body with no data."""
-    kind = json_type(v) if kind is None else kind
+    ``type_name`` is the variant's ``schema_of_variant`` text: an empty object is
+    ``OBJECT<>``, and only an ``ARRAY<VOID>`` can be an empty array, so no body is
+    serialised again.
+    """
+    t = F.schema_of_variant(v) if type_name is None else type_name
+    kind = kind_of(t)
     return (F.when(kind == "NULL", F.lit(True))
             .when(kind == "BOOLEAN", ~F.try_variant_get(v, "$", "boolean"))
             .when(kind == "NUMBER", F.try_variant_get(v, "$", "double") == 0)
             .when(kind == "STRING", F.try_variant_get(v, "$", "string") == "")
-            .when(kind == "ARRAY", F.to_json(v) == F.lit("[]"))
-            .when(kind == "OBJECT", F.to_json(v) == F.lit("{}"))
+            .when(t == "ARRAY<VOID>", F.to_json(v) == F.lit("[]"))
+            .when(kind == "OBJECT", t == F.lit("OBJECT<>"))
             .otherwise(F.lit(False)))

@@ -30,14 +30,18 @@ def checked_requests(requests: DataFrame, key: str = "request_id", body: str = "
     stage1 = requests.select(key, F.col(body).isNull().alias("_null"), (text == "").alias("_blank"),
                              F.try_parse_json(text).alias("_v"))
     v = F.col("_v")
-    stage2 = stage1.select(key, "_null", "_blank", v, J.kind_of(F.schema_of_variant(v)).alias("_kind"),
+    stage2 = stage1.select(key, "_null", "_blank", v, F.schema_of_variant(v).alias("_t"),
                            *[J.field(v, f).alias(f"_f_{f}") for f in fields])
-    stage3 = stage2.select(key, "_null", "_blank", v, "_kind", *[F.col(f"_f_{f}") for f in fields],
+    stage3 = stage2.select(key, "_null", "_blank", v, "_t", J.kind_of(F.col("_t")).alias("_kind"),
+                           *[F.col(f"_f_{f}") for f in fields],
                            *[J.kind_of(F.schema_of_variant(F.col(f"_f_{f}"))).alias(f"_k_{f}") for f in fields])
     stage4 = stage3.select(key, "_null", "_blank", v.isNull().alias("_bad"),
-                           J.is_empty_value(v, F.col("_kind")).alias("_empty"), "_kind",
+                           J.is_empty_value(v, F.col("_t")).alias("_empty"), "_kind",
                            *[F.col(f"_f_{f}").isNull().alias(f"_absent_{f}") for f in fields],
-                           *[J.lenient_number(F.col(f"_f_{f}"), F.col(f"_k_{f}")).alias(f) for f in fields])
+                           *[J.lenient_value(F.col(f"_f_{f}"), F.col(f"_k_{f}")).alias(f"_r_{f}") for f in fields])
+    stage4 = stage4.select(key, "_null", "_blank", "_bad", "_empty", "_kind",
+                           *[f"_absent_{f}" for f in fields],
+                           *[J.finite_or_null(F.col(f"_r_{f}")).alias(f) for f in fields])
     code = F.when(F.col("_null") | F.col("_blank"), F.lit("no_data"))
     code = code.when(F.col("_bad"), F.lit("invalid_json"))
     code = code.when(F.col("_empty"), F.lit("no_data"))
