@@ -26,8 +26,24 @@ def parsed(body) -> Column:
     return F.try_parse_json(strip_bom(_col(body)))
 
 
-def kind_of(type_name: Column) -> Column:
-    """JSON kind from a ``schema_of_variant`` type name: OBJECT, ARRAY, STRING, BOOLEAN, NUMBER or NULL."""
+_KIND_SQL = """CASE WHEN {t} IS NULL THEN NULL
+  WHEN startswith({t}, 'OBJECT') THEN 'OBJECT' WHEN startswith({t}, 'ARRAY') THEN 'ARRAY'
+  WHEN {t} = 'STRING' THEN 'STRING' WHEN {t} = 'BOOLEAN' THEN 'BOOLEAN' WHEN {t} = 'VOID' THEN 'NULL'
+  WHEN {t} IN ({numbers}) OR startswith({t}, 'DECIMAL') THEN 'NUMBER' ELSE 'OTHER' END"""
+
+
+def _sql_ref(c) -> str:
+    return f"`{c}`" if isinstance(c, str) else None
+
+
+def kind_of(type_name) -> Column:
+    """JSON kind from a ``schema_of_variant`` type name: OBJECT, ARRAY, STRING, BOOLEAN, NUMBER or NULL.
+
+    ``type_name`` is a column name (one SQL expression) or a Column.
+    """
+    numbers = ", ".join(f"'{n}'" for n in _NUMBER_TYPES)
+    if isinstance(type_name, str):
+        return F.expr(_KIND_SQL.format(t=f"`{type_name}`", numbers=numbers))
     t = type_name
     return (F.when(t.isNull(), F.lit(None))
             .when(t.startswith("OBJECT"), F.lit("OBJECT"))
@@ -39,6 +55,33 @@ def kind_of(type_name: Column) -> Column:
             .otherwise(F.lit("OTHER")))
 
 
+def lenient_value_sql(field_col: str, kind_col: str) -> Column:
+    """:func:`lenient_value` over named columns, as one SQL expression."""
+    fv, k = f"`{field_col}`", f"`{kind_col}`"
+    text = f"trim(try_variant_get({fv}, '$', 'string'))"
+    return F.expr(f"""CASE WHEN {k} = 'NUMBER' THEN try_variant_get({fv}, '$', 'double')
+      WHEN {k} = 'BOOLEAN' THEN CASE WHEN try_variant_get({fv}, '$', 'boolean') THEN 1.0D ELSE 0.0D END
+      WHEN {k} = 'STRING' AND {text} RLIKE r'{NUMBER_TEXT}' THEN try_cast({text} AS DOUBLE) END""")
+
+
+def finite_sql(col: str) -> Column:
+    """:func:`finite_or_null` over a named column, as one SQL expression."""
+    x = f"`{col}`"
+    return F.expr(f"CASE WHEN {x} IS NOT NULL AND NOT isnan({x}) AND abs({x}) != double('inf') THEN {x} END")
+
+
+def is_empty_value_sql(v_col: str, type_col: str) -> Column:
+    """:func:`is_empty_value` over named columns (variant and its type name), as one SQL expression."""
+    v, t = f"`{v_col}`", f"`{type_col}`"
+    k = _KIND_SQL.format(t=t, numbers=", ".join(f"'{n}'" for n in _NUMBER_TYPES))
+    return F.expr(f"""CASE ({k}) WHEN 'NULL' THEN true
+      WHEN 'BOOLEAN' THEN NOT try_variant_get({v}, '$', 'boolean')
+      WHEN 'NUMBER' THEN try_variant_get({v}, '$', 'double') = 0
+      WHEN 'STRING' THEN try_variant_get({v}, '$', 'string') = ''
+      WHEN 'ARRAY' THEN {t} = 'ARRAY<VOID>' AND to_json({v}) = '[]'
+      WHEN 'OBJECT' THEN {t} = 'OBJECT<>' ELSE false END""")
+
+
 def json_type(v: Column) -> Column:
     """JSON kind of a variant (see :func:`kind_of`)."""
     return kind_of(F.schema_of_variant(v))

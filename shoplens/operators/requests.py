@@ -29,30 +29,24 @@ def checked_requests(requests: DataFrame, key: str = "request_id", body: str = "
     text = strip_bom(F.col(body))
     stage1 = requests.select(key, F.col(body).isNull().alias("_null"), (text == "").alias("_blank"),
                              F.try_parse_json(text).alias("_v"))
-    v = F.col("_v")
-    stage2 = stage1.select(key, "_null", "_blank", v, F.schema_of_variant(v).alias("_t"),
-                           *[J.field(v, f).alias(f"_f_{f}") for f in fields])
-    stage3 = stage2.select(key, "_null", "_blank", v, "_t", J.kind_of(F.col("_t")).alias("_kind"),
+    stage2 = stage1.selectExpr(f"`{key}`", "_null", "_blank", "_v", "schema_of_variant(_v) AS _t",
+                               *[f"try_variant_get(_v, '$.{f}', 'variant') AS `_f_{f}`" for f in fields])
+    stage3 = stage2.select(key, "_null", "_blank", "_v", "_t", J.kind_of("_t").alias("_kind"),
                            *[F.col(f"_f_{f}") for f in fields],
-                           *[J.kind_of(F.schema_of_variant(F.col(f"_f_{f}"))).alias(f"_k_{f}") for f in fields])
-    stage4 = stage3.select(key, "_null", "_blank", v.isNull().alias("_bad"),
-                           J.is_empty_value(v, F.col("_t")).alias("_empty"), "_kind",
-                           *[F.col(f"_f_{f}").isNull().alias(f"_absent_{f}") for f in fields],
-                           *[J.lenient_value(F.col(f"_f_{f}"), F.col(f"_k_{f}")).alias(f"_r_{f}") for f in fields])
+                           *[F.expr(f"schema_of_variant(`_f_{f}`)").alias(f"_t_{f}") for f in fields])
+    stage3 = stage3.select("*", *[J.kind_of(f"_t_{f}").alias(f"_k_{f}") for f in fields])
+    stage4 = stage3.select(key, "_null", "_blank", F.expr("_v IS NULL").alias("_bad"),
+                           J.is_empty_value_sql("_v", "_t").alias("_empty"), "_kind",
+                           *[F.expr(f"`_f_{f}` IS NULL").alias(f"_absent_{f}") for f in fields],
+                           *[J.lenient_value_sql(f"_f_{f}", f"_k_{f}").alias(f"_r_{f}") for f in fields])
     stage4 = stage4.select(key, "_null", "_blank", "_bad", "_empty", "_kind",
                            *[f"_absent_{f}" for f in fields],
-                           *[J.finite_or_null(F.col(f"_r_{f}")).alias(f) for f in fields])
-    code = F.when(F.col("_null") | F.col("_blank"), F.lit("no_data"))
-    code = code.when(F.col("_bad"), F.lit("invalid_json"))
-    code = code.when(F.col("_empty"), F.lit("no_data"))
-    code = code.when(F.col("_kind") != "OBJECT", F.lit("not_object"))
-    for f in fields:
-        code = code.when(F.col(f"_absent_{f}"), F.lit(f"missing_{f}"))
-    bad = F.lit(False)
-    for f in fields:
-        bad = bad | F.col(f).isNull()
-    code = code.when(bad, F.lit("not_numeric"))
-    return stage4.select(key, code.alias("error_code"), *fields)
+                           *[J.finite_sql(f"_r_{f}").alias(f) for f in fields])
+    error = ["CASE WHEN _null OR _blank THEN 'no_data'", "WHEN _bad THEN 'invalid_json'",
+             "WHEN _empty THEN 'no_data'", "WHEN _kind != 'OBJECT' THEN 'not_object'"]
+    error += [f"WHEN `_absent_{f}` THEN 'missing_{f}'" for f in fields]
+    error += ["WHEN " + " OR ".join(f"`{f}` IS NULL" for f in fields) + " THEN 'not_numeric' END"]
+    return stage4.select(key, F.expr(" ".join(error)).alias("error_code"), *fields)
 
 
 def validate_requests(requests: DataFrame, key: str = "request_id", body: str = "body",
