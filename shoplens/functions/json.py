@@ -1,8 +1,9 @@
 """Scoring-request bodies: JSON parsing and field checks as variant expressions.
 
 Bodies are parsed once into Spark's VARIANT type (``try_parse_json``: null when the text is
-not JSON); field presence, JSON types and values are then read from the variant, all inside
-generated code.
+not JSON); field presence, JSON types and values are then read from the variant inside the
+JVM.  The checks over named columns are single SQL expressions, so building them costs one
+call each.
 """
 
 from __future__ import annotations
@@ -14,121 +15,81 @@ from shoplens.functions.text import strip_bom
 
 # A decimal number as text: optional sign, digits with an optional fraction, optional exponent.
 NUMBER_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+# Variant type names of JSON numbers (besides DECIMAL(p,s)).
 _NUMBER_TYPES = ("BIGINT", "INT", "SMALLINT", "TINYINT", "DOUBLE", "FLOAT")
 
-
-def _col(c) -> Column:
-    return F.col(c) if isinstance(c, str) else c
-
-
-def parsed(body) -> Column:
-    """The body without a byte-order mark, parsed to VARIANT (null if not valid JSON)."""
-    return F.try_parse_json(strip_bom(_col(body)))
-
-
 _KIND_SQL = """CASE WHEN {t} IS NULL THEN NULL
   WHEN startswith({t}, 'OBJECT') THEN 'OBJECT' WHEN startswith({t}, 'ARRAY') THEN 'ARRAY'
   WHEN {t} = 'STRING' THEN 'STRING' WHEN {t} = 'BOOLEAN' THEN 'BOOLEAN' WHEN {t} = 'VOID' THEN 'NULL'
   WHEN {t} IN ({numbers}) OR startswith({t}, 'DECIMAL') THEN 'NUMBER' ELSE 'OTHER' END"""
 
 
-def _sql_ref(c) -> str:
-    return f"`{c}`" if isinstance(c, str) else None
-
-
-def kind_of(type_name) -> Column:
-    """JSON kind from a ``schema_of_variant`` type name: OBJECT, ARRAY, STRING, BOOLEAN, NUMBER or NULL.
-
-    ``type_name`` is a column name (one SQL expression) or a Column.
-    """
-    numbers = ", ".join(f"'{n}'" for n in _NUMBER_TYPES)
-    if isinstance(type_name, str):
-        return F.expr(_KIND_SQL.format(t=f"`{type_name}`", numbers=numbers))
-    t = type_name
-    return (F.when(t.isNull(), F.lit(None))
-            .when(t.startswith("OBJECT"), F.lit("OBJECT"))
-            .when(t.startswith("ARRAY"), F.lit("ARRAY"))
-            .when(t == "STRING", F.lit("STRING"))
-            .when(t == "BOOLEAN", F.lit("BOOLEAN"))
-            .when(t == "VOID", F.lit("NULL"))
-            .when(t.isin(*_NUMBER_TYPES) | t.startswith("DECIMAL"), F.lit("NUMBER"))
-            .otherwise(F.lit("OTHER")))
+def _kind_sql(t: str) -> str:
+    return _KIND_SQL.format(t=t, numbers=", ".join(f"'{n}'" for n in _NUMBER_TYPES))
 
 
-def lenient_value_sql(field_col: str, kind_col: str) -> Column:
-    """:func:`lenient_value` over named columns, as one SQL expression."""
-    fv, k = f"`{field_col}`", f"`{kind_col}`"
-    text = f"trim(try_variant_get({fv}, '$', 'string'))"
-    return F.expr(f"""CASE WHEN {k} = 'NUMBER' THEN try_variant_get({fv}, '$', 'double')
-      WHEN {k} = 'BOOLEAN' THEN CASE WHEN try_variant_get({fv}, '$', 'boolean') THEN 1.0D ELSE 0.0D END
-      WHEN {k} = 'STRING' AND {text} RLIKE r'{NUMBER_TEXT}' THEN try_cast({text} AS DOUBLE) END""")
+def parsed(body) -> Column:
+    """The body without a byte-order mark, parsed to VARIANT (null if not valid JSON)."""
+    return F.try_parse_json(strip_bom(F.col(body) if isinstance(body, str) else body))
 
 
-def finite_sql(col: str) -> Column:
-    """:func:`finite_or_null` over a named column, as one SQL expression."""
-    x = f"`{col}`"
-    return F.expr(f"CASE WHEN {x} IS NOT NULL AND NOT isnan({x}) AND abs({x}) != double('inf') THEN {x} END")
+def kind_of(type_col: str) -> Column:
+    """JSON kind of a ``schema_of_variant`` type-name column: OBJECT, ARRAY, STRING, BOOLEAN, NUMBER or NULL."""
+    return F.expr(_kind_sql(f"`{type_col}`"))
 
 
-def is_empty_value_sql(v_col: str, type_col: str) -> Column:
-    """:func:`is_empty_value` over named columns (variant and its type name), as one SQL expression."""
-    v, t = f"`{v_col}`", f"`{type_col}`"
-    k = _KIND_SQL.format(t=t, numbers=", ".join(f"'{n}'" for n in _NUMBER_TYPES))
-    return F.expr(f"""CASE ({k}) WHEN 'NULL' THEN true
-      WHEN 'BOOLEAN' THEN NOT try_variant_get({v}, '$', 'boolean')
-      WHEN 'NUMBER' THEN try_variant_get({v}, '$', 'double') = 0
-      WHEN 'STRING' THEN try_variant_get({v}, '$', 'string') = ''
-      WHEN 'ARRAY' THEN {t} = 'ARRAY<VOID>' AND to_json({v}) = '[]'
-      WHEN 'OBJECT' THEN {t} = 'OBJECT<>' ELSE false END""")
+def json_type(v: Column) -> Column:
+    """JSON kind of a variant column expression (see :func:`kind_of`)."""
+    return F.when(v.isNull(), F.lit(None)).otherwise(_kind_of_column(F.schema_of_variant(v)))
 
 
-def json_type(v: Column) -> Column:
-    """JSON kind of a variant (see :func:`kind_of`)."""
-    return kind_of(F.schema_of_variant(v))
+def _kind_of_column(t: Column) -> Column:
+    return (F.when(t.startswith("OBJECT"), F.lit("OBJECT")).when(t.startswith("ARRAY"), F.lit("ARRAY"))
+            .when(t == "STRING", F.lit("STRING")).when(t == "BOOLEAN", F.lit("BOOLEAN"))
+            .when(t == "VOID", F.lit("NULL"))
+            .when(t.isin(*_NUMBER_TYPES) | t.startswith("DECIMAL"), F.lit("NUMBER")).otherwise(F.lit("OTHER")))
 
 
 def field(v: Column, name: str) -> Column:
-    """The variant at top-level key ``name``; SQL null when the key is absent."""
+    """The variant at top-level key ``name``; SQL null when the key is absent (JSON null is not)."""
     return F.try_variant_get(v, f"$.{name}", "variant")
 
 
-def finite_or_null(x: Column) -> Column:
-    """The value when it is a finite number, else null (reference a computed column here)."""
-    return F.when(x.isNotNull() & ~F.isnan(x) & (F.abs(x) != F.lit(float("inf"))), x)
-
-
-def number_value(fv: Column, kind: Column | None = None) -> Column:
+def number_value(fv: Column) -> Column:
     """The value of a JSON number, else null."""
-    kind = json_type(fv) if kind is None else kind
-    return F.when(kind == "NUMBER", F.try_variant_get(fv, "$", "double"))
+    return F.when(json_type(fv) == "NUMBER", F.try_variant_get(fv, "$", "double"))
 
 
-def lenient_value(fv: Column, kind: Column | None = None) -> Column:
-    """A field as a double: a number, a boolean (1/0) or a numeric string; else null.
+def lenient_value(field_col: str, kind_col: str) -> Column:
+    """A field as a double: a number, a boolean (1/0) or a numeric string (spaces trimmed); else null.
 
-    Non-finite values (a string such as "1e999", a huge number) still come through; pass the
-    result, as a column, through :func:`finite_or_null`.
+    Non-finite values (a string such as "1e999", a huge number) still come through; pass
+    the result, as a column, through :func:`finite`.
     """
-    kind = json_type(fv) if kind is None else kind
-    text = F.trim(F.try_variant_get(fv, "$", "string"))
-    return (F.when(kind == "NUMBER", F.try_variant_get(fv, "$", "double"))
-            .when(kind == "BOOLEAN", F.when(F.try_variant_get(fv, "$", "boolean"), F.lit(1.0)).otherwise(F.lit(0.0)))
-            .when((kind == "STRING") & text.rlike(NUMBER_TEXT), text.try_cast("double")))
+    fv, k = f"`{field_col}`", f"`{kind_col}`"
+    text = f"trim(try_variant_get({fv}, '$', 'string'))"
+    return F.expr(f"""CASE WHEN {k} = 'NUMBER' THEN try_variant_get({fv}, '$', 'double')
+      WHEN {k} = 'BOOLEAN' THEN CASE WHEN try_variant_get({fv}, '$', 'boolean') THEN 1.0D ELSE 0.0D END
+      WHEN {k} = 'STRING' AND {text} RLIKE r'{NUMBER_TEXT}' THEN try_cast({text} AS DOUBLE) END""")
+
+
+def finite(col: str) -> Column:
+    """The named column's value when it is a finite number, else null."""
+    x = f"`{col}`"
+    return F.expr(f"CASE WHEN {x} IS NOT NULL AND NOT isnan({x}) AND abs({x}) != double('inf') THEN {x} END")
 
 
-def is_empty_value(v: Column, type_name: Column | None = None) -> Column:
+def is_empty_value(v_col: str, type_col: str) -> Column:
     """JSON null, false, 0, "", [] or {}: a body with no data.
 
-    ``type_name`` is the variant's ``schema_of_variant`` text: an empty object is
-    ``OBJECT<>``, and only an ``ARRAY<VOID>`` can be an empty array, so no body is
+    ``type_col`` holds the variant's ``schema_of_variant`` text: an empty object is
+    ``OBJECT<>`` and only an ``ARRAY<VOID>`` can be an empty array, so no body is
     serialised again.
     """
-    t = F.schema_of_variant(v) if type_name is None else type_name
-    kind = kind_of(t)
-    return (F.when(kind == "NULL", F.lit(True))
-            .when(kind == "BOOLEAN", ~F.try_variant_get(v, "$", "boolean"))
-            .when(kind == "NUMBER", F.try_variant_get(v, "$", "double") == 0)
-            .when(kind == "STRING", F.try_variant_get(v, "$", "string") == "")
-            .when(t == "ARRAY<VOID>", F.to_json(v) == F.lit("[]"))
-            .when(kind == "OBJECT", t == F.lit("OBJECT<>"))
-            .otherwise(F.lit(False)))
+    v, t = f"`{v_col}`", f"`{type_col}`"
+    return F.expr(f"""CASE ({_kind_sql(t)}) WHEN 'NULL' THEN true
+      WHEN 'BOOLEAN' THEN NOT try_variant_get({v}, '$', 'boolean')
+      WHEN 'NUMBER' THEN try_variant_get({v}, '$', 'double') = 0
+      WHEN 'STRING' THEN try_variant_get({v}, '$', 'string') = ''
+      WHEN 'ARRAY' THEN {t} = 'ARRAY<VOID>' AND to_json({v}) = '[]'
+      WHEN 'OBJECT' THEN {t} = 'OBJECT<>' ELSE false END""")

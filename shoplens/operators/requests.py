@@ -6,7 +6,7 @@ batch table of requests and on a streaming DataFrame of request files.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoplens.functions import json as J
@@ -36,12 +36,12 @@ def checked_requests(requests: DataFrame, key: str = "request_id", body: str = "
                            *[F.expr(f"schema_of_variant(`_f_{f}`)").alias(f"_t_{f}") for f in fields])
     stage3 = stage3.select("*", *[J.kind_of(f"_t_{f}").alias(f"_k_{f}") for f in fields])
     stage4 = stage3.select(key, "_null", "_blank", F.expr("_v IS NULL").alias("_bad"),
-                           J.is_empty_value_sql("_v", "_t").alias("_empty"), "_kind",
+                           J.is_empty_value("_v", "_t").alias("_empty"), "_kind",
                            *[F.expr(f"`_f_{f}` IS NULL").alias(f"_absent_{f}") for f in fields],
-                           *[J.lenient_value_sql(f"_f_{f}", f"_k_{f}").alias(f"_r_{f}") for f in fields])
+                           *[J.lenient_value(f"_f_{f}", f"_k_{f}").alias(f"_r_{f}") for f in fields])
     stage4 = stage4.select(key, "_null", "_blank", "_bad", "_empty", "_kind",
                            *[f"_absent_{f}" for f in fields],
-                           *[J.finite_sql(f"_r_{f}").alias(f) for f in fields])
+                           *[J.finite(f"_r_{f}").alias(f) for f in fields])
     error = ["CASE WHEN _null OR _blank THEN 'no_data'", "WHEN _bad THEN 'invalid_json'",
              "WHEN _empty THEN 'no_data'", "WHEN _kind != 'OBJECT' THEN 'not_object'"]
     error += [f"WHEN `_absent_{f}` THEN 'missing_{f}'" for f in fields]
