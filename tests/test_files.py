@@ -55,3 +55,12 @@ def test_warehouse_load_replaces_a_catalog_table(spark):
     assert str(back[1]["amount"]) == "2.68" and back[1]["category"] == " Books"
     assert back[0]["event_time"] is None and back[0]["amount"] is None
     spark.sql("DROP TABLE shoplens_test_events")
+
+
+def test_command_line_runs_a_job(spark, scratch, capsys):
+    from shoplens.__main__ import main, resolve
+    from shoplens.plans import sales
+    from tests.conftest import data_dir
+    assert resolve("sales.sales_totals") is sales.sales_totals
+    main(["sales.sales_totals", data_dir("sf0.001"), "--out", f"{scratch}/totals"])
+    assert spark.read.parquet(f"{scratch}/totals").count() == 1
