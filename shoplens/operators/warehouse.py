@@ -104,6 +104,7 @@ def revenue_dashboard(tx: DataFrame, first: dt.date, last: dt.date, ts: str = "e
     key = F.when(F.col("_gid") == 1, F.col("category")).when(F.col("_gid") == 2, F.col("day"))
     avg = rounded_mean_decimal(F.col("_revenue"), F.col("_n_amount"), 2, "decimal(16,2)")
     share = F.try_divide(F.col("_paid_rows") * F.lit(100.0), F.col("_rows"))
+    keep = (F.col("_gid") == 3) | (F.col("_paid_rows") > 0)
     metrics = F.when(F.col("_gid") == 3, F.array(
         F.struct(F.lit("total_revenue").alias("metric"), F.col("_revenue").cast("double").alias("value")),
         F.struct(F.lit("avg_transaction_value").alias("metric"), avg.cast("double").alias("value")),
@@ -112,7 +113,19 @@ def revenue_dashboard(tx: DataFrame, first: dt.date, last: dt.date, ts: str = "e
         F.struct(F.lit("events").alias("metric"), F.col("_paid_rows").cast("double").alias("value")),
         F.struct(F.lit("revenue").alias("metric"), F.col("_revenue").cast("double").alias("value")),
     ))
-    keep = (F.col("_gid") == 3) | (F.col("_paid_rows") > 0)
-    return (grouped.where(keep)
-            .select(card.alias("card"), key.alias("key"), F.explode(metrics).alias("m"))
+    # The KPI card exists even for an empty window: a zero row for it is added to the few
+    # aggregated rows and summed in, which changes nothing when the card has data.
+    fields = {f.name: f.dataType.simpleString() for f in grouped.schema.fields}
+    zero_kpi = tx.sparkSession.range(1).select(
+        F.lit(None).cast(fields["category"]).alias("category"), F.lit(None).cast("string").alias("day"),
+        F.lit(3).cast(fields["_gid"]).alias("_gid"), F.lit(0).cast("bigint").alias("_paid_rows"),
+        F.lit(0).cast("bigint").alias("_rows"), F.lit(None).cast(fields["_revenue"]).alias("_revenue"),
+        F.lit(0).cast("bigint").alias("_n_amount"))
+    rows = (grouped.unionByName(zero_kpi).groupBy("_gid", "category", "day")
+            .agg(*[F.sum(c).alias(c) for c in ("_paid_rows", "_rows", "_revenue", "_n_amount")]))
+    rows = rows.select("category", "day", "_gid", F.col("_paid_rows").cast("bigint").alias("_paid_rows"),
+                       F.col("_rows").cast("bigint").alias("_rows"),
+                       F.col("_revenue").cast(fields["_revenue"]).alias("_revenue"),
+                       F.col("_n_amount").cast("bigint").alias("_n_amount"))
+    return (rows.where(keep).select(card.alias("card"), key.alias("key"), F.explode(metrics).alias("m"))
             .select("card", "key", "m.metric", "m.value"))

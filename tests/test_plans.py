@@ -53,3 +53,13 @@ def test_top_k_does_not_sort_everything(spark):
 def test_dashboard_scans_once(spark):
     plan = plan_of(warehouse.revenue_dashboard(spark, data_dir("sf0.001")))
     assert len(re.findall(r"^\(\d+\) Scan parquet", plan, re.M)) == 1 and "Expand" in plan
+
+
+def test_dashboard_keeps_kpi_card_for_an_empty_window(spark):
+    import datetime as dt
+
+    from shoplens.operators.warehouse import revenue_dashboard
+    tx = spark.read.parquet(f"{data_dir('sf0.001')}/ledger_txns.parquet")
+    rows = revenue_dashboard(tx, dt.date(2030, 1, 1), dt.date(2030, 1, 7)).collect()
+    assert sorted((r["card"], r["metric"], r["value"]) for r in rows) == [
+        ("kpi", "avg_transaction_value", None), ("kpi", "paid_share", None), ("kpi", "total_revenue", None)]
