@@ -5,22 +5,28 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest row count a dimension may have and still be shipped whole to every task.
+from shoplens.session import setting
+
+# Largest row count a dimension may have and still be shipped whole to every task
+# (session setting spark.shoplens.broadcastMaxRows).
 BROADCAST_MAX_ROWS = 200_000
 
 
-def small_side(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+def small_side(df: DataFrame, max_rows: int | None = None) -> DataFrame:
     """Mark ``df`` for broadcast if it has at most ``max_rows`` rows, else leave it to a shuffle join.
 
-    The count is one cheap job on a dimension (Parquet answers it from footers).  Beyond
-    the bound the join falls back to Spark's own choice (sort-merge or shuffled hash).
+    The count stops after ``max_rows + 1`` rows and is one cheap job on a dimension.  Beyond
+    the bound the join falls back to Spark's own choice (sort-merge or shuffled hash, with
+    adaptive skew handling).
     """
+    if max_rows is None:
+        max_rows = setting(df.sparkSession, "broadcastMaxRows", BROADCAST_MAX_ROWS)
     if df.limit(max_rows + 1).count() <= max_rows:
         return F.broadcast(df)
     return df
 
 
 def attach_dimension(facts: DataFrame, dim: DataFrame, key: str, how: str = "inner",
-                     max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+                     max_rows: int | None = None) -> DataFrame:
     """Equi-join facts to a dimension on ``key``; null and unmatched keys drop on an inner join."""
     return facts.join(small_side(dim, max_rows), on=key, how=how)

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType
 
-from shoplens.operators.ranking import DIRECT_MAX_ROWS, at_most, running_sums
+from shoplens.operators.ranking import at_most, direct_max_rows, running_sums
 from shoplens.session import new_work_dir
 
 QUARTILES = (0.25, 0.5, 0.75)
@@ -61,7 +61,7 @@ def value_ranks(values: DataFrame, stage_dir: str | None = None) -> DataFrame:
     """
     spark = values.sparkSession
     counted = values.groupBy("feature", "value").agg(F.count(F.lit(1)).alias("cnt"))
-    if at_most(values, DIRECT_MAX_ROWS):
+    if at_most(values, direct_max_rows(values)):
         return running_sums(counted, ["feature"], ["value"], {"cnt": F.col("cnt")}, small=True)
     stage = stage_dir or new_work_dir(spark, "value_ranks")
     counted.write.mode("overwrite").parquet(f"{stage}/counts")

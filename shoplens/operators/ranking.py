@@ -27,12 +27,17 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoplens.operators.joins import small_side
-from shoplens.session import new_work_dir
+from shoplens.session import new_work_dir, setting
 
-# Largest input ranked with one window per group; a task then sorts at most this many rows.
+# Largest input ranked with one window per group; a task then sorts at most this many rows
+# (session setting spark.shoplens.directRankMaxRows).
 DIRECT_MAX_ROWS = 2_000_000
 
 
+def direct_max_rows(df: DataFrame) -> int:
+    return setting(df.sparkSession, "directRankMaxRows", DIRECT_MAX_ROWS)
+
+
 def at_most(df: DataFrame, n: int) -> bool:
     """True when ``df`` has at most ``n`` rows; reading stops after n + 1 rows of a scan."""
     return df.limit(n + 1).count() <= n
@@ -66,7 +71,7 @@ def running_sums(df: DataFrame, group_cols: list[str], order_cols: list[str],
     wnames = list(weights)
     base = df.select("*", *[expr.cast("bigint").alias(f"_w_{name}") for name, expr in weights.items()])
     if small is None:
-        small = buckets is None and at_most(df, DIRECT_MAX_ROWS)
+        small = buckets is None and at_most(df, direct_max_rows(df))
     if small:
         return _direct(base, df.columns, group_cols, order_cols, wnames, next_of)
     keys = [*group_cols, *order_cols]

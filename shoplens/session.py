@@ -14,6 +14,12 @@ import uuid
 from pyspark.sql import SparkSession
 
 
+def setting(spark: SparkSession, key: str, default: int) -> int:
+    """An integer tuning setting from the session conf (``spark.shoplens.<key>``), else the default."""
+    value = spark.conf.get(f"spark.shoplens.{key}", None)
+    return int(value) if value not in (None, "") else default
+
+
 def use_utc(spark: SparkSession) -> None:
     """Pin the session time zone: event times and calendar days are UTC."""
     spark.conf.set("spark.sql.session.timeZone", "UTC")
