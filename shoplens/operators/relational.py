@@ -64,6 +64,8 @@ def sql_over_views(spark: SparkSession, text: str, **frames: DataFrame) -> DataF
 def spread_over_cores(df: DataFrame) -> DataFrame:
     """Spread rows over all cores before CPU-heavy per-row work when the input has fewer
     partitions than the cluster has cores (one small file, say); larger inputs stay as
-    they are, so they are not shuffled."""
+    they are, so they are not shuffled.  Streams are left alone: each micro-batch is small."""
+    if df.isStreaming:
+        return df
     cores = df.sparkSession.sparkContext.defaultParallelism
     return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from shoplens.functions import json as J
 from shoplens.functions.text import strip_bom
+from shoplens.operators.relational import spread_over_cores
 
 FEATURES = ["feature_0", "feature_1", "feature_2", "feature_3", "feature_4"]
 
@@ -27,7 +28,7 @@ def checked_requests(requests: DataFrame, key: str = "request_id", body: str = "
     not a finite number, a boolean or a numeric string.
     """
     text = strip_bom(F.col(body))
-    stage1 = requests.select(key, F.col(body).isNull().alias("_null"), (text == "").alias("_blank"),
+    stage1 = spread_over_cores(requests).select(key, F.col(body).isNull().alias("_null"), (text == "").alias("_blank"),
                              F.try_parse_json(text).alias("_v"))
     stage2 = stage1.selectExpr(f"`{key}`", "_null", "_blank", "_v", "schema_of_variant(_v) AS _t",
                                *[f"try_variant_get(_v, '$.{f}', 'variant') AS `_f_{f}`" for f in fields])
