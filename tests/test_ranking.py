@@ -73,3 +73,14 @@ def test_size_setting_switches_to_buckets(spark, scratch):
         assert sorted(map(tuple, out.collect()), key=str) == sorted(map(tuple, direct), key=str)
     finally:
         spark.conf.unset("spark.shoplens.directRankMaxRows")
+
+
+def test_hot_group_spreads_over_buckets(spark, scratch):
+    rows = _rows(2000, 13)
+    df = spark.createDataFrame(rows, "g string, k long, w long")
+    running_sums(df, ["g"], ["k"], buckets=8, stage_dir=f"{scratch}/stage").count()
+    staged = spark.read.parquet(f"{scratch}/stage")
+    hot = [r[0] for r in staged.where(F.col("g") == "hot").groupBy("_bucket").count().collect()]
+    assert len(hot) >= 4
+    biggest = staged.groupBy("_bucket").count().agg(F.max("count")).first()[0]
+    assert biggest < 0.4 * len(rows)
