@@ -69,3 +69,14 @@ def spread_over_cores(df: DataFrame) -> DataFrame:
         return df
     cores = df.sparkSession.sparkContext.defaultParallelism
     return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+
+
+def right_size(df: DataFrame, n_rows: int, rows_per_partition: int = 1_000_000) -> DataFrame:
+    """Coalesce (no shuffle) to the partitions ``n_rows`` needs when the input has far more.
+
+    After a shuffle most partitions of a small result are empty; cached for an iterative
+    trainer, every iteration would still run a task per partition.  Large inputs keep at
+    least one partition per ``rows_per_partition`` rows and one per core.
+    """
+    target = max(df.sparkSession.sparkContext.defaultParallelism, -(-n_rows // rows_per_partition))
+    return df.coalesce(target) if df.rdd.getNumPartitions() > 2 * target else df

@@ -15,6 +15,7 @@ from shoplens.operators import profile
 from shoplens.operators import registry as reg
 from shoplens.operators.experiments import model_versions
 from shoplens.operators.features import FEATURES, complete_rows, stratified_split
+from shoplens.operators.relational import right_size
 from shoplens.plans.common import table, tables
 from shoplens.session import new_work_dir
 from shoplens.sources.files import parquet_sink
@@ -94,7 +95,7 @@ def regularization_sweep(spark: SparkSession, base_dir: str, root: str | None =
     root = root or new_work_dir(spark, "regularization_sweep")
     rows = complete_rows(table(spark, base_dir, "fit_rows"))
     split = stratified_split(rows, "row_id", "target", 0.2, 42, stage_dir=f"{root}/stage/split_{reg.stamp()}")
-    split = split.cache()
+    split = right_size(split, rows.count()).cache()
     train = split.where(F.col("split") == "train")
     test = split.where(F.col("split") == "test")
     scored_all = None
@@ -112,23 +113,24 @@ def regularization_sweep(spark: SparkSession, base_dir: str, root: str | None =
         params = {"model": "LogisticRegression", "dataset": "fit_rows", "C": str(float(C)), "max_iter": "1000",
                   "solver": "lbfgs", "test_size": "0.2", "random_state": "42"}
         records.append((run_id, run_name, started, params, uri))
-    result = metrics.binary_metrics_by(scored_all, ["run_id", "run_name", "C"]).drop("n_rows")
-    result = result.cache()
+    # The per-C metrics are written once (adaptive execution sizes that job) and read back
+    # for the run records and the result.
+    parquet_sink(metrics.binary_metrics_by(scored_all, ["run_id", "run_name", "C"]).drop("n_rows").coalesce(1),
+                 f"{root}/sweep_metrics")
+    result = spark.read.parquet(f"{root}/sweep_metrics")
     metric_map = F.create_map(*[x for m in ("accuracy", "precision", "recall") for x in (F.lit(m), F.col(m))],
                               F.lit("f1_score"), F.col("f1"))
     meta = spark.createDataFrame(
         [(r[0], experiment, r[1], model_name, r[2], "FINISHED", r[3], r[4]) for r in records],
         "run_id string, experiment string, run_name string, model_name string, started_at timestamp, "
         "status string, params map<string,string>, model_uri string")
-    runs = meta.join(result.select("run_id", metric_map.alias("metrics")), "run_id") \
-        .select(*[f.name for f in reg.RUNS_SCHEMA.fields])
+    runs = meta.join(F.broadcast(result.select("run_id", metric_map.alias("metrics"))), "run_id") \
+        .select(*[f.name for f in reg.RUNS_SCHEMA.fields]).coalesce(1)
     reg.append_rows(runs, f"{root}/runs")
     parquet_sink(model_versions(spark.read.parquet(f"{root}/runs"), stage_dir=f"{root}/stage/versions"),
                  f"{root}/versions")
-    out = result.select("run_name", "C", "accuracy", "precision", "recall", "f1")
-    parquet_sink(out, f"{root}/sweep_result")
+    parquet_sink(result.select("run_name", "C", "accuracy", "precision", "recall", "f1"), f"{root}/sweep_result")
     split.unpersist()
-    result.unpersist()
     return spark.read.parquet(f"{root}/sweep_result")
 
 
