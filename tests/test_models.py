@@ -90,3 +90,14 @@ def test_retrain_and_promote_outcomes(spark, scratch):
     assert spark.read.parquet(f"{root}/decisions").count() == 2
     from shoplens.operators.registry import current_production
     assert current_production(spark, root)["run_id"] == "a"
+
+
+def test_scoring_with_a_saved_model_matches_the_fitted_one(spark, fit, scratch):
+    from shoplens.operators import models as ml
+    from shoplens.operators.registry import score_with_saved_model
+    rows = fit.limit(400)
+    model = ml.fit_logistic(rows, "label3", C=1.0, family="multinomial", scaled=True)
+    model.write().overwrite().save(f"{scratch}/model")
+    direct = ml.score(model, rows).select("row_id", "prediction")
+    saved = score_with_saved_model(spark, f"{scratch}/model", rows).select("row_id", "prediction")
+    assert direct.count() > 0 and direct.exceptAll(saved).count() == 0
