@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoplens.llm.hashing import letters, pieces
+from shoplens.llm.tables import small_batches
 
 Q = 12
 PASSAGE = 96  # bytes of the passages that items are cut into
@@ -107,7 +108,7 @@ def within_edits(passage: bytes, region: bytes, budget: int) -> bool:
     return bool(cost.min() <= budget)
 
 
-@functools.lru_cache(maxsize=4)
+@functools.lru_cache(maxsize=1)
 def _passages(items: tuple[tuple[int, str], ...]) -> Passages:
     return Passages(items)
 
@@ -142,6 +143,7 @@ def leaked_items(text: Column, benchmark: DataFrame, item: str = "item_id", item
     or in part, from about 150 bytes on.  Items under 40 bytes say too little and match nothing; null
     items and texts neither.  The benchmark is sent to every task and may hold 256 MB; split a larger one.
     """
+    small_batches(benchmark.sparkSession)
     rows = benchmark.select(F.col(item).cast("long").alias("i"), F.col(item_text).alias("t")).where("i is not null and t is not null")
     held = rows.agg(F.sum(F.octet_length("t"))).first()[0] or 0
     if held > MOST_BYTES:

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoplens.llm.hashing import mix, shingle_sets
-from shoplens.llm.tables import components, pair_units, write_once
+from shoplens.llm.tables import components, pair_units, small_batches, write_once
 
 TOKENS = 128
 BUCKET = 128  # sets compared with one another at once
@@ -179,7 +179,7 @@ def near_copies(docs: DataFrame, key: str = "doc_id", text: str = "text", thresh
     their words agree.  A repeated key counts once, by its first text in order; rows with a null key are
     left out.
     """
-    spark = docs.sparkSession
+    small_batches(docs.sparkSession)
     rows = docs.select(F.col(key).cast("long").alias("id"), F.col(text).alias("_text")).where("id is not null")
     sets = write_once(rows.mapInArrow(_prepare(threshold, repeats(recall, depth), n_words),
                                       "id long, content binary, sketch binary, nodes array<long>"), "shingles")

@@ -7,10 +7,11 @@ import functools
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplens.llm.hashing import letters, pieces
+from shoplens.llm.tables import small_batches
 
 UNKNOWN = "und"
 BLOCK = 1024  # bytes parsed as one row of the batch; a phrase ends at a block's end in every language alike
@@ -104,7 +105,7 @@ class Parser:
         return count
 
 
-@functools.lru_cache(maxsize=2)
+@functools.lru_cache(maxsize=1)
 def _parsers(passages: tuple[tuple[str, str], ...]) -> dict[str, Parser]:
     return {lang: Parser(text) for lang, text in passages}
 
@@ -152,6 +153,7 @@ def language_of(text: Column, passages: dict[str, str]) -> Column:
     cheaper it is than the next language.  Null, empty and letterless texts, and every text when
     nothing is labelled, are ``und`` with score 0.  Whole texts are parsed, in blocks.
     """
+    small_batches(SparkSession.active())
     model = tuple(sorted(passages.items()))
 
     @F.arrow_udf("struct<lang: string, score: double>")

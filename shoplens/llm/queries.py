@@ -2,14 +2,21 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplens.llm.decontamination import leaked_items
 from shoplens.llm.jaccard_join import near_copies
 from shoplens.llm.language import labelled_passages, language_of
+from shoplens.llm.line_runs import without_repeated_runs
 from shoplens.llm.mixing import mixed_pieces, taken_words
+from shoplens.llm.quality import fit_quality, quality_scores
 from shoplens.llm.sharding import balanced_shards
+from shoplens.llm.token_store import read_token_store, write_token_store
+from shoplens.llm.vector_links import linked_vectors
+from shoplens.session import new_work_dir
 from shoplens.sources.tables import read_table
 
 
@@ -45,3 +52,31 @@ def benchmark_leaks(spark: SparkSession, sf_dir: str) -> DataFrame:
     docs = read_table(spark, sf_dir, "documents")
     items = leaked_items(F.col("text"), read_table(spark, sf_dir, "benchmark"))
     return docs.select("doc_id", items.alias("items")).select("doc_id", (F.size("items") > 0).alias("leaked"), "items")
+
+
+def near_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Embeddings with a cosine of 0.9 or more: links, component and the one to keep."""
+    return linked_vectors(read_table(spark, sf_dir, "embeddings"))
+
+
+def document_tokens(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Write all documents as a token store and read back where each begins, its length and a checksum.
+
+    The vocabulary is ``byte_bpe_50k.json`` in the folder that TOKENIZER_DIR names; id 2 ends a document.
+    """
+    path = new_work_dir(spark, "llm/token_store")
+    write_token_store(read_table(spark, sf_dir, "documents"), path,
+                      os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), end_id=2)
+    return read_token_store(spark, path, with_ids=False)
+
+
+def document_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The quality of every document: good ones are labelled of quality and not toxic.  Sources are the sites, their languages the sections."""
+    docs, labels = read_table(spark, sf_dir, "documents"), read_table(spark, sf_dir, "labels")
+    model = fit_quality(docs, labels, (F.col("quality") == 1) & (F.col("toxic") == 0))
+    return quality_scores(docs, model, F.col("source"), F.col("lang"))
+
+
+def documents_without_repeated_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Documents without the runs of three or more lines that stand earlier in the corpus."""
+    return without_repeated_runs(read_table(spark, sf_dir, "documents"))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shoplens.session import new_work_dir
@@ -86,3 +86,10 @@ def running_total(df: DataFrame, group: list[str], order: list[str], amount: str
     rows = dealt.withColumn("_inside", F.coalesce(F.sum(amount).over(inside), F.lit(0)))
     same = [rows[k].eqNullSafe(offsets[k]) for k in keys]
     return rows.join(offsets, same).select(*[rows[c] for c in df.columns], (F.col("_offset") + F.col("_inside")).alias(name))
+
+
+def small_batches(spark: SparkSession) -> None:
+    """Let long texts go to Python tasks in batches of at most 1,024 rows or about 4 MB for the rest of the
+    session, so that a task's memory does not depend on the lengths of the texts."""
+    for name, most in (("maxRecordsPerBatch", 1024), ("maxBytesPerBatch", 4 << 20)):
+        spark.conf.set(f"spark.sql.execution.arrow.{name}", str(most))
