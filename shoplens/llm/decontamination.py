@@ -9,10 +9,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shoplens.llm.hashing import letters, pieces
+from shoplens.llm.hashing import Q, grams, letters, pieces
 from shoplens.llm.tables import small_batches
 
-Q = 12
 PASSAGE = 96  # bytes of the passages that items are cut into
 SHORTEST = 40
 MOST_BYTES = 256 << 20
@@ -24,20 +23,6 @@ def edit_budget(length: int) -> int:
     return length // 20
 
 
-def _grams(data: np.ndarray) -> np.ndarray:
-    """A 64-bit hash of the Q bytes at every position."""
-    if len(data) < Q:
-        return np.zeros(0, np.uint64)
-    n, whole = len(data) - Q + 1, np.ascontiguousarray(data)
-    low = np.ndarray(n, "<u8", whole, 0, (1,))
-    high = np.ndarray(n, "<u4", whole, 8, (1,))
-    mixed = low * np.uint64(0x9E3779B97F4A7C15)
-    mixed ^= mixed >> np.uint64(29)
-    mixed += high
-    mixed *= np.uint64(0xBF58476D1CE4E5B9)
-    return mixed
-
-
 class Passages:
     """The q-grams of all benchmark passages, sorted by hash."""
 
@@ -52,13 +37,13 @@ class Passages:
             for start in sorted({*range(0, last, PASSAGE // 2), last}):
                 self.text.append(whole[start:start + PASSAGE])
                 self.item.append(item)
-        grams = [_grams(np.frombuffer(t, np.uint8)) for t in self.text]
+        each = [grams(np.frombuffer(t, np.uint8)) for t in self.text]
         sizes = np.array([len(t) for t in self.text], np.int64)
         self.budget = sizes // 20
         self.least = sizes + 1 - Q * (self.budget + 1)
-        owner = np.repeat(np.arange(len(grams)), [len(g) for g in grams])
-        place = np.concatenate([np.arange(len(g)) for g in grams]) if grams else np.zeros(0, np.int64)
-        gram = np.concatenate(grams) if grams else np.zeros(0, np.uint64)
+        owner = np.repeat(np.arange(len(each)), [len(g) for g in each])
+        place = np.concatenate([np.arange(len(g)) for g in each]) if each else np.zeros(0, np.int64)
+        gram = np.concatenate(each) if each else np.zeros(0, np.uint64)
         order = np.argsort(gram, kind="stable")
         self.gram, self.owner, self.place = gram[order], owner[order], place[order]
         self.seen = np.zeros(1 << _BITS, bool)
@@ -68,8 +53,8 @@ class Passages:
         """(passage, place) wherever a diagonal band of ``data`` holds the q-grams that the edit budget leaves."""
         if not self.text or len(data) < Q:
             return []
-        grams = _grams(data)
-        at = np.flatnonzero(self.seen[grams >> np.uint64(64 - _BITS)])
+        shared = grams(data)
+        at = np.flatnonzero(self.seen[shared >> np.uint64(64 - _BITS)])
         fewest = int(self.least.min())
         if len(at) < fewest:
             return []
@@ -79,7 +64,7 @@ class Passages:
         np.add.at(useful, np.flatnonzero(close), 1)
         np.add.at(useful, np.flatnonzero(close) + fewest, -1)
         at = at[np.cumsum(useful[:-1]) > 0]
-        low, high = np.searchsorted(self.gram, grams[at], "left"), np.searchsorted(self.gram, grams[at], "right")
+        low, high = np.searchsorted(self.gram, shared[at], "left"), np.searchsorted(self.gram, shared[at], "right")
         hits = high - low
         entry = np.arange(hits.sum()) - np.repeat(np.cumsum(hits) - hits, hits) + np.repeat(low, hits)
         passage = self.owner[entry]

@@ -6,6 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+Q = 12  # bytes of a gram
 _BASE = 0x9E3779B97F4A7C15 | 1
 _INVERSE = pow(_BASE, -1, 1 << 64)
 _BYTES = np.random.default_rng(20240229).integers(1, 1 << 63, 256, dtype=np.uint64)
@@ -120,3 +121,17 @@ def letters(texts: pa.Array, digits: bool = False) -> tuple[np.ndarray, np.ndarr
     keep[at[:-1][at[:-1] < len(data)]] = True
     kept = np.concatenate([[0], np.cumsum(keep)])
     return np.where(plain, np.uint8(32), data)[keep], kept[at]
+
+
+def grams(data: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of the Q bytes at every position."""
+    if len(data) < Q:
+        return np.zeros(0, np.uint64)
+    n, whole = len(data) - Q + 1, np.ascontiguousarray(data)
+    low = np.ndarray(n, "<u8", whole, 0, (1,))
+    high = np.ndarray(n, "<u4", whole, 8, (1,))
+    mixed = low * np.uint64(0x9E3779B97F4A7C15)
+    mixed ^= mixed >> np.uint64(29)
+    mixed += high
+    mixed *= np.uint64(0xBF58476D1CE4E5B9)
+    return mixed

@@ -23,7 +23,8 @@ from shoplens.llm.hashing import mix, shingle_sets
 from shoplens.llm.tables import components, pair_units, small_batches, write_once
 
 TOKENS = 128
-BUCKET = 128  # sets compared with one another at once
+BUCKET = 128  # nodes of at most this many sets are not split further
+UNIT = 1024  # sets compared with one another at once
 _rng = np.random.default_rng(5)
 _MULTIPLY = _rng.integers(1, 1 << 31, TOKENS, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
 _PLACE = _rng.integers(1, 1 << 63, TOKENS, dtype=np.uint64)
@@ -158,7 +159,7 @@ _LINKS = "id long, links long, root long"
 def _within(df: DataFrame, group: str, alike) -> DataFrame:
     """Compare all pairs within each group of ``df`` (group, size, id, weight, data), in units of bounded size."""
     shared = max(64, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")) * 4)
-    units = pair_units(df, group, "id", "size", BUCKET, shared)
+    units = pair_units(df, group, "id", "size", UNIT, shared)
     return units.groupBy("bin").applyInPandas(lambda rows: _compare(alike)(rows), _LINKS)
 
 

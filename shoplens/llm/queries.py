@@ -7,6 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shoplens.llm.byte_repeats import without_repeats
 from shoplens.llm.decontamination import leaked_items
 from shoplens.llm.jaccard_join import near_copies
 from shoplens.llm.language import labelled_passages, language_of
@@ -80,3 +81,8 @@ def document_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
 def documents_without_repeated_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Documents without the runs of three or more lines that stand earlier in the corpus."""
     return without_repeated_runs(read_table(spark, sf_dir, "documents"))
+
+
+def documents_without_long_repeats(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What is left of every document without the 400-byte strings that stand elsewhere too."""
+    return without_repeats(read_table(spark, sf_dir, "documents")).drop("kept")

@@ -10,21 +10,23 @@ one bit of ``high``, so that any boundary is found without reading the block.
 from __future__ import annotations
 
 import functools
+import itertools
 import os
-import re
 import zlib
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from shoplens.llm.hashing import RangeHashes, column_bytes, pieces
 from shoplens.llm.tables import small_batches
 
 BLOCK_IDS = 1 << 18
 EVERY = 64
-WORDS_KEPT = 250_000
+WORDS_KEPT = 2_000_000  # about 60 MB
 SCHEMA = ("part int, block int, keys array<long>, n_ids long, width int, low_bits int, low binary, high binary, "
           "marks array<int>, ids binary")
 
@@ -61,11 +63,11 @@ def all_ends(n: int, low_bits: int, low: bytes, high: bytes) -> np.ndarray:
 class Encoder:
     """Encodes texts with a tokenizer, and each distinct word of them once.
 
-    The tokenizer splits before every single blank that follows a non-blank, so the ids of a text are
-    those of its blank-led words in a row.  Texts with other white space side by side, or a zero character, are encoded whole.
+    The tokenizer splits before every single blank, so the ids of a text are those of its
+    blank-led words in a row.  Texts with a blank between other white space are encoded whole.
     """
 
-    _runs = re.compile(r"\s\s|\0")
+    _runs = r"[\s\v\x{85}\p{Z}] ([\s\v\x{85}\p{Z}]|$)"
 
     def __init__(self, definition: str):
         from tokenizers import Tokenizer
@@ -74,24 +76,51 @@ class Encoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.encode_special_tokens = True
         self.width = 2 if self._tokenizer.get_vocab_size() <= 1 << 16 else 4
-        self._known: dict[str, bytes] = {}
-
-    def _ids(self, texts: list[str]) -> list[bytes]:
-        found = self._tokenizer.encode_batch(texts, add_special_tokens=False)
-        return [np.array(x.ids, f"<u{self.width}").tobytes() for x in found]
-
-    def encode(self, texts: list[str | None]) -> list[bytes]:
-        split = [None if self._runs.search(t or "") else (" " + t if t else "").split(" ")[1:] for t in texts]
-        # the first word of a text has no blank before it: it is looked up with a mark of its own
-        for words in split:
-            if words:
-                words[0] = "\0" + words[0]
-        if len(self._known) > WORDS_KEPT:
-            self._known.clear()
-        new = list(set().union(*[w for w in split if w]) - self._known.keys())
-        self._known.update(zip(new, self._ids([w[1:] if w[:1] == "\0" else " " + w for w in new])))
-        whole = iter(self._ids([t for t, words in zip(texts, split) if words is None]))
-        return [next(whole) if words is None else b"".join(map(self._known.__getitem__, words)) for words in split]
+        self._forget()
+
+    def _forget(self) -> None:
+        self._hash = np.zeros(0, np.uint64)  # of the known words, ascending
+        self._start, self._size = np.zeros(0, np.int64), np.zeros(0, np.int64)  # their ids' places in the pool
+        self._pool = np.zeros(0, f"<u{self.width}")
+
+    def _ids(self, texts: list[str]) -> list[list[int]]:
+        return [x.ids for x in self._tokenizer.encode_batch(texts, add_special_tokens=False)]
+
+    def _learn(self, hashes: np.ndarray, words: list[str]) -> None:
+        ids = self._ids(words)
+        size = np.array([len(x) for x in ids], np.int64)
+        start = len(self._pool) + np.cumsum(size) - size
+        self._pool = np.concatenate([self._pool, np.fromiter(itertools.chain.from_iterable(ids), self._pool.dtype, size.sum())])
+        at = np.searchsorted(self._hash, hashes)
+        self._hash = np.insert(self._hash, at, hashes)
+        self._start, self._size = np.insert(self._start, at, start), np.insert(self._size, at, size)
+
+    def encode(self, texts: pa.Array) -> list[bytes]:
+        """The ids of each text as little-endian bytes; null is empty."""
+        found: list[bytes] = []
+        for _, part in pieces(texts.cast(pa.large_string()), 4 << 20):
+            data, at = column_bytes(part)
+            starts = data == 32
+            starts[at[:-1][at[:-1] < len(data)]] = True
+            start = np.flatnonzero(starts)
+            end = np.append(start[1:], len(data))[:len(start)]
+            hashes, first, word = np.unique(RangeHashes(data).of(start, end), return_index=True, return_inverse=True)
+            new = np.flatnonzero(~np.isin(hashes, self._hash, assume_unique=True))
+            if len(self._hash) + len(new) > WORDS_KEPT:
+                self._forget()
+                new = np.arange(len(hashes))
+            self._learn(hashes[new], [data[start[k]:end[k]].tobytes().decode() for k in first[new]])
+            entry = np.searchsorted(self._hash, hashes)[word]
+            size = self._size[entry]
+            after = np.cumsum(size)
+            ids = self._pool[np.arange(size.sum()) + np.repeat(self._start[entry] - after + size, size)]
+            bounds = np.append(0, after)[np.searchsorted(start, at)]
+            here = [ids[i:j].tobytes() for i, j in zip(bounds[:-1], bounds[1:])]
+            whole = np.flatnonzero(pc.fill_null(pc.match_substring_regex(part, self._runs), False).to_numpy(zero_copy_only=False))
+            for k, other in zip(whole, self._ids([part[int(k)].as_py() for k in whole])):
+                here[k] = np.array(other, self._pool.dtype).tobytes()
+            found += here
+        return found
 
 
 @functools.lru_cache(maxsize=1)
@@ -125,7 +154,7 @@ def write_token_store(docs: DataFrame, path: str, tokenizer_file: str, end_id: i
                  "array<int>": pa.list_(pa.int32())}
         schema = pa.schema([(c.split()[0], kinds[c.split()[1]]) for c in SCHEMA.split(", ")])
         for batch in batches:
-            for k, ids, part in zip(batch.column(0).to_pylist(), encoder.encode(batch.column(1).to_pylist()),
+            for k, ids, part in zip(batch.column(0).to_pylist(), encoder.encode(batch.column(1)),
                                     batch.column(2).to_pylist()):
                 keys.append(k)
                 held.append(ids + end)
