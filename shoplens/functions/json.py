@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from shoplens.functions.text import strip_bom
 
 # A decimal number as text: optional sign, digits with an optional fraction, optional exponent.
-NUMBER_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+NUMBER_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 # Variant type names of JSON numbers (besides DECIMAL(p,s)).
 _NUMBER_TYPES = ("BIGINT", "INT", "SMALLINT", "TINYINT", "DOUBLE", "FLOAT")
 
@@ -28,9 +28,19 @@ def _kind_sql(t: str) -> str:
     return _KIND_SQL.format(t=t, numbers=", ".join(f"'{n}'" for n in _NUMBER_TYPES))
 
 
+def strict_json(text: Column) -> Column:
+    """The text parsed to VARIANT if it is one whole JSON value, else null.
+
+    The parser stops after the first value, so the text must also parse inside a list and as a field.
+    """
+    inside = (F.try_parse_json(F.concat(F.lit("["), text, F.lit("]"))).isNotNull()
+              & F.try_parse_json(F.concat(F.lit('{"b":'), text, F.lit("}"))).isNotNull())
+    return F.when(inside, F.try_parse_json(text))
+
+
 def parsed(body) -> Column:
     """The body without a byte-order mark, parsed to VARIANT (null if not valid JSON)."""
-    return F.try_parse_json(strip_bom(F.col(body) if isinstance(body, str) else body))
+    return strict_json(strip_bom(F.col(body) if isinstance(body, str) else body))
 
 
 def kind_of(type_col: str) -> Column:

@@ -61,7 +61,7 @@ def continuous_stats(counts: DataFrame, stage_dir: str | None = None) -> DataFra
         F.max(gap).alias("ks"), F.sum(gap * step).alias("w1"))
     means = counts.groupBy("feature").agg(
         (F.sum(F.col("c_ref") * F.col("value")) / F.sum("c_ref")).alias("_mean"))
-    spread = counts.join(means, "feature").groupBy("feature").agg(
+    spread = counts.join(F.broadcast(means), "feature").groupBy("feature").agg(
         F.sqrt(F.sum(F.col("c_ref") * (F.col("value") - F.col("_mean")) ** 2) / F.sum("c_ref")).alias("ref_std"))
     return per_feature.join(spread, "feature")
 
@@ -70,7 +70,7 @@ def categorical_stats(counts: DataFrame) -> DataFrame:
     """Per feature: categories k, chi-squared statistic and Jensen–Shannon distance."""
     totals = counts.groupBy("feature").agg(F.sum("c_ref").alias("n"), F.sum("c_cur").alias("m"),
                                            F.count_if((F.col("c_ref") + F.col("c_cur")) > 0).alias("k"))
-    cells = counts.join(totals, "feature")
+    cells = counts.join(F.broadcast(totals), "feature")
     row = F.col("c_ref") + F.col("c_cur")
     e_ref = F.col("n") * row / (F.col("n") + F.col("m"))
     e_cur = F.col("m") * row / (F.col("n") + F.col("m"))

@@ -11,7 +11,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shoplens.operators.joins import small_side
 
 
 def _ratio(num: Column, den: Column) -> Column:
@@ -221,4 +220,4 @@ def enforce_gate(gate: DataFrame) -> DataFrame:
 def decode_labels(df: DataFrame, names: DataFrame, index: str = "prediction3") -> DataFrame:
     """Replace a class index by its name (left join to the small name table; unknown -> null)."""
     lookup = names.select(F.col("class_index").alias(index), F.col("class_name").alias("predicted_name"))
-    return df.join(small_side(lookup), index, "left").select(*df.columns, "predicted_name")
+    return df.join(lookup, index, "left").select(*df.columns, "predicted_name")

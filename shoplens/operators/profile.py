@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType
 
-from shoplens.operators.ranking import at_most, direct_max_rows, running_sums
+from shoplens.operators.ranking import running_sums
 from shoplens.session import new_work_dir
 
 QUARTILES = (0.25, 0.5, 0.75)
@@ -56,17 +56,15 @@ def long_values(df: DataFrame, cols: list[str], name: str = "feature", value: st
 def value_ranks(values: DataFrame, stage_dir: str | None = None) -> DataFrame:
     """Distinct (feature, value) with ``cnt`` and exact running counts (``cnt_before``, ``cnt_total``).
 
-    Repeated values collapse map-side before the ranking.  For large inputs the counts are
+    Repeated values collapse map-side before the ranking.  The counts are
     kept in the shared folder, so every statistic below reads them instead of the table.
     """
     spark = values.sparkSession
     counted = values.groupBy("feature", "value").agg(F.count(F.lit(1)).alias("cnt"))
-    if at_most(values, direct_max_rows(values)):
-        return running_sums(counted, ["feature"], ["value"], {"cnt": F.col("cnt")}, small=True)
     stage = stage_dir or new_work_dir(spark, "value_ranks")
     counted.write.mode("overwrite").parquet(f"{stage}/counts")
     return running_sums(spark.read.parquet(f"{stage}/counts"), ["feature"], ["value"], {"cnt": F.col("cnt")},
-                        stage_dir=f"{stage}/ranks", small=False)
+                        stage_dir=f"{stage}/ranks")
 
 
 def exact_quantiles(ranked: DataFrame, probs=QUARTILES) -> DataFrame:

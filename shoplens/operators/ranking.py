@@ -15,10 +15,6 @@ on (group, order) into many buckets, so one group spreads over many tasks:
    the offset gives the exact running sum over the whole group.
 
 The order must be unique within a group (add a tie-break column).
-
-Inputs of at most ``DIRECT_MAX_ROWS`` rows (checked with ``limit(n + 1).count()``, which
-stops reading early on large scans) take the plain path instead: one window per group,
-whose largest task is bounded by that row count.
 """
 
 from __future__ import annotations
@@ -26,21 +22,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shoplens.operators.joins import small_side
-from shoplens.session import new_work_dir, setting
-
-# Largest input ranked with one window per group; a task then sorts at most this many rows
-# (session setting spark.shoplens.directRankMaxRows).
-DIRECT_MAX_ROWS = 2_000_000
-
-
-def direct_max_rows(df: DataFrame) -> int:
-    return setting(df.sparkSession, "directRankMaxRows", DIRECT_MAX_ROWS)
-
+from shoplens.session import new_work_dir
 
-def at_most(df: DataFrame, n: int) -> bool:
-    """True when ``df`` has at most ``n`` rows; reading stops after n + 1 rows of a scan."""
-    return df.limit(n + 1).count() <= n
+# Rows that one bucket, and so one task, holds on average.
+BUCKET_ROWS = 250_000
 
 
 def _null_safe_join(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
@@ -53,29 +38,21 @@ def _null_safe_join(left: DataFrame, right: DataFrame, keys: list[str]) -> DataF
 
 def running_sums(df: DataFrame, group_cols: list[str], order_cols: list[str],
                  weights: dict[str, Column] | None = None, next_of: str | None = None,
-                 buckets: int | None = None, stage_dir: str | None = None,
-                 small: bool | None = None) -> DataFrame:
+                 buckets: int | None = None, stage_dir: str | None = None) -> DataFrame:
     """Add, per weight ``w``: ``w_before`` (sum over earlier rows of the group) and ``w_total``.
 
     ``weights`` maps names to weight expressions (default ``{"rank": 1}``, so ``rank_before``
     is the zero-based rank).  With ``next_of``, also adds ``next_<col>``: that column's value
     on the next row of the group in order (null on the last).
 
-    Without ``buckets`` the range partition uses the session's shuffle partitions and
-    adaptive execution merges neighbouring small ones, so the bucket count follows the data
-    volume (merging keeps ranges contiguous and ordered).  ``small`` states the size
-    check's answer when the caller already knows it.
+    Without ``buckets`` there is one for every ``BUCKET_ROWS`` rows.
     """
     spark = df.sparkSession
     weights = weights or {"rank": F.lit(1)}
     wnames = list(weights)
     base = df.select("*", *[expr.cast("bigint").alias(f"_w_{name}") for name, expr in weights.items()])
-    if small is None:
-        small = buckets is None and at_most(df, direct_max_rows(df))
-    if small:
-        return _direct(base, df.columns, group_cols, order_cols, wnames, next_of)
     keys = [*group_cols, *order_cols]
-    ranged = base.repartitionByRange(buckets, *keys) if buckets else base.repartitionByRange(*keys)
+    ranged = base.repartitionByRange(buckets or 1 + df.count() // BUCKET_ROWS, *keys)
     ranged = ranged.withColumn("_bucket", F.spark_partition_id())
     path = stage_dir or new_work_dir(spark, "running_sums")
     ranged.write.mode("overwrite").parquet(path)
@@ -99,23 +76,10 @@ def running_sums(df: DataFrame, group_cols: list[str], order_cols: list[str],
         *[F.coalesce(F.sum(f"_w_{w}").over(inside.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
           .alias(f"_l_{w}") for w in wnames],
         *([F.lead(next_of).over(inside).alias("_next_local")] if next_of else []))
-    joined = _null_safe_join(local, small_side(offsets), list(group_cols) + ["_bucket"])
+    joined = _null_safe_join(local, offsets, list(group_cols) + ["_bucket"])
     out_cols = [c for c in df.columns]
     extra = [(F.col(f"_o_{w}") + F.col(f"_l_{w}")).alias(f"{w}_before") for w in wnames]
     extra += [F.col(f"{w}_total") for w in wnames]
     if next_of:
         extra.append(F.coalesce(F.col("_next_local"), F.col("_next_first")).alias(f"next_{next_of}"))
     return joined.select(*out_cols, *extra)
-
-
-def _direct(base: DataFrame, out_cols: list[str], group_cols: list[str], order_cols: list[str],
-            wnames: list[str], next_of: str | None) -> DataFrame:
-    """Running sums with one window per group, for inputs known to be small."""
-    ordered = Window.partitionBy(*group_cols).orderBy(*order_cols)
-    whole = Window.partitionBy(*group_cols)
-    extra = [F.coalesce(F.sum(f"_w_{w}").over(ordered.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-             .alias(f"{w}_before") for w in wnames]
-    extra += [F.sum(f"_w_{w}").over(whole).alias(f"{w}_total") for w in wnames]
-    if next_of:
-        extra.append(F.lead(next_of).over(ordered).alias(f"next_{next_of}"))
-    return base.select(*out_cols, *extra)

@@ -1,13 +1,12 @@
 """A model registry kept as Parquet tables in a root folder.
 
-* ``<root>/archive/<name>_<timestamp>`` – every trained model, never overwritten;
-* ``<root>/production`` – one appended row per promotion; the latest names the production model;
-* ``<root>/decisions`` – one appended row per retraining run;
+* ``<root>/archive/<name>_<timestamp>_<run>`` – every trained model, never overwritten;
+* ``<root>/decisions`` – one appended row per retraining run; the latest promoted one names the
+  production model;
 * ``<root>/runs`` – one appended row per experiment run (parameters, metrics, location).
 
-Pointing at the production model through an append-only table, instead of copying model
-files over the live ones, makes a promotion one small append: a failed write never leaves
-the registry without a production model.
+A decision and its promotion are one appended row, so a failed write never leaves a promoted model
+without its decision, nor the registry without a production model.
 """
 
 from __future__ import annotations
@@ -34,15 +33,21 @@ def stamp(now: dt.datetime | None = None) -> str:
     return (now or dt.datetime.now(dt.timezone.utc)).strftime("%Y%m%d_%H%M%S")
 
 
-def archive_model(model: PipelineModel, root: str, name: str, when: str) -> str:
-    path = f"{root}/archive/{name}_{when}"
-    model.write().overwrite().save(path)
+def archive_model(model: PipelineModel, root: str, name: str, when: str, run: str) -> str:
+    """Save a model under its own path: name, time and the run's unique id; saving twice fails."""
+    path = f"{root}/archive/{name}_{when}_{run}"
+    model.save(path)
     return path
 
 
 def production_history(spark: SparkSession, root: str) -> DataFrame | None:
-    path = f"{root}/production"
-    return spark.read.parquet(path) if path_exists(spark, path) else None
+    """Every promotion recorded among the decisions: run_id, model_path, accuracy, promoted_at."""
+    path = f"{root}/decisions"
+    if not path_exists(spark, path):
+        return None
+    return spark.read.parquet(path).where("promoted").select(
+        "run_id", F.col("new_model_path").alias("model_path"), F.col("new_accuracy").alias("accuracy"),
+        F.col("decided_at").alias("promoted_at"))
 
 
 def current_production(spark: SparkSession, root: str):
@@ -61,14 +66,6 @@ def production_model(spark: SparkSession, root: str) -> tuple[str, PipelineModel
     return row["model_path"], PipelineModel.load(row["model_path"])
 
 
-def promote(spark: SparkSession, root: str, run_id: str, model_path: str, accuracy: float) -> None:
-    """Record the given model as the production model (append)."""
-    now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-    row = spark.createDataFrame([(run_id, model_path, float(accuracy), now)],
-                                "run_id string, model_path string, accuracy double, promoted_at timestamp")
-    row.write.mode("append").parquet(f"{root}/production")
-
-
 def decided(spark: SparkSession, root: str, run_id: str) -> DataFrame | None:
     """The recorded decision of a run, if any."""
     path = f"{root}/decisions"

@@ -1,57 +1,8 @@
-"""General table operations: projection, sorting, previews, totals, rounding, casting, SQL."""
+"""SQL text over named tables."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-
-def project(df: DataFrame, cols: list[str], aliases: dict[str, str] | None = None) -> DataFrame:
-    """Pick and order columns, renaming some; names may contain spaces."""
-    aliases = aliases or {}
-    return df.select(*[F.col(f"`{c}`").alias(aliases.get(c, c)) for c in cols])
-
-
-def drop_columns(df: DataFrame, cols: list[str]) -> DataFrame:
-    """Every column except the given ones (such as the label before training)."""
-    return df.drop(*cols)
-
-
-def sort_rows(df: DataFrame, keys: list[tuple[str, bool]]) -> DataFrame:
-    """Sort on (column, ascending) pairs; nulls first ascending, last descending."""
-    return df.orderBy(*[F.col(f"`{c}`").asc_nulls_first() if asc else F.col(f"`{c}`").desc_nulls_last()
-                        for c, asc in keys])
-
-
-def preview(df: DataFrame, n: int, order: list[tuple[str, bool]] | None = None) -> DataFrame:
-    """At most n rows; with an order (ideally total) the same rows every time.
-
-    An ordered preview keeps ``orderBy`` next to ``limit`` so Spark takes the top n per
-    task instead of sorting the table.
-    """
-    return (sort_rows(df, order) if order else df).limit(n)
-
-
-def row_count(df: DataFrame) -> DataFrame:
-    """One row with the number of rows."""
-    return df.agg(F.count(F.lit(1)).alias("row_count"))
-
-
-def column_sums(df: DataFrame, cols: list[str]) -> DataFrame:
-    """One row with the sum of each column (null when all values are null), from one aggregation."""
-    return df.agg(*[F.sum(F.col(f"`{c}`")).alias(f"sum_{c}") for c in cols])
-
-
-def round_columns(df: DataFrame, cols: list[str], places: int, half_even: bool = False) -> DataFrame:
-    """Round columns half up (or half to even) to ``places``."""
-    fn = F.bround if half_even else F.round
-    return df.withColumns({c: fn(F.col(f"`{c}`"), places) for c in cols})
-
-
-def cast_columns(df: DataFrame, types: dict[str, str], strict: bool = False) -> DataFrame:
-    """Cast columns to SQL types; without ``strict`` a value that does not convert becomes null."""
-    return df.withColumns({c: (F.col(f"`{c}`").cast(t) if strict else F.col(f"`{c}`").try_cast(t))
-                           for c, t in types.items()})
 
 
 def sql_over_views(spark: SparkSession, text: str, **frames: DataFrame) -> DataFrame:
@@ -59,24 +10,3 @@ def sql_over_views(spark: SparkSession, text: str, **frames: DataFrame) -> DataF
     for name, frame in frames.items():
         frame.createOrReplaceTempView(name)
     return spark.sql(text)
-
-
-def spread_over_cores(df: DataFrame) -> DataFrame:
-    """Spread rows over all cores before CPU-heavy per-row work when the input has fewer
-    partitions than the cluster has cores (one small file, say); larger inputs stay as
-    they are, so they are not shuffled.  Streams are left alone: each micro-batch is small."""
-    if df.isStreaming:
-        return df
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
-
-
-def right_size(df: DataFrame, n_rows: int, rows_per_partition: int = 1_000_000) -> DataFrame:
-    """Coalesce (no shuffle) to the partitions ``n_rows`` needs when the input has far more.
-
-    After a shuffle most partitions of a small result are empty; cached for an iterative
-    trainer, every iteration would still run a task per partition.  Large inputs keep at
-    least one partition per ``rows_per_partition`` rows and one per core.
-    """
-    target = max(df.sparkSession.sparkContext.defaultParallelism, -(-n_rows // rows_per_partition))
-    return df.coalesce(target) if df.rdd.getNumPartitions() > 2 * target else df

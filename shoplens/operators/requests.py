@@ -11,11 +11,15 @@ from pyspark.sql import functions as F
 
 from shoplens.functions import json as J
 from shoplens.functions.text import strip_bom
-from shoplens.operators.relational import spread_over_cores
 
 FEATURES = ["feature_0", "feature_1", "feature_2", "feature_3", "feature_4"]
 
 
+def _keep_repeated_keys(requests: DataFrame) -> None:
+    """JSON objects may repeat a key; the last one counts."""
+    requests.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+
+
 def checked_requests(requests: DataFrame, key: str = "request_id", body: str = "body",
                      fields: list[str] = FEATURES) -> DataFrame:
     """Key, ``error_code`` (null when valid) and each field as a lenient number.
@@ -28,8 +32,9 @@ def checked_requests(requests: DataFrame, key: str = "request_id", body: str = "
     not a finite number, a boolean or a numeric string.
     """
     text = strip_bom(F.col(body))
-    stage1 = spread_over_cores(requests).select(key, F.col(body).isNull().alias("_null"), (text == "").alias("_blank"),
-                             F.try_parse_json(text).alias("_v"))
+    _keep_repeated_keys(requests)
+    stage1 = requests.select(key, F.col(body).isNull().alias("_null"), (text == "").alias("_blank"),
+                             J.strict_json(text).alias("_v"))
     stage2 = stage1.selectExpr(f"`{key}`", "_null", "_blank", "_v", "schema_of_variant(_v) AS _t",
                                *[f"try_variant_get(_v, '$.{f}', 'variant') AS `_f_{f}`" for f in fields])
     stage3 = stage2.select(key, "_null", "_blank", "_v", "_t", J.kind_of("_t").alias("_kind"),
@@ -61,6 +66,7 @@ def validate_requests(requests: DataFrame, key: str = "request_id", body: str =
 def extract_json_fields(requests: DataFrame, key: str = "request_id", body: str = "body",
                         fields: list[str] = FEATURES) -> DataFrame:
     """Per request: number of top-level keys of an object body, and each field when it is a JSON number."""
+    _keep_repeated_keys(requests)
     parsed = requests.select(key, J.parsed(body).alias("_v"))
     v = F.col("_v")
     typed = parsed.select(key, v, (J.json_type(v) == "OBJECT").alias("_obj"),

@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoplens.functions.money import rounded_mean
-from shoplens.operators.joins import attach_dimension
 
 SALES_COLUMNS = ["transaction_id", "sale_date", "customer_id", "gender", "age", "city",
                  "product_category", "quantity", "price_per_unit", "total_amount"]
@@ -87,7 +86,7 @@ def top_transactions(sales: DataFrame, above: int = 1000, k: int = 10) -> DataFr
 def join_categories(sales: DataFrame, dims: DataFrame) -> DataFrame:
     """Every sale whose category is in the dimension, with department and margin level."""
     cols = [c for c in sales.columns] + ["department", "margin_level"]
-    return attach_dimension(sales, dims.select("product_category", "department", "margin_level"),
+    return sales.join(dims.select("product_category", "department", "margin_level"),
                             "product_category").select(*cols)
 
 
@@ -104,8 +103,7 @@ def department_summary(sales: DataFrame, dims: DataFrame) -> DataFrame:
         F.sum("total_amount").cast("bigint").alias("total_sales"),
         F.count("total_amount").alias("_n_amount"),
     )
-    joined = attach_dimension(per_category,
-                              dims.select("product_category", "department", "margin_level"),
+    joined = per_category.join(dims.select("product_category", "department", "margin_level"),
                               "product_category")
     return (joined.select(
         "product_category", "department", "margin_level", "number_of_transactions",

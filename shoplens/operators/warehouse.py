@@ -73,6 +73,24 @@ def kpi_avg_transaction(tx: DataFrame) -> DataFrame:
                   .alias("avg_transaction_value"))
 
 
+def dashboard_filter_choices(tx: DataFrame) -> DataFrame:
+    """The dashboard's figures for every choice of its day, category and status filters, from one scan.
+
+    A filter is unset (null) or set to one value of the table; a null in the data matches only an
+    unset filter.  Choices that match nothing have no row.
+    """
+    filters = {"day": F.to_date("event_time"), "category": F.col("category"), "status": F.col("status")}
+    rows = tx.select(*[c.alias(f"{name}_filter") for name, c in filters.items()], "amount")
+    names = [f"{name}_filter" for name in filters]
+    cube = rows.cube(*names).agg(
+        *[F.grouping(n).alias(f"_{n}") for n in names], F.count(F.lit(1)).alias("events"),
+        F.sum("amount").cast("decimal(22,2)").alias("revenue"),
+        rounded_mean_decimal(F.sum("amount"), F.count("amount")).alias("avg_transaction_value"))
+    for n in names:
+        cube = cube.where((F.col(f"_{n}") == 1) | F.col(n).isNotNull())
+    return cube.select(*names, "events", "revenue", "avg_transaction_value")
+
+
 def kpi_paid_share(tx: DataFrame) -> DataFrame:
     """Paid rows as a percentage of all rows; null for an empty table."""
     return tx.agg(F.try_divide(F.count_if(is_paid()) * F.lit(100.0), F.count(F.lit(1)))

@@ -15,9 +15,8 @@ from shoplens.operators import profile
 from shoplens.operators import registry as reg
 from shoplens.operators.experiments import model_versions
 from shoplens.operators.features import FEATURES, complete_rows, stratified_split
-from shoplens.operators.relational import right_size
 from shoplens.plans.common import table, tables
-from shoplens.session import new_work_dir
+from shoplens.session import new_work_dir, written
 from shoplens.sources.files import parquet_sink
 
 SWEEP_CS = (0.01, 0.1, 1.0, 10.0)
@@ -95,7 +94,7 @@ def regularization_sweep(spark: SparkSession, base_dir: str, root: str | None =
     root = root or new_work_dir(spark, "regularization_sweep")
     rows = complete_rows(table(spark, base_dir, "fit_rows"))
     split = stratified_split(rows, "row_id", "target", 0.2, 42, stage_dir=f"{root}/stage/split_{reg.stamp()}")
-    split = right_size(split, rows.count()).cache()
+    split = written(split, "sweep_split")
     train = split.where(F.col("split") == "train")
     test = split.where(F.col("split") == "test")
     scored_all = None
@@ -105,7 +104,7 @@ def regularization_sweep(spark: SparkSession, base_dir: str, root: str | None =
         model = ml.fit_logistic(train, "target", C=C, scaled=True)
         run_name = f"logistic_regression_C_{float(C)}"
         run_id = uuid.uuid4().hex
-        uri = reg.archive_model(model, root, run_name, reg.stamp())
+        uri = reg.archive_model(model, root, run_name, reg.stamp(), run_id)
         scored = ml.score(model, test, keep=["target"]).select(
             F.lit(run_id).alias("run_id"), F.lit(run_name).alias("run_name"), F.lit(float(C)).alias("C"),
             "target", "prediction")
@@ -130,7 +129,6 @@ def regularization_sweep(spark: SparkSession, base_dir: str, root: str | None =
     parquet_sink(model_versions(spark.read.parquet(f"{root}/runs"), stage_dir=f"{root}/stage/versions"),
                  f"{root}/versions")
     parquet_sink(result.select("run_name", "C", "accuracy", "precision", "recall", "f1"), f"{root}/sweep_result")
-    split.unpersist()
     return spark.read.parquet(f"{root}/sweep_result")
 
 
@@ -144,7 +142,7 @@ def retrain_and_promote(spark: SparkSession, base_dir: str, root: str | None = N
     """
     root = root or new_work_dir(spark, "retrain_and_promote")
     when = reg.stamp()
-    run_id = run_id or f"run_{when}"
+    run_id = run_id or f"run_{when}_{uuid.uuid4().hex[:12]}"
     known = reg.decided(spark, root, run_id)
     if known is not None:
         return known.select("run_id", "new_model_path", "new_accuracy", "old_accuracy", "decision", "promoted")
@@ -152,7 +150,7 @@ def retrain_and_promote(spark: SparkSession, base_dir: str, root: str | None = N
     split = stratified_split(rows, "row_id", "target", 0.2, seed, stage_dir=f"{root}/stage/{run_id}")
     validation = split.where(F.col("split") == "test").cache()
     model = ml.fit_forest(split.where(F.col("split") == "train"), "target", trees=100, seed=seed)
-    path = reg.archive_model(model, root, model_name, when)
+    path = reg.archive_model(model, root, model_name, when, uuid.uuid4().hex)
     current = reg.production_model(spark, root)
     scored = ml.score(model, validation, keep=["target", *FEATURES]).drop("probabilities") \
         .withColumnRenamed("prediction", "new_prediction")
@@ -173,8 +171,6 @@ def retrain_and_promote(spark: SparkSession, base_dir: str, root: str | None = N
         "run_id string, new_model_path string, new_accuracy double, old_accuracy double, decision string, "
         "promoted boolean, decided_at timestamp")
     record.write.mode("overwrite").json(f"{root}/reports/validation_{run_id}")
-    if promoted:
-        reg.promote(spark, root, run_id, path, new_acc)
     reg.append_rows(record, f"{root}/decisions")
     validation.unpersist()
     return spark.read.parquet(f"{root}/decisions").where(F.col("run_id") == run_id) \

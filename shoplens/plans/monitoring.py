@@ -194,9 +194,26 @@ def log_loss(spark: SparkSession, base_dir: str) -> DataFrame:
     return ops.log_loss(table(spark, base_dir, "scored_rows"))
 
 
-def prediction_quality_gate(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The four gate checks as a table; :func:`enforce_prediction_quality_gate` fails the run."""
-    return ops.quality_gate(table(spark, base_dir, "scored_rows"))
+def prediction_quality_gate(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
+    """The four gate checks as a table; the run is recorded as FAILED when any check fails.
+
+    The checks go to ``<root>/checks`` and the run's record (``status``, ``failed_checks``,
+    ``finished_at``) to ``<root>/run``.  :func:`enforce_prediction_quality_gate` also raises.
+    """
+    return recorded_gate(ops.quality_gate(table(spark, base_dir, "scored_rows")),
+                         root or new_work_dir(spark, "quality_gate"))
+
+
+def recorded_gate(gate: DataFrame, root: str) -> DataFrame:
+    """Write a gate's checks and whether its run passed; returns the checks."""
+    gate.write.parquet(f"{root}/checks")
+    checks = gate.sparkSession.read.schema(gate.schema).parquet(f"{root}/checks")
+    failed = F.array_sort(F.collect_list(F.when(~F.col("passed"), F.col("check"))))
+    run = checks.agg(failed.alias("failed_checks")).select(
+        F.when(F.size("failed_checks") > 0, "FAILED").otherwise("FINISHED").alias("status"), "failed_checks",
+        F.current_timestamp().alias("finished_at"))
+    run.write.parquet(f"{root}/run")
+    return checks
 
 
 def enforce_prediction_quality_gate(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -204,6 +221,12 @@ def enforce_prediction_quality_gate(spark: SparkSession, base_dir: str) -> DataF
     return ops.enforce_gate(prediction_quality_gate(spark, base_dir))
 
 
+def quality_gate_enforced(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Gate a release candidate on its test predictions: the checks if all pass, else an error that names those that fail."""
+    gate = ops.quality_gate(table(spark, base_dir, "candidate_predictions"))
+    return ops.enforce_gate(recorded_gate(gate, new_work_dir(spark, "candidate_gate")))
+
+
 def argmax_class(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per production row: the first most probable class and its probability."""
     rows = table(spark, base_dir, "scored_rows")

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shoplens.operators import sales as ops
+from shoplens.operators.relational import sql_over_views as run_sql
 from shoplens.plans.common import table, tables
 from shoplens.session import new_work_dir
 from shoplens.sources.files import csv_sink, read_csv_report
@@ -135,3 +136,19 @@ def parquet_sales_roundtrip(spark: SparkSession, base_dir: str, out_dir: str | N
     out = out_dir or f"{new_work_dir(spark, 'parquet_sales_roundtrip')}/retail_txns"
     parquet_sink(sales, out)
     return spark.read.parquet(out)
+
+
+# The ten customers who spend most on high-margin products; runs in Spark and in DuckDB alike.
+HIGH_MARGIN_CUSTOMERS_SQL = """
+SELECT customer_id, count(*) AS purchases, CAST(sum(total_amount) AS BIGINT) AS total_spent
+FROM {sales} JOIN {categories} USING (product_category)
+WHERE margin_level = 'High' AND total_amount IS NOT NULL
+GROUP BY customer_id ORDER BY total_spent DESC, customer_id LIMIT 10
+"""
+
+
+def sql_over_views(spark: SparkSession, base_dir: str,
+                   text: str = HIGH_MARGIN_CUSTOMERS_SQL.format(sales="retail_sales", categories="product_categories")) -> DataFrame:
+    """Run a user's SQL text over the tables ``retail_sales`` and ``product_categories``."""
+    sales, dims = tables(spark, base_dir, "retail_txns", "product_dims")
+    return run_sql(spark, text, retail_sales=sales, product_categories=dims)

@@ -25,6 +25,19 @@ _AVG_PAID = """CAST(sign(sum(amount) FILTER (WHERE status = 'paid'))
 
 PAID_TRANSACTIONS_SQL = "SELECT * FROM ledger_txns WHERE status = 'paid'"
 
+DASHBOARD_FILTER_CHOICES_SQL = """
+SELECT day_filter, category_filter, status_filter, count(*) AS events,
+  CAST(sum(amount) AS DECIMAL(22,2)) AS revenue,
+  CAST(sign(sum(amount)) * ((2 * abs(CAST(sum(amount) * 100 AS HUGEINT)) + count(amount)) // (2 * count(amount))) / 100
+    AS DECIMAL(16,2)) AS avg_transaction_value
+FROM (SELECT CAST(event_time AS DATE) AS day_filter, category AS category_filter, status AS status_filter, amount
+      FROM ledger_txns)
+GROUP BY CUBE (day_filter, category_filter, status_filter)
+HAVING (grouping(day_filter) = 1 OR day_filter IS NOT NULL)
+  AND (grouping(category_filter) = 1 OR category_filter IS NOT NULL)
+  AND (grouping(status_filter) = 1 OR status_filter IS NOT NULL)
+"""
+
 REVENUE_BY_CATEGORY_SQL = """
 SELECT category, count(*) AS events, CAST(sum(amount) AS DECIMAL(22,2)) AS revenue
 FROM ledger_txns WHERE status = 'paid' GROUP BY category ORDER BY revenue DESC
@@ -133,6 +146,11 @@ def filter_date_range(spark: SparkSession, base_dir: str) -> DataFrame:
     return ops.filter_date_range(table(spark, base_dir, "ledger_txns"), RANGE_FIRST, RANGE_LAST)
 
 
+def dashboard_filter_choices(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Events, revenue and mean amount for every choice of the day, category and status filters."""
+    return ops.dashboard_filter_choices(table(spark, base_dir, "ledger_txns"))
+
+
 def revenue_dashboard(spark: SparkSession, base_dir: str) -> DataFrame:
     """Dashboard cards (revenue by category, daily trend, KPIs) for 1 to 7 April 2026, as one table."""
     return ops.revenue_dashboard(table(spark, base_dir, "ledger_txns"), DASHBOARD_FIRST, DASHBOARD_LAST)

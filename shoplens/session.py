@@ -11,13 +11,7 @@ from __future__ import annotations
 import time
 import uuid
 
-from pyspark.sql import SparkSession
-
-
-def setting(spark: SparkSession, key: str, default: int) -> int:
-    """An integer tuning setting from the session conf (``spark.shoplens.<key>``), else the default."""
-    value = spark.conf.get(f"spark.shoplens.{key}", None)
-    return int(value) if value not in (None, "") else default
+from pyspark.sql import DataFrame, SparkSession
 
 
 def use_utc(spark: SparkSession) -> None:
@@ -49,30 +43,22 @@ def shared_root(spark: SparkSession) -> str:
     active = sc.getCheckpointDir()
     if active:
         return active.rstrip("/")
+    if not sc.master.startswith("local"):
+        raise RuntimeError("set spark.checkpoint.dir to a folder that all machines of the cluster share")
     warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
     root = f"{warehouse}/_shoplens_checkpoints"
     sc.setCheckpointDir(root)
     return root
 
 
-def ensure_checkpoint_dir(spark: SparkSession) -> None:
-    """Make ``DataFrame.checkpoint`` usable: set a checkpoint folder only where none is set."""
-    sc = spark.sparkContext
-    if sc.getCheckpointDir() is None:
-        sc.setCheckpointDir(shared_root(spark))
-
-
 def new_work_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder, unique to this run, for one job's outputs."""
     stamp = time.strftime("%Y%m%dT%H%M%S", time.gmtime())
     return f"{shared_root(spark)}/shoplens/{job}/{stamp}-{uuid.uuid4().hex[:12]}"
 
 
-def list_files(spark: SparkSession, folder: str, suffix: str = "") -> list[str]:
-    """Names of the files directly inside ``folder`` (sorted), optionally by suffix."""
-    fs = _filesystem(spark, folder)
-    hpath = _hadoop_path(spark, folder)
-    if not fs.exists(hpath):
-        return []
-    names = [s.getPath().getName() for s in fs.listStatus(hpath) if s.isFile()]
-    return sorted(n for n in names if n.endswith(suffix) and not n.startswith(("_", ".")))
+def written(df: DataFrame, job: str) -> DataFrame:
+    """Write ``df`` once to a fresh shared folder and read it back, for work that reads it many times."""
+    path = new_work_dir(df.sparkSession, job)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)

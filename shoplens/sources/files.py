@@ -10,10 +10,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from shoplens.operators.joins import small_side
-
-# CSV options that keep text exactly as stored: no trimming of leading or trailing blanks.
-_CSV_EXACT = {"ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+# CSV options that keep text exactly as stored: no trimming of outer blanks, quotes doubled inside quotes.
+_CSV_EXACT = {"escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
 
 def parquet_sink(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
@@ -75,7 +73,7 @@ def text_lines(spark: SparkSession, path: str) -> DataFrame:
     earlier = Window.partitionBy("_path").orderBy("_start").rowsBetween(Window.unboundedPreceding, -1)
     offsets = blocks.select("_path", "_start", "_first",
                             F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_offset"))
-    numbered = rows.join(small_side(offsets), ["_path", "_start"])
+    numbered = rows.join(offsets, ["_path", "_start"])
     line_no = (F.col("_offset") + F.col("_id") - F.col("_first") + 1).cast("bigint")
     return numbered.select("file_name", line_no.alias("line_no"),
                            F.regexp_replace("value", "\r$", "").alias("line"))

@@ -18,6 +18,8 @@ CASES = [
     (sales.department_summary, sales.DEPARTMENT_SUMMARY_SQL),
     (sales.parquet_sales_roundtrip, sales.PARQUET_SALES_ROUNDTRIP_SQL),
     (warehouse.paid_transactions, warehouse.PAID_TRANSACTIONS_SQL),
+    (warehouse.dashboard_filter_choices, warehouse.DASHBOARD_FILTER_CHOICES_SQL),
+    (sales.sql_over_views, sales.HIGH_MARGIN_CUSTOMERS_SQL.format(sales="retail_txns", categories="product_dims")),
     (warehouse.revenue_by_category, warehouse.REVENUE_BY_CATEGORY_SQL),
     (warehouse.daily_trend, warehouse.DAILY_TREND_SQL),
     (warehouse.weekly_trend, warehouse.WEEKLY_TREND_SQL),

@@ -2,6 +2,7 @@
 
 import pytest
 
+from shoplens.operators import ranking
 from shoplens.plans import drift, experiments, monitoring, profiling, sales
 from tests.conftest import data_dir
 from tests.oracle import assert_same, duck
@@ -20,13 +21,10 @@ CASES = [
 
 
 @pytest.fixture()
-def large_paths(spark):
-    spark.conf.set("spark.shoplens.directRankMaxRows", "50")
-    spark.conf.set("spark.shoplens.broadcastMaxRows", "2")
+def large_paths(spark, monkeypatch):
+    monkeypatch.setattr(ranking, "BUCKET_ROWS", 50)
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     yield
-    spark.conf.unset("spark.shoplens.directRankMaxRows")
-    spark.conf.unset("spark.shoplens.broadcastMaxRows")
     spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
 
 

@@ -101,3 +101,36 @@ def test_scoring_with_a_saved_model_matches_the_fitted_one(spark, fit, scratch):
     direct = ml.score(model, rows).select("row_id", "prediction")
     saved = score_with_saved_model(spark, f"{scratch}/model", rows).select("row_id", "prediction")
     assert direct.count() > 0 and direct.exceptAll(saved).count() == 0
+
+
+def test_forest_does_not_depend_on_partitioning(spark):
+    from shoplens.operators.models import fit_forest, score
+
+    rows = spark.read.parquet(f"{data_dir(BASE)}/fit_rows.parquet")
+    found = [sorted(map(tuple, score(fit_forest(rows.repartition(n), "target", trees=10), rows).select("row_id", "prediction").collect()))
+             for n in (2, 3)]
+    assert found[0] == found[1]
+
+
+def test_gate_records_whether_the_run_passed(spark, scratch):
+    from shoplens.operators.metrics import QualityGateFailed, enforce_gate, quality_gate
+    from shoplens.plans.monitoring import recorded_gate
+
+    good = spark.createDataFrame([(1, 1), (2, 2), (0, 0)], "target3 long, prediction3 long")
+    bad = spark.createDataFrame([(1, 1), (2, 3), (0, None)], "target3 long, prediction3 long")
+    assert enforce_gate(recorded_gate(quality_gate(good), f"{scratch}/good")).count() == 4
+    assert spark.read.parquet(f"{scratch}/good/run").first()["status"] == "FINISHED"
+    checks = recorded_gate(quality_gate(bad), f"{scratch}/bad")
+    run = spark.read.parquet(f"{scratch}/bad/run").first()
+    assert run["status"] == "FAILED" and run["failed_checks"] == ["accuracy_floor", "in_class_range", "one_per_label"]
+    with pytest.raises(QualityGateFailed):
+        enforce_gate(checks)
+
+
+def test_models_saved_at_one_time_keep_their_own_paths(spark, scratch):
+    from pyspark.ml import PipelineModel
+
+    from shoplens.operators.registry import archive_model
+
+    paths = {archive_model(PipelineModel([]), scratch, "forest", "20260101_000000", run) for run in ("a", "b")}
+    assert len(paths) == 2 and all(PipelineModel.load(p) is not None for p in paths)

@@ -55,26 +55,6 @@ def test_large_input_plan_is_partitioned_by_bucket(spark, scratch):
     assert "_bucket" in plan
 
 
-def test_direct_and_bucketed_paths_agree(spark, scratch):
-    df = spark.createDataFrame(_rows(300, 11), "g string, k long, w long")
-    weights = {"rank": F.lit(1), "w": F.col("w")}
-    direct = running_sums(df, ["g"], ["k"], weights, next_of="k").collect()
-    bucketed = running_sums(df, ["g"], ["k"], weights, next_of="k", buckets=9, stage_dir=f"{scratch}/b").collect()
-    assert sorted(map(tuple, direct), key=str) == sorted(map(tuple, bucketed), key=str)
-
-
-def test_size_setting_switches_to_buckets(spark, scratch):
-    df = spark.createDataFrame(_rows(120, 5), "g string, k long, w long")
-    direct = running_sums(df, ["g"], ["k"]).collect()
-    spark.conf.set("spark.shoplens.directRankMaxRows", "10")
-    try:
-        out = running_sums(df, ["g"], ["k"], stage_dir=f"{scratch}/s")
-        assert "_bucket" in out._jdf.queryExecution().executedPlan().toString()
-        assert sorted(map(tuple, out.collect()), key=str) == sorted(map(tuple, direct), key=str)
-    finally:
-        spark.conf.unset("spark.shoplens.directRankMaxRows")
-
-
 def test_hot_group_spreads_over_buckets(spark, scratch):
     rows = _rows(2000, 13)
     df = spark.createDataFrame(rows, "g string, k long, w long")

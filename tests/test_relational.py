@@ -18,28 +18,6 @@ def _sales(spark):
         "`Transaction ID` int, `Product Category` string, Quantity int, `Total Amount` int")
 
 
-def test_projection_sort_preview_and_totals(spark):
-    df = _sales(spark)
-    p = rel.project(df, ["Total Amount", "Product Category"], {"Total Amount": "total"})
-    assert p.columns == ["total", "Product Category"]
-    top = rel.preview(df, 2, [("Total Amount", False), ("Transaction ID", True)]).collect()
-    assert [r[0] for r in top] == [1, 2]
-    assert rel.row_count(df).first()[0] == 4
-    sums = rel.column_sums(df, ["Quantity", "Total Amount"]).first()
-    assert (sums[0], sums[1]) == (6, 180)
-    assert rel.drop_columns(df, ["Quantity"]).columns == ["Transaction ID", "Product Category", "Total Amount"]
-
-
-def test_rounding_casting_and_display(spark):
-    df = spark.createDataFrame([("2.5", 2.345, 1234567.891)], "s string, x double, y double")
-    half_up = rel.round_columns(df, ["x"], 2).first()["x"]
-    half_even = rel.round_columns(spark.createDataFrame([(2.5,)], "x double"), ["x"], 0, half_even=True).first()[0]
-    assert half_up == 2.35 and half_even == 2.0
-    cast = rel.cast_columns(spark.createDataFrame([("12",), ("12x",)], "s string"), {"s": "int"}).collect()
-    assert [r[0] for r in cast] == [12, None]
-    assert df.select(display_amount("y")).first()[0] == "1,234,567.89"
-
-
 def test_sql_over_views(spark):
     out = rel.sql_over_views(spark, "SELECT `Product Category` AS c, sum(`Total Amount`) AS s FROM sales "
                                     "GROUP BY 1", sales=_sales(spark))

@@ -159,3 +159,12 @@ def test_scored_responses_agree_with_validation(spark):
         else:
             assert row["status"] == 400
             assert body == {"error": checked[rid]["error_code"]}
+
+
+def test_bodies_must_be_one_whole_value(spark):
+    fields = ", ".join(f'"feature_{i}": {i}' for i in range(5))
+    bodies = {"{%s} trailing" % fields: "invalid_json", "{%s}{%s}" % (fields, fields): "invalid_json", "[] x": "invalid_json",
+              '{%s, "feature_0": 7}' % fields: None, '{%s, "feature_0": "1\\n"}' % fields: "not_numeric", "1], [2": "invalid_json"}
+    rows = spark.createDataFrame(list(enumerate(bodies)), "request_id long, body string")
+    got = {r["request_id"]: r["error_code"] for r in ops.validate_requests(rows).collect()}
+    assert got == dict(enumerate(bodies.values()))
