@@ -91,23 +91,23 @@ def _surroundings(length: int, reach: int):
     return work
 
 
-def _repeated(length: int, reach: int):
-    """Of the strings around equal cores, those that stand twice: as spans (id, start, end)."""
+def _repeated(reach: int):
+    """Which of the strings around equal cores stand twice: per kind of surroundings, the fewest and the most
+    bytes that such strings start before the core."""
 
     def work(rows: pd.DataFrame) -> pd.DataFrame:
         hashes = RangeHashes(np.frombuffer(b"".join(rows["around"]), np.uint8))
-        core, place, least, most, slices, nth = (rows[c].to_numpy() for c in ("core", "place", "least", "most", "slices", "slice"))
+        core, stands, least, most, slices, nth = (rows[c].to_numpy() for c in ("core", "stands", "least", "most", "slices", "slice"))
         before = np.arange(reach)  # bytes of a string that stand before the core
         row, x = np.nonzero((before >= least[:, None]) & (before <= most[:, None]) & (before % slices[:, None] == nth[:, None]))
         start = (row * 2 + 1) * (reach - 1) - x
         name = mix(hashes.of(start, start + reach - 1) ^ mix(core[row].astype(np.uint64) + x.astype(np.uint64)))
-        _, which, count = np.unique(name, return_inverse=True, return_counts=True)
-        row, x = row[count[which] > 1], x[count[which] > 1]
-        # strings around one core overlap: together they cover one span
+        _, which = np.unique(name, return_inverse=True)
+        twice = np.bincount(which, stands[row])[which] > 1 if len(row) else np.zeros(0, bool)
+        row, x = row[twice], x[twice]
         first = np.flatnonzero(np.append(True, row[1:] != row[:-1])) if len(row) else np.zeros(0, np.int64)
         last = np.append(first[1:], len(row))[:len(first)] - 1
-        of = row[first]
-        return pd.DataFrame({"id": rows["id"].to_numpy()[of], "start": place[of] - x[last], "end": place[of] - x[first] + length})
+        return pd.DataFrame({"kind": rows["kind"].to_numpy()[row[first]], "fewest": x[first], "furthest": x[last]})
 
     return work
 
@@ -155,12 +155,20 @@ def without_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", le
              .join(copies.select("id"), "id"))
     marked = write_once(rows.join(asked, "id").select("id", "text", "parts"), "marked_texts")
     around = write_once(marked.mapInArrow(_surroundings(length, reach), "id long, core long, place int, least int, most int, around binary"), "around")
-    sizes = around.groupBy("core").agg(F.count("*").alias("n")).where("n > 1")
+    # the same surroundings are compared once, however often they stand
+    around = around.withColumn("kind", F.xxhash64("core", "around", "least", "most"))
+    kinds = write_once(around.groupBy("core", "kind").agg(
+        F.count("*").alias("stands"), *[F.any_value(c).alias(c) for c in ("least", "most", "around")]), "kinds")
+    sizes = kinds.groupBy("core").agg(F.count("*").alias("n"), F.sum("stands").alias("all")).where("all > 1").drop("all")
     tasks = max(64, int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")) * 4)
     slices = F.least(F.ceil(F.col("n") / GROUP), F.lit(reach)).cast("int")
-    units = (around.join(sizes, "core").withColumn("slices", slices).withColumn("slice", F.explode(F.sequence(F.lit(0), F.col("slices") - 1)))
+    units = (kinds.join(sizes, "core").withColumn("slices", slices).withColumn("slice", F.explode(F.sequence(F.lit(0), F.col("slices") - 1)))
              .withColumn("bin", F.when(F.col("slices") == 1, F.pmod("core", F.lit(tasks))).otherwise(F.xxhash64("core", "slice"))))
-    spans = units.groupBy("bin").applyInPandas(_repeated(length, reach), "id long, start long, end long")
+    twice = (units.groupBy("bin").applyInPandas(_repeated(reach), "kind long, fewest long, furthest long")
+             .groupBy("kind").agg(F.min("fewest").alias("fewest"), F.max("furthest").alias("furthest")))
+    # strings around one core overlap: together they cover one span
+    spans = around.select("id", "kind", "place").join(twice, "kind").select(
+        "id", (F.col("place") - F.col("furthest")).alias("start"), (F.col("place") - F.col("fewest") + length).alias("end"))
     spans = spans.groupBy("id").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
     cutting = F.arrow_udf(_cut, "struct<n_removed: long, n_spans: long, sha256: string, kept: binary>")
     cut = marked.join(spans, "id").select("id", cutting("text", "spans").alias("c")).select("id", "c.*")
