@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import heapq
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from shoplens.llm.tables import running_total, write_once
@@ -29,38 +29,65 @@ def _pack(heavy: list, target: float, shards: int) -> tuple[list, list[float]]:
     return placed, [max(0.0, target - used) for used, _ in sorted(load, key=lambda x: x[1])]
 
 
-def _split(units: DataFrame, nodes: list[tuple[int, int, float]], n_dims: int) -> DataFrame:
-    """Cut each node (node, right child, left share of its bytes) at the weighted median of its widest dimension."""
-    plan = F.broadcast(units.sparkSession.createDataFrame(nodes, "node int, right int, share double"))
-    low = [F.min(F.col("at")[i]).alias(f"l{i}") for i in range(n_dims)]
-    high = [F.max(F.col("at")[i]).alias(f"h{i}") for i in range(n_dims)]
-    widths = [F.struct((F.col(f"h{i}") - F.col(f"l{i}")).alias("width"), F.lit(i).alias("dim"), F.col(f"l{i}").alias("low"))
-              for i in range(n_dims)]
-    widest = (units.groupBy("node").agg(*low, *high, F.sum("bytes").alias("all")).join(plan, "node")
-              .select("node", "right", (F.col("all") * F.col("share")).alias("left"),
-                      F.array_max(F.array(*widths)).alias("w")).select("node", "right", "left", "w.*"))
-    scaled = (F.col("at")[F.col("dim")] - F.col("low")) / F.greatest("width", F.lit(1e-300))
-    coarse = F.least(F.floor(scaled * BINS), F.lit(BINS - 1)).cast("int")
-    fine = F.pmod(F.xxhash64("unit", F.lit(11)), F.lit(1 << 20))
-
-    def cut(binned: DataFrame, name: str) -> DataFrame:
-        """The bin of each node in which its left part ends, and the bytes before it."""
-        so_far = Window.partitionBy("node").orderBy("bin")
-        sums = binned.groupBy("node", "left", "bin").agg(F.sum("bytes").alias("b"))
-        ends = sums.withColumn("upto", F.sum("b").over(so_far))
-        return (ends.where("upto >= left").groupBy("node")
-                .agg(F.min(F.struct("bin", (F.col("upto") - F.col("b")).alias("before"))).alias(name)))
-
-    binned = units.join(F.broadcast(widest), "node").withColumn("bin", coarse)
-    first = write_once(widest.join(cut(binned, "c"), "node", "left")
-                       .withColumn("edge", F.coalesce("c.bin", F.lit(BINS))).withColumn("need", F.col("left") - F.coalesce("c.before", F.lit(0.0)))
-                       .drop("c", "left"), "cuts")
-    inside = (units.join(F.broadcast(first), "node").withColumn("_coarse", coarse).where("_coarse = edge")
-              .select("node", F.col("need").alias("left"), F.floor(fine / 1024).alias("bin"), "bytes"))
-    second = write_once(first.join(cut(inside, "f"), "node", "left").withColumn("fine", F.coalesce("f.bin", F.lit(1024))).drop("f"), "cuts")
-    to_right = (coarse > F.col("edge")) | ((coarse == F.col("edge")) & (F.floor(fine / 1024) >= F.col("fine")))
-    return units.join(F.broadcast(second), "node", "left").select(
-        "unit", "bytes", "at", F.when(to_right, F.col("right")).otherwise(F.col("node")).alias("node"))
+def _lookup(values: list, at: Column) -> Column:
+    return F.get(F.array(*map(F.lit, values)), at)
+
+
+def _end(sums: dict[int, float], left: float) -> tuple[int, float]:
+    """The bin in which the first ``left`` bytes end, and how many of them are its own."""
+    for k in sorted(sums):
+        if sums[k] >= left:
+            return k, left
+        left -= sums[k]
+    return max(sums), sums[max(sums)]
+
+
+def _split(tree: DataFrame, nodes: list[tuple[int, int, float]], boxes: list[list[tuple[float, float]]]) -> DataFrame:
+    """Cut each node (node, right child, left share of its bytes) at the weighted median of its widest dimension.
+
+    Spark sums the bytes in bins between the bounds that ``boxes`` has of each node, then those of the bin
+    with the median by a hash.  The client sees at most BINS sums per node and dimension, and
+    narrows ``boxes`` to the new nodes.
+    """
+    n_dims = len(boxes[0])
+    lows = [low for box in boxes for low, _ in box]
+    widths = [max(high - low, 1e-300) for box in boxes for low, high in box]
+
+    def bin_of(dim: Column, x: Column) -> Column:
+        k = F.col("node") * n_dims + dim
+        inside = F.greatest(F.lit(0.0), F.least(F.lit(1.0), (x - _lookup(lows, k)) / _lookup(widths, k)))
+        return F.least(F.floor(inside * BINS), F.lit(BINS - 1)).cast("int")
+
+    wide = tree.where(F.col("node").isin([node for node, _, _ in nodes]))
+    spots = wide.select("node", "bytes", F.posexplode("at").alias("dim", "x")).withColumn("bin", bin_of(F.col("dim"), F.col("x")))
+    held: dict[tuple[int, int], dict[int, Row]] = {}
+    for r in spots.groupBy("node", "dim", "bin").agg(F.sum("bytes").alias("bytes"), F.min("x").alias("low"), F.max("x").alias("high")).collect():
+        held.setdefault((r["node"], r["dim"]), {})[r["bin"]] = r
+
+    dims, edges, rights, ties = [0] * len(boxes), [BINS] * len(boxes), [*range(len(boxes))], [BINS] * len(boxes)
+    needs = {}
+    for node, right, share in nodes:
+        if (node, 0) not in held:
+            continue
+        box = [(min(r["low"] for r in held[node, d].values()), max(r["high"] for r in held[node, d].values())) for d in range(n_dims)]
+        dim = max(range(n_dims), key=lambda d: box[d][1] - box[d][0])
+        sums = {k: r["bytes"] for k, r in held[node, dim].items()}
+        edge, needs[node] = _end(sums, share * sum(sums.values()))
+        dims[node], edges[node], rights[node], border = dim, edge, right, held[node, dim][edge]
+        boxes[node], boxes[right] = [*box], [*box]
+        boxes[node][dim], boxes[right][dim] = (box[dim][0], border["high"]), (border["low"], box[dim][1])
+
+    dim, edge = _lookup(dims, F.col("node")), _lookup(edges, F.col("node"))
+    tie = F.pmod(F.xxhash64("unit", F.lit(len(nodes))), F.lit(BINS)).cast("int")
+    marked = tree.withColumn("_bin", bin_of(dim, F.get("at", dim))).withColumn("_edge", edge).withColumn("_tie", tie)
+    inside: dict[int, dict[int, float]] = {}
+    for r in marked.where("_bin = _edge").groupBy("node", "_tie").agg(F.sum("bytes").alias("bytes")).collect():
+        inside.setdefault(r["node"], {})[r["_tie"]] = r["bytes"]
+    for node, sums in inside.items():
+        last, own = _end(sums, needs[node])
+        ties[node] = last + (2 * own > sums[last])
+    to_right = (F.col("_bin") > F.col("_edge")) | ((F.col("_bin") == F.col("_edge")) & (F.col("_tie") >= _lookup(ties, F.col("node"))))
+    return marked.select("unit", "bytes", "at", F.when(to_right, _lookup(rights, F.col("node"))).otherwise(F.col("node")).alias("node"))
 
 
 def balanced_shards(docs: DataFrame, shards: int, key: str = "doc_id", text: str = "text",
@@ -101,11 +128,10 @@ def balanced_shards(docs: DataFrame, shards: int, key: str = "doc_id", text: str
     placed, room = _pack(units.where(heavy).select("unit", "bytes").collect(), target, shards)
 
     tree = units.where(~heavy).withColumn("node", F.lit(0))
-    ranges = [(0, shards)]
+    ranges, boxes = [(0, shards)], [[(0.0, 1.0)] * len(dims) for _ in range(shards)]
     while any(hi - lo > 1 for lo, hi in ranges):
         middles = [(lo, (lo + hi) // 2, hi) for lo, hi in ranges if hi - lo > 1]
-        tree = write_once(_split(tree, [(lo, mid, sum(room[lo:mid]) / max(sum(room[lo:hi]), 1e-9)) for lo, mid, hi in middles],
-                                 len(dims)), "tree")
+        tree = write_once(_split(tree, [(lo, mid, sum(room[lo:mid]) / max(sum(room[lo:hi]), 1e-9)) for lo, mid, hi in middles], boxes), "tree")
         ranges = [r for r in ranges if r[1] - r[0] == 1] + [r for lo, mid, hi in middles for r in ((lo, mid), (mid, hi))]
     homes = tree.select("unit", F.col("node").alias("shard"))
     if placed:
