@@ -117,12 +117,13 @@ def piece_texts(docs: DataFrame, pieces: DataFrame, key: str = "doc_id", text: s
 
 def taken_words(documents: DataFrame, pieces: DataFrame, key: str = "doc_id") -> DataFrame:
     """``documents`` with ``taken``: the words that the mix takes of each, repeats counted.  Rows that repeat
-    a key share its words by their sizes."""
-    taken = pieces.groupBy(key).agg(F.sum("n_words").alias("_taken"))
-    rows = documents.groupBy(key).agg(F.sum("size").alias("_all"))
+    a key share its words by their sizes; a null key is a key."""
+    taken = pieces.groupBy(F.col(key).alias("_key")).agg(F.sum("n_words").alias("_taken"))
+    rows = documents.groupBy(F.col(key).alias("_same")).agg(F.sum("size").alias("_all"))
+    each = rows.join(taken, F.col("_same").eqNullSafe(F.col("_key")))
     share = F.round(F.col("_taken") * F.col("size") / F.col("_all")).cast("long")
-    return (documents.join(rows.join(taken, key), key, "left").withColumn("taken", F.coalesce(share, F.lit(0).cast("long")))
-            .drop("_taken", "_all"))
+    return (documents.join(each, documents[key].eqNullSafe(each["_key"]), "left")
+            .withColumn("taken", F.coalesce(share, F.lit(0).cast("long"))).drop("_key", "_same", "_taken", "_all"))
 
 
 def mixed_documents(docs: DataFrame, key: str = "doc_id", **options) -> DataFrame:
@@ -131,8 +132,9 @@ def mixed_documents(docs: DataFrame, key: str = "doc_id", **options) -> DataFram
     Documents of sources below their size are thinned out, those of sources above it repeat.
     """
     _, pieces = mixed_pieces(docs, key, **options)
-    often = pieces.where("first_word = 0").groupBy(key).agg(F.count("*").alias("_often"))
-    rows = docs.groupBy(key).agg(F.count("*").alias("_rows"))
+    often = pieces.where("first_word = 0").groupBy(F.col(key).alias("_key")).agg(F.count("*").alias("_often"))
+    rows = docs.groupBy(F.col(key).alias("_same")).agg(F.count("*").alias("_rows"))
     each = F.greatest(F.lit(1), F.round(F.col("_often") / F.col("_rows")).cast("int"))
-    return docs.join(often.join(rows, key).select(key, F.sequence(F.lit(1), each).alias("_each")), key).select(
+    times = often.join(rows, F.col("_same").eqNullSafe(F.col("_key"))).select("_key", F.sequence(F.lit(1), each).alias("_each"))
+    return docs.join(times, docs[key].eqNullSafe(times["_key"])).select(
         *[docs[c] for c in docs.columns], F.explode("_each").alias("_nth")).drop("_nth")

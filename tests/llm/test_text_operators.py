@@ -15,7 +15,7 @@ from shoplens.llm.decontamination import leaked_items
 from shoplens.llm.jaccard_join import near_copies
 from shoplens.llm.language import labelled_passages, language_of
 from shoplens.llm.line_runs import without_repeated_runs
-from shoplens.llm.mixing import mixed_pieces, piece_texts, shuffled, taken_words
+from shoplens.llm.mixing import mixed_documents, mixed_pieces, piece_texts, shuffled, taken_words
 from shoplens.llm.quality import fit_quality, quality_scores
 from shoplens.llm.sharding import balanced_shards
 from shoplens.llm.vector_links import linked_vectors
@@ -138,6 +138,13 @@ def test_mix_meets_targets(spark, docs, corpus, nothing):
     assert taken_words(*mixed_pieces(nothing)).count() == 0
 
 
+def test_documents_without_a_key_stay_in_the_mix(spark):
+    docs = spark.createDataFrame([(i if i % 4 else None, " ".join(words(i, 50)), "s") for i in range(20)], "doc_id long, text string, source string")
+    rows = taken_words(*mixed_pieces(docs, block=16)).collect()
+    assert len(rows) == 20 and abs(sum(r["taken"] for r in rows) - 1500) <= 20
+    assert mixed_documents(docs, block=16).where("doc_id is null").count() >= 5
+
+
 @pytest.mark.parametrize("n", [1, 2, 7, 64, 1000])
 def test_permutation_is_one_to_one(spark, n):
     order = [r[0] for r in spark.range(n).select(shuffled(F.col("id"), F.lit(n).cast("long"), F.lit("a"))).collect()]
