@@ -38,9 +38,10 @@ def without_repeated_runs(docs: DataFrame, key: str = "doc_id", text: str = "tex
     windows = write_once(lines.select("id", F.explode(F.transform(place, window)).alias("w")).select("id", "w.*"), "windows")
     marks = (windows.groupBy("mark").agg(F.min(F.struct("id", "at")).alias("first"), F.max(F.struct("id", "at")).alias("last"))
              .where("first <> last").select("mark"))
-    shared = windows.join(marks, "mark").select("id", "line", "window")
+    # joined as written tables, so that Spark can split the rows of a very common line over tasks
+    shared = write_once(windows.join(write_once(marks, "marks"), "mark").select("id", "line", "window"), "shared_windows")
     first = shared.groupBy("window").agg(F.min(F.struct("id", "line")).alias("first"), F.count("*").alias("n")).where("n > 1")
-    later = (shared.join(first.select("window", "first"), "window").where(F.struct("id", "line") != F.col("first"))
+    later = (shared.join(write_once(first.select("window", "first"), "first_windows"), "window").where(F.struct("id", "line") != F.col("first"))
              .groupBy("id").agg(F.collect_set("line").alias("starts")))
     gone = F.array_distinct(F.flatten(F.transform("starts", lambda i: F.sequence(i, i + least - 1))))
     split = F.split("text", "\n")
