@@ -150,7 +150,8 @@ def without_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", le
                                          "place array<int>, least array<int>, most array<int>"), "cores")
     copies = write_once(scanned.groupBy("sha256").agg(F.min("id").alias("id"), F.count("*").alias("copies")), "text_copies")
     parts = scanned.select("id", F.explode(F.arrays_zip("core", "place", "least", "most")).alias("p")).select("id", "p.*")
-    shared = parts.groupBy("core").agg(F.count("*").alias("n")).where("n > 1").select("core")
+    # joined as a written table, so that Spark can split the rows of a very common core over tasks
+    shared = write_once(parts.groupBy("core").agg(F.count("*").alias("n")).where("n > 1").select("core"), "shared_cores")
     asked = (parts.join(shared, "core").groupBy("id").agg(F.collect_list(F.struct("core", "place", "least", "most")).alias("parts"))
              .join(copies.select("id"), "id"))
     marked = write_once(rows.join(asked, "id").select("id", "text", "parts"), "marked_texts")
@@ -164,8 +165,8 @@ def without_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", le
     slices = F.least(F.ceil(F.col("n") / GROUP), F.lit(reach)).cast("int")
     units = (kinds.join(sizes, "core").withColumn("slices", slices).withColumn("slice", F.explode(F.sequence(F.lit(0), F.col("slices") - 1)))
              .withColumn("bin", F.when(F.col("slices") == 1, F.pmod("core", F.lit(tasks))).otherwise(F.xxhash64("core", "slice"))))
-    twice = (units.groupBy("bin").applyInPandas(_repeated(reach), "kind long, fewest long, furthest long")
-             .groupBy("kind").agg(F.min("fewest").alias("fewest"), F.max("furthest").alias("furthest")))
+    twice = write_once(units.groupBy("bin").applyInPandas(_repeated(reach), "kind long, fewest long, furthest long")
+                       .groupBy("kind").agg(F.min("fewest").alias("fewest"), F.max("furthest").alias("furthest")), "repeated_kinds")
     # strings around one core overlap: together they cover one span
     spans = around.select("id", "kind", "place").join(twice, "kind").select(
         "id", (F.col("place") - F.col("furthest")).alias("start"), (F.col("place") - F.col("fewest") + length).alias("end"))
