@@ -85,6 +85,20 @@ def test_vectors_match_all_pairs(spark):
     assert linked_vectors(spark.createDataFrame([], "vec_id long, embedding array<double>")).count() == 0
 
 
+def test_links_over_many_lists_reach_their_recall(spark):
+    # made-up vectors in pairs whose cosine is just above or below the threshold
+    rng = np.random.default_rng(6)
+    base = rng.normal(size=(2000, 32))
+    all_ = np.concatenate([base, base + rng.normal(size=base.shape) * 0.46])
+    units = all_ / np.sqrt((all_**2).sum(1))[:, None]
+    near = units @ units.T >= 0.9
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(all_)], "vec_id long, embedding array<double>")
+    got = {r["vec_id"]: r["n_links"] for r in linked_vectors(table).collect()}
+    wanted = near.sum(1) - 1
+    assert wanted.sum() > 1000 and all(got[i] <= wanted[i] for i in got)
+    assert sum(got.values()) >= 0.97 * wanted.sum()
+
+
 def test_languages_of_held_out_texts(spark, nothing):
     # invented languages: words from different letters
     text = lambda letters, seed: " ".join("".join(random.Random(seed * 100 + k).choices(letters, k=5)) for k in range(60))
