@@ -177,6 +177,18 @@ def retrain_and_promote(spark: SparkSession, base_dir: str, root: str | None = N
         .select("run_id", "new_model_path", "new_accuracy", "old_accuracy", "decision", "promoted")
 
 
+def retraining_history(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
+    """Retrain twice on one registry, each time on another split: the second model must beat the one in production.
+
+    Returns the decisions of all runs in the registry.
+    """
+    root = root or new_work_dir(spark, "retraining_history")
+    for seed in (42, 43):
+        retrain_and_promote(spark, base_dir, root=root, seed=seed)
+    return spark.read.parquet(f"{root}/decisions").select(
+        "run_id", "new_model_path", "new_accuracy", "old_accuracy", "decision", "promoted")
+
+
 def round_half_up(x: float, places: int) -> float:
     """Round half up on the decimal text of a double (as Spark's ``round`` does)."""
     from decimal import ROUND_HALF_UP, Decimal

@@ -10,10 +10,15 @@ from __future__ import annotations
 
 import time
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 
+_made: list[str] = []  # folders of this process, in the order of their making
+
+
 def use_utc(spark: SparkSession) -> None:
     """Pin the session time zone: event times and calendar days are UTC."""
     spark.conf.set("spark.sql.session.timeZone", "UTC")
@@ -54,7 +59,23 @@ def shared_root(spark: SparkSession) -> str:
 def new_work_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder, unique to this run, for one job's outputs."""
     stamp = time.strftime("%Y%m%dT%H%M%S", time.gmtime())
-    return f"{shared_root(spark)}/shoplens/{job}/{stamp}-{uuid.uuid4().hex[:12]}"
+    _made.append(f"{shared_root(spark)}/shoplens/{job}/{stamp}-{uuid.uuid4().hex[:12]}")
+    return _made[-1]
+
+
+@contextmanager
+def passing_work(spark: SparkSession) -> Iterator[None]:
+    """Remove the folders that jobs make for themselves inside the block when it ends.
+
+    Results read from those folders: write what is to stay to a path of your own before the block ends.
+    """
+    before = len(_made)
+    try:
+        yield
+    finally:
+        while len(_made) > before:
+            path = _made.pop()
+            _filesystem(spark, path).delete(_hadoop_path(spark, path), True)
 
 
 def written(df: DataFrame, job: str) -> DataFrame:

@@ -134,3 +134,11 @@ def test_models_saved_at_one_time_keep_their_own_paths(spark, scratch):
 
     paths = {archive_model(PipelineModel([]), scratch, "forest", "20260101_000000", run) for run in ("a", "b")}
     assert len(paths) == 2 and all(PipelineModel.load(p) is not None for p in paths)
+
+
+def test_second_retraining_is_judged_against_production(spark, scratch):
+    first, second = sorted(models.retraining_history(spark, data_dir("sf0.001"), root=f"{scratch}/history").collect(),
+                           key=lambda r: r["decision"] != "first")
+    assert first["promoted"] and first["old_accuracy"] is None and second["old_accuracy"] is not None
+    assert not second["promoted"] or second["new_accuracy"] > second["old_accuracy"]
+    assert first["new_model_path"] != second["new_model_path"]
