@@ -12,39 +12,54 @@ def _line_hash(line: Column) -> Column:
     return F.xxhash64(F.lower(F.trim(line)))
 
 
-def without_repeated_runs(docs: DataFrame, key: str = "doc_id", text: str = "text", least: int = 3) -> DataFrame:
-    """Delete every line that belongs to ``least`` or more lines in a row which stand earlier in the corpus.
+def without_repeated_runs(docs: DataFrame, key: str = "doc_id", text: str = "text", least: int = 3, words: int = 50) -> DataFrame:
+    """Delete every run of lines that stands earlier in the corpus: ``least`` or more lines, or fewer that hold
+    ``words`` or more words, or fewer that are a whole text and stand earlier as a whole text.
 
     One row per document: ``key``, ``n_lines``, ``n_removed`` and ``text`` without the deleted lines.  Lines
-    are compared in lower case without outer blanks; blank lines count.  Earlier means a smaller
+    are compared in lower case without outer blanks; blank lines count.  Words are what blanks part.  Earlier means a smaller
     key, or the same document further up.  Runs are judged on the input, not on what is left.  A null
     text has no lines and stays null.  Rows that repeat a key are one document, whose text is the smallest; null
     keys are left out.
 
-    Of every ``least`` neighbouring lines the one with the smallest hash is a fingerprint, so equal
-    runs share one.  Only windows around fingerprints that stand in two places go on; those with the
+    A window is one of the shortest runs that count, and its line with the smallest hash is its fingerprint, so equal
+    windows share one.  Only windows around fingerprints that stand in two places go on; those with the
     same lines as an earlier window are deleted, and overlapping windows extend a run both ways.
     """
     rows = docs.where(F.col(key).isNotNull()).groupBy(F.col(key).alias("id")).agg(F.min(text).alias("text"))
     rows = write_once(rows, "line_texts")
-    lines = rows.select("id", F.transform(F.split("text", "\n"), _line_hash).alias("lines")).where(F.size("lines") >= least)
-    place = F.sequence(F.lit(0), F.size("lines") - least)
+    split = F.split("text", "\n")
+    lines = rows.where("text is not null").select("id", F.transform(split, _line_hash).alias("lines"),
+                                                  F.transform(split, lambda x: F.regexp_count(x, F.lit(r"\S+"))).alias("sizes"))
+
+    def windows_of(n: int) -> Column:
+        def wordy(i: Column) -> Column:
+            return F.aggregate(F.slice("sizes", i + 1, F.lit(n)), F.lit(0), lambda a, b: a + b) >= words
+
+        def counts(i: Column) -> Column:
+            run = F.lit(True) if n == least else wordy(i) | (F.size("lines") == n)
+            # lines that are all long enough alone need no longer window
+            return (i <= F.size("lines") - n) & run & (F.lit(n == 1) | (F.array_min(F.slice("sizes", i + 1, F.lit(n))) < words))
 
-    def window(i: Column) -> Column:
-        part = F.slice("lines", i + 1, F.lit(least))
-        mark = F.array_min(F.transform(part, lambda h, k: F.struct(h.alias("mark"), (i + k).alias("at"))))
-        return F.struct(i.alias("line"), F.xxhash64(part).alias("window"), mark["mark"].alias("mark"), mark["at"].alias("at"))
+        def window(i: Column) -> Column:
+            part = F.slice("lines", i + 1, F.lit(n))
+            whole = F.lit(False) if n == least else ~wordy(i)
+            mark = F.array_min(F.transform(part, lambda h, k: F.struct(h.alias("mark"), (i + k).alias("at"))))
+            return F.struct(i.alias("line"), F.lit(n).alias("n"), F.xxhash64(part, whole).alias("window"),
+                            mark["mark"].alias("mark"), mark["at"].alias("at"))
 
-    windows = write_once(lines.select("id", F.explode(F.transform(place, window)).alias("w")).select("id", "w.*"), "windows")
+        return F.transform(F.filter(F.sequence(F.lit(0), F.size("lines") - 1), counts), window)
+
+    found = F.concat(*[windows_of(n) for n in range(1, least + 1)])
+    windows = write_once(lines.select("id", F.explode(found).alias("w")).select("id", "w.*"), "windows")
     marks = (windows.groupBy("mark").agg(F.min(F.struct("id", "at")).alias("first"), F.max(F.struct("id", "at")).alias("last"))
              .where("first <> last").select("mark"))
     # joined as written tables, so that Spark can split the rows of a very common line over tasks
-    shared = write_once(windows.join(write_once(marks, "marks"), "mark").select("id", "line", "window"), "shared_windows")
-    first = shared.groupBy("window").agg(F.min(F.struct("id", "line")).alias("first"), F.count("*").alias("n")).where("n > 1")
+    shared = write_once(windows.join(write_once(marks, "marks"), "mark").select("id", "line", "n", "window"), "shared_windows")
+    first = shared.groupBy("window").agg(F.min(F.struct("id", "line")).alias("first"), F.count("*").alias("places")).where("places > 1")
     later = (shared.join(write_once(first.select("window", "first"), "first_windows"), "window").where(F.struct("id", "line") != F.col("first"))
-             .groupBy("id").agg(F.collect_set("line").alias("starts")))
-    gone = F.array_distinct(F.flatten(F.transform("starts", lambda i: F.sequence(i, i + least - 1))))
-    split = F.split("text", "\n")
+             .groupBy("id").agg(F.collect_set(F.struct("line", "n")).alias("runs")))
+    gone = F.array_distinct(F.flatten(F.transform("runs", lambda r: F.sequence(r["line"], r["line"] + r["n"] - 1))))
     kept = F.array_join(F.transform(F.array_sort(F.array_except(F.sequence(F.lit(0), F.size(split) - 1), "gone")),
                                     lambda i: F.get(split, i)), "\n")
     return (rows.join(later.select("id", gone.alias("gone")), "id", "left")

@@ -79,7 +79,7 @@ def document_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def documents_without_repeated_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Documents without the runs of three or more lines that stand earlier in the corpus."""
+    """Documents without the runs of lines that stand earlier in the corpus: three lines, 50 words or a whole text, or more."""
     return without_repeated_runs(read_table(spark, sf_dir, "documents"))
 
 

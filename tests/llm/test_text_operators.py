@@ -222,11 +222,22 @@ def test_benchmark_passages_are_found_with_few_edits(spark):
 def test_repeated_runs_of_lines_match_a_plain_scan(docs, corpus, nothing):
     seen, got = set(), {r["doc_id"]: r for r in without_repeated_runs(docs).collect()}
     for key, text, *_ in corpus:
-        lines, gone = (text or "").split("\n"), set()
-        for i in range(len(lines) - 2):
-            window = tuple(x.strip(" ").lower() for x in lines[i:i + 3])
-            gone |= {i, i + 1, i + 2} if window in seen else set()
-            seen.add(window)
+        lines, gone = [] if text is None else text.split("\n"), set()
+        for n, i in [(n, i) for n in (1, 2, 3) for i in range(len(lines) - n + 1)]:
+            short = n < 3 and len(" ".join(lines[i:i + n]).split()) < 50
+            window = (short, *(x.strip(" ").lower() for x in lines[i:i + n]))
+            if not short or len(lines) == n:
+                gone |= {*range(i, i + n)} if window in seen else set()
+                seen.add(window)
         left = None if text is None else "\n".join(x for i, x in enumerate(lines) if i not in gone)
         assert (got[key]["n_removed"], got[key]["text"]) == (len(gone), left)
     assert got[20]["n_removed"] == 6 and without_repeated_runs(nothing).count() == 0
+
+
+def test_repeats_of_one_or_two_lines_go_when_long_or_whole(spark):
+    long, half, rest = " ".join(words(1, 60)), " ".join(words(2, 30)), " ".join(words(3, 30))
+    texts = [f"a\n{long}\nb\nmenu", f"c\n{long}", f"{half}\n{rest}\nd", f"e\n{half}\n{rest}", f"{half}\nf", "menu", "Menu ", f"menu\n{long}\ng",
+             "two\nlines", "two\nlines", f"b\n{long}\nh", f"{long}\nb"]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r["doc_id"]: r["text"] for r in without_repeated_runs(rows).collect()}
+    assert got == dict(enumerate([texts[0], "c", texts[2], "e", texts[4], "menu", "", "menu\ng", texts[8], "", "b\nh", ""]))
