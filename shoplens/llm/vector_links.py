@@ -16,7 +16,6 @@ from shoplens.llm.tables import components, write_once
 SAMPLE = 20_000  # vectors that the centres are fitted on, at most about this many
 CODES = 32  # centres per subspace
 CHUNK = 1024  # vectors of a list, and queries, compared at once
-REACH = 2.0  # finds 98 of 100 neighbours at the threshold from one side, more of nearer ones and from both sides
 
 
 def centres(points: np.ndarray, k: int, rounds: int = 8) -> np.ndarray:
@@ -54,14 +53,14 @@ class Quantiser:
         return home, codes, np.sqrt(lost)
 
     def probes(self, units: np.ndarray, radius: float) -> np.ndarray:
-        """Which lists are likely to hold a vector within ``radius``: those whose border with the vector's own list
-        is no further away than ``REACH`` standard deviations of a step of that length in a random direction."""
+        """Which lists can hold a vector within ``radius``: those whose border with the vector's own list is
+        no further away.  No neighbour is lost."""
         away = (self.coarse**2).sum(1) - 2 * units @ self.coarse.T
         home = away.argmin(1)
         norms = (self.coarse**2).sum(1)
         between = np.sqrt(np.maximum(norms[:, None] + norms - 2 * self.coarse @ self.coarse.T, 0))
         excess = away - away[np.arange(len(units)), home][:, None]
-        return excess <= 2 * radius * min(1.0, REACH / math.sqrt(units.shape[1])) * between[home] + 1e-9
+        return excess <= 2 * radius * between[home] + 1e-7  # more than the rounding of ``between``
 
     def distances(self, queries: np.ndarray, home: int, codes: np.ndarray) -> np.ndarray:
         """Squared distances of queries to the coded vectors of one list, by table lookup."""
@@ -101,12 +100,9 @@ def _search(quantiser: Quantiser, cosine: float):
         if own.empty or queries.empty:
             return pd.DataFrame({"id": [], "links": [], "root": []}).astype("int64")
         vectors, wanted = _as_units(own["data"].tolist()), _as_units(queries["data"].tolist())
-        ids, weights = own["id"].to_numpy(), own["weight"].to_numpy()
-        query_ids, query_weights = queries["id"].to_numpy(), queries["weight"].to_numpy()
-        # a pair that only one of its vectors looks for counts for both
-        sought, homes = quantiser.probes(vectors, radius), nearest(wanted, quantiser.coarse)
+        ids, weights, query_ids = own["id"].to_numpy(), own["weight"].to_numpy(), queries["id"].to_numpy()
         _, codes, lost = quantiser.encode(vectors)
-        links, unsought = np.zeros(len(queries), np.int64), np.zeros(len(own), np.int64)
+        links = np.zeros(len(queries), np.int64)
         pairs = []
         for start in range(0, len(queries), 256):
             some = wanted[start:start + 256]
@@ -117,11 +113,10 @@ def _search(quantiser: Quantiser, cosine: float):
                 near = (np.einsum("ij,ij->i", some[i], vectors[j]) >= cosine) & (query_ids[start + i] != ids[j])
                 i, j = start + i[near], j[near]
                 np.add.at(links, i, weights[j])
-                np.add.at(unsought, j, np.where(sought[j, homes[i]], 0, query_weights[i]))
                 pairs.append(np.stack([query_ids[i], ids[j]]))
         a, b = np.concatenate(pairs, 1) if pairs else np.zeros((2, 0), np.int64)
         nodes, roots = _smallest_linked(a, b)
-        counts = pd.concat([pd.Series(links, query_ids), pd.Series(unsought, ids)]).groupby(level=0).sum().reindex(nodes, fill_value=0)
+        counts = pd.Series(links, query_ids).reindex(nodes, fill_value=0)
         return pd.DataFrame({"id": nodes, "links": counts.to_numpy(), "root": roots})
 
     return work
@@ -137,9 +132,8 @@ def linked_vectors(vectors: DataFrame, key: str = "vec_id", embedding: str = "em
     key is left out.
 
     The quantiser is fitted on a sample of at most about 20,000 vectors; every vector is indexed.
-    A vector probes the lists that are likely to hold a neighbour, so a few links near the threshold can be
-    missed (see ``REACH``); in a list, a coded vector is set aside only if it is too far away by more than its
-    coding error.
+    A vector probes each list that can hold a neighbour, and a coded vector is set aside only if it
+    is too far away by more than its coding error, so the links found are complete.
     """
     spark = vectors.sparkSession
     values = F.transform(F.col(embedding), lambda x: x.cast("double"))

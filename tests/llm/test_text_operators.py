@@ -18,7 +18,7 @@ from shoplens.llm.line_runs import without_repeated_runs
 from shoplens.llm.mixing import mixed_documents, mixed_pieces, piece_texts, shuffled, taken_words
 from shoplens.llm.quality import fit_quality, quality_scores
 from shoplens.llm.sharding import balanced_shards
-from shoplens.llm.vector_links import linked_vectors
+from shoplens.llm.vector_links import Quantiser, linked_vectors, nearest
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, size long, node string"
 
@@ -85,7 +85,7 @@ def test_vectors_match_all_pairs(spark):
     assert linked_vectors(spark.createDataFrame([], "vec_id long, embedding array<double>")).count() == 0
 
 
-def test_links_over_many_lists_reach_their_recall(spark):
+def test_links_over_many_lists_are_complete(spark):
     # made-up vectors in pairs whose cosine is just above or below the threshold
     rng = np.random.default_rng(6)
     base = rng.normal(size=(2000, 32))
@@ -95,8 +95,18 @@ def test_links_over_many_lists_reach_their_recall(spark):
     table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(all_)], "vec_id long, embedding array<double>")
     got = {r["vec_id"]: r["n_links"] for r in linked_vectors(table).collect()}
     wanted = near.sum(1) - 1
-    assert wanted.sum() > 1000 and all(got[i] <= wanted[i] for i in got)
-    assert sum(got.values()) >= 0.97 * wanted.sum()
+    assert wanted.sum() > 1000 and got == dict(enumerate(wanted))
+
+
+@pytest.mark.parametrize("directions", [3, 5, 8, 12])
+def test_probed_lists_hold_every_neighbour_of_flat_vectors(directions):
+    # made-up vectors that vary in few of their 64 dimensions, over as many lists as a large table has
+    rng = np.random.default_rng(directions)
+    flat = rng.normal(size=(6000, directions)) @ rng.normal(size=(directions, 64)) + rng.normal(size=(6000, 64)) * 0.01
+    units = flat / np.sqrt((flat**2).sum(1))[:, None]
+    quantiser = Quantiser(units, 1024)
+    a, b = np.nonzero(units @ units.T >= 0.9)
+    assert len(a) > 6000 and quantiser.probes(units, np.sqrt(0.2))[a, nearest(units, quantiser.coarse)[b]].all()
 
 
 def test_languages_of_held_out_texts(spark, nothing):
