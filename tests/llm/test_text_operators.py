@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from shoplens.llm import token_store
 from shoplens.llm.byte_repeats import without_repeats
 from shoplens.llm.decontamination import leaked_items
@@ -122,6 +123,14 @@ def test_languages_of_held_out_texts(spark, nothing):
     assert labelled_passages(nothing) == {}
 
 
+def test_unlabelled_documents_stay_without_a_language(spark, docs, corpus):
+    bare = docs.withColumn("lang", F.lit(None).cast("string"))
+    got = {r["doc_id"]: r["lang"] for r in corpus_pipeline.known_language(spark, bare, "").collect()}
+    assert got == {i: None for i, text, *_ in corpus if any(c.isalpha() for c in text or "")}
+    named = corpus_pipeline.known_language(spark, docs, "").select("doc_id", "lang").collect()
+    assert {r["doc_id"]: r["lang"] for r in named} == {i: "en" for i in got}
+
+
 def test_token_store_round_trip(spark, docs, corpus, nothing, scratch):
     from tokenizers import Tokenizer
 
