@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import functools
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -12,35 +13,24 @@ from pyspark.sql import functions as F
 from shoplens.llm.hashing import Q, grams, letters, pieces
 from shoplens.llm.tables import small_batches
 
-PASSAGE = 96  # bytes of the passages that items are cut into
+PASSAGE = 96  # bytes of a passage: every part of an item of that length is one
 SHORTEST = 40
 MOST_BYTES = 256 << 20
 _BITS = 22
 
 
-def edit_budget(length: int) -> int:
-    """Edits allowed in a passage: one in twenty characters."""
-    return length // 20
-
-
 class Passages:
-    """The q-grams of all benchmark passages, sorted by hash."""
+    """The q-grams of all benchmark items, sorted by hash.  A passage is any ``PASSAGE`` bytes of an item, or a shorter item."""
 
     def __init__(self, items: tuple[tuple[int, str], ...]):
         data, at = letters(pa.array([t for _, t in items], pa.large_string()), digits=True)
-        self.text, self.item = [], []
-        for (item, _), a, b in zip(items, at[:-1], at[1:]):
-            whole = data[a:b].tobytes().strip()
-            if len(whole) < SHORTEST:
-                continue
-            last = max(0, len(whole) - PASSAGE)
-            for start in sorted({*range(0, last, PASSAGE // 2), last}):
-                self.text.append(whole[start:start + PASSAGE])
-                self.item.append(item)
-        each = [grams(np.frombuffer(t, np.uint8)) for t in self.text]
-        sizes = np.array([len(t) for t in self.text], np.int64)
-        self.budget = sizes // 20
-        self.least = sizes + 1 - Q * (self.budget + 1)
+        whole = [(item, data[a:b].tobytes().strip()) for (item, _), a, b in zip(items, at[:-1], at[1:])]
+        self.item = [item for item, t in whole if len(t) >= SHORTEST]
+        self.text = [np.frombuffer(t, np.uint8) for _, t in whole if len(t) >= SHORTEST]
+        self.size = np.minimum([len(t) for t in self.text], PASSAGE).astype(np.int64)
+        self.budget = self.size // 20  # edits allowed in a passage: one in twenty characters
+        self.least = self.size + 1 - Q * (self.budget + 1)
+        each = [grams(t) for t in self.text]
         owner = np.repeat(np.arange(len(each)), [len(g) for g in each])
         place = np.concatenate([np.arange(len(g)) for g in each]) if each else np.zeros(0, np.int64)
         gram = np.concatenate(each) if each else np.zeros(0, np.uint64)
@@ -49,48 +39,70 @@ class Passages:
         self.seen = np.zeros(1 << _BITS, bool)
         self.seen[self.gram >> np.uint64(64 - _BITS)] = True
 
-    def regions(self, data: np.ndarray) -> list[tuple[int, int]]:
-        """(passage, place) wherever a diagonal band of ``data`` holds the q-grams that the edit budget leaves."""
+    def regions(self, data: np.ndarray, starts: np.ndarray) -> Iterator[tuple[int, int, int, np.ndarray]]:
+        """(text, item, diagonal, places in the item) of passages of which a diagonal band of a text holds the q-grams
+        that the edit budget leaves.  ``starts`` says where each text begins in ``data``, and where the last ends."""
         if not self.text or len(data) < Q:
-            return []
+            return
         shared = grams(data)
         at = np.flatnonzero(self.seen[shared >> np.uint64(64 - _BITS)])
         fewest = int(self.least.min())
         if len(at) < fewest:
-            return []
+            return
         # q-grams that have too few others within a passage's length are of no use
         close = at[fewest - 1:] - at[:len(at) - fewest + 1] <= PASSAGE + PASSAGE // 20
         useful = np.zeros(len(at) + 1, np.int64)
         np.add.at(useful, np.flatnonzero(close), 1)
         np.add.at(useful, np.flatnonzero(close) + fewest, -1)
         at = at[np.cumsum(useful[:-1]) > 0]
+        doc = np.searchsorted(starts, at, "right") - 1
+        at, doc = at[at + Q <= starts[doc + 1]], doc[at + Q <= starts[doc + 1]]
         low, high = np.searchsorted(self.gram, shared[at], "left"), np.searchsorted(self.gram, shared[at], "right")
         hits = high - low
         entry = np.arange(hits.sum()) - np.repeat(np.cumsum(hits) - hits, hits) + np.repeat(low, hits)
-        passage = self.owner[entry]
-        diagonal = np.repeat(at, hits) - self.place[entry] + PASSAGE  # never negative
-        width = self.budget[passage] + 1
+        item, place, doc = self.owner[entry], self.place[entry], np.repeat(doc, hits)
         # bands of twice the width, each half over the next: hits that lie close share one
-        band = np.concatenate([diagonal // width, diagonal // width + 1])
-        key, count = np.unique(np.stack([np.tile(passage, 2), band]), axis=1, return_counts=True)
-        found = count >= self.least[key[0]]
-        return [(int(p), int((b - 1) * (self.budget[p] + 1)) - PASSAGE) for p, b in key[:, found].T]
-
-
-def within_edits(passage: bytes, region: bytes, budget: int) -> bool:
-    """Does ``passage`` occur in ``region`` with at most ``budget`` insertions, deletions and substitutions?"""
-    if passage in region:
-        return True
-    text = np.frombuffer(region, np.uint8)
-    steps = np.arange(len(text) + 1)
-    cost = np.zeros(len(text) + 1, np.int64)
-    for symbol in passage:
-        after = cost + 1
-        after[1:] = np.minimum(after[1:], cost[:-1] + (text != symbol))
-        cost = np.minimum.accumulate(after - steps) + steps
-        if cost.min() > budget:
-            return False
-    return bool(cost.min() <= budget)
+        band = (np.repeat(at, hits) - place) // (self.budget[item] + 1)
+        band = np.concatenate([band, band + 1])
+        item, place, doc = np.tile(item, 2), np.tile(place, 2), np.tile(doc, 2)
+        order = np.lexsort((place, band, item, doc))
+        item, place, doc, band = item[order], place[order], doc[order], band[order]
+        last = np.arange(len(item)) + self.least[item] - 1
+        inside = np.minimum(last, len(item) - 1)
+        span = self.size[item] - Q
+        full = np.flatnonzero((last < len(item)) & (doc[inside] == doc) & (item[inside] == item) & (band[inside] == band)
+                              & (place[inside] - place <= span))
+        new = np.flatnonzero((np.diff(doc[full]) != 0) | (np.diff(item[full]) != 0) | (np.diff(band[full]) != 0)) + 1
+        for some in np.split(full, new) if len(full) else []:
+            i = some[0]
+            size, most = self.size[item[i]], len(self.text[item[i]]) - self.size[item[i]]
+            begin = np.zeros(most + 2, np.int64)  # a passage begins where one of the full stretches fits in it
+            np.add.at(begin, np.clip(place[inside[some]] - span[i], 0, most), 1)
+            np.add.at(begin, np.clip(place[some], 0, most) + 1, -1)
+            places = np.flatnonzero(np.cumsum(begin[:-1]) > 0)
+            held = place[i:inside[some[-1]] + 1]
+            count = np.searchsorted(held, places + size - Q, "right") - np.searchsorted(held, places, "left")
+            yield int(doc[i]), int(item[i]), int((band[i] - 1) * (self.budget[item[i]] + 1)), places[np.argsort(-count, kind="stable")]
+
+    def occurs(self, item: int, places: np.ndarray, diagonal: int, text: np.ndarray) -> bool:
+        """Does ``text`` hold a passage of the item that begins at one of ``places``, near the diagonal, with at most
+        the budget of insertions, deletions and substitutions?"""
+        size, budget = int(self.size[item]), int(self.budget[item])
+        whole = text.tobytes()
+        if self.text[item][places[0]:places[0] + size].tobytes() in whole:
+            return True
+        steps = np.arange(size + 5 * budget + 3)
+        for some in np.array_split(places, -(-len(places) // 256)):
+            where = some[:, None] + diagonal - budget + steps[:-1]
+            region = np.where((where >= 0) & (where < len(text)), text[np.clip(where, 0, len(text) - 1)], np.int16(256))
+            cost = np.zeros((len(some), len(steps)), np.int64)
+            for k in range(size):
+                after = cost + 1
+                after[:, 1:] = np.minimum(after[:, 1:], cost[:, :-1] + (region != self.text[item][some + k][:, None]))
+                cost = np.minimum.accumulate(after - steps, axis=1) + steps
+            if cost.min() <= budget:
+                return True
+        return False
 
 
 @functools.lru_cache(maxsize=1)
@@ -104,17 +116,9 @@ def find_items(texts: pa.Array, passages: Passages) -> list[list[int]]:
     for _, part in pieces(texts, 1 << 20):
         data, at = letters(part, digits=True)
         here: list[set[int]] = [set() for _ in range(len(part))]
-        for passage, place in passages.regions(data):
-            text, budget = passages.text[passage], int(passages.budget[passage])
-            middle = min(max(place + budget + len(text) // 2, 0), len(data) - 1)
-            for doc in {int(np.searchsorted(at, max(0, min(x, len(data) - 1)), "right")) - 1
-                        for x in (place, middle, place + len(text) + 2 * budget)}:
-                item = passages.item[passage]
-                if item in here[doc]:
-                    continue
-                a, b = max(place - budget, at[doc]), min(place + len(text) + 4 * budget + 2, at[doc + 1])
-                if b > a and within_edits(text, data[a:b].tobytes(), budget):
-                    here[doc].add(item)
+        for doc, item, diagonal, places in passages.regions(data, at):
+            if passages.item[item] not in here[doc] and passages.occurs(item, places, diagonal - int(at[doc]), data[at[doc]:at[doc + 1]]):
+                here[doc].add(passages.item[item])
         found += [sorted(x) for x in here]
     return found
 
@@ -123,9 +127,8 @@ def leaked_items(text: Column, benchmark: DataFrame, item: str = "item_id", item
     """The sorted ids of the benchmark items that a text column holds passages of (empty: clean).
 
     Texts are compared in lower case, with other characters than letters and digits as blanks.
-    Items are cut into overlapping passages of 96 bytes (shorter ones stay whole); a text holds a passage if
-    some part of it is at most one edit in twenty bytes away.  So copies of an item are found whole
-    or in part, from about 150 bytes on.  Items under 40 bytes say too little and match nothing; null
+    Any 96 bytes of an item are a passage (a shorter item is one); a text holds a passage if
+    some part of it is at most one edit in twenty bytes away.  So every excerpt of an item is found from 96 bytes on.  Items under 40 bytes say too little and match nothing; null
     items and texts neither.  The benchmark is sent to every task and may hold 256 MB; split a larger one.
     """
     small_batches(benchmark.sparkSession)

@@ -6,13 +6,14 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
 from shoplens.llm import token_store
 from shoplens.llm.byte_repeats import without_repeats
-from shoplens.llm.decontamination import leaked_items
+from shoplens.llm.decontamination import Passages, find_items, leaked_items
 from shoplens.llm.jaccard_join import near_copies
 from shoplens.llm.language import labelled_passages, language_of
 from shoplens.llm.line_runs import without_repeated_runs
@@ -238,6 +239,15 @@ def test_benchmark_passages_are_found_with_few_edits(spark):
     assert got == {i: [1] if i < 4 else [] for i in range(len(texts))}
 
 
+def test_every_excerpt_of_a_passage_length_is_found():
+    item, around = " ".join(words(7, 120)), " ".join(words(9, 30))
+    passages = Passages(((1, item), (2, " ".join(words(8, 40)))))
+    parts = [item[i:i + 98].strip() for i in range(len(item) - 98)]
+    texts = [f"{around} {p} {around}" for p in parts] + [f"{around} {p[:30]}#{p[31:60]}{p[61:]} {around}" for p in parts]
+    assert find_items(pa.array(texts), passages) == [[1]] * len(texts)
+    assert find_items(pa.array([f"{around} {p[:80]} {around}" for p in parts]), passages) == [[]] * len(parts)
+
+
 def test_repeated_runs_of_lines_match_a_plain_scan(docs, corpus, nothing):
     seen, got = set(), {r["doc_id"]: r for r in without_repeated_runs(docs).collect()}
     for key, text, *_ in corpus:
