@@ -11,11 +11,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoplens.llm.hashing import Q, grams, letters, pieces
-from shoplens.llm.tables import small_batches
+from shoplens.llm.tables import small_batches, write_once
 
 PASSAGE = 96  # bytes of a passage: every part of an item of that length is one
 SHORTEST = 40
 MOST_BYTES = 256 << 20
+PART_BYTES = 2 << 20  # of a benchmark, searched for at once: building its index takes some ninety times as much memory
 _BITS = 22
 
 
@@ -129,7 +130,7 @@ def leaked_items(text: Column, benchmark: DataFrame, item: str = "item_id", item
     Texts are compared in lower case, with other characters than letters and digits as blanks.
     Any 96 bytes of an item are a passage (a shorter item is one); a text holds a passage if
     some part of it is at most one edit in twenty bytes away.  So every excerpt of an item is found from 96 bytes on.  Items under 40 bytes say too little and match nothing; null
-    items and texts neither.  The benchmark is sent to every task and may hold 256 MB; split a larger one.
+    items and texts neither.  The benchmark is sent to every task and may hold 256 MB; :func:`with_leaked_items` takes any size.
     """
     small_batches(benchmark.sparkSession)
     rows = benchmark.select(F.col(item).cast("long").alias("i"), F.col(item_text).alias("t")).where("i is not null and t is not null")
@@ -143,3 +144,24 @@ def leaked_items(text: Column, benchmark: DataFrame, item: str = "item_id", item
         return pa.array(find_items(texts.cast(pa.large_string()), _passages(items)), pa.list_(pa.int64()))
 
     return udf(text)
+
+
+def with_leaked_items(docs: DataFrame, benchmark: DataFrame, name: str = "items", text: str = "text", item: str = "item_id",
+                      item_text: str = "text", part_bytes: int = PART_BYTES) -> DataFrame:
+    """``docs`` with the column ``name``: the benchmark items that ``text`` holds passages of, as :func:`leaked_items` finds them.
+
+    A benchmark of more than ``part_bytes`` bytes is searched for in parts, one after another, so neither the
+    driver nor a task ever holds more of it than about one part.
+    """
+    held = benchmark.agg(F.sum(F.octet_length(item_text))).first()[0] or 0
+    parts = -(-held // part_bytes)
+    if parts <= 1:
+        return docs.withColumn(name, leaked_items(F.col(text), benchmark, item, item_text))
+    rows = write_once(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered_texts")
+    part = F.pmod(F.xxhash64(item, item_text), F.lit(parts))
+    found = [write_once(rows.select("_row", leaked_items(F.col(text), benchmark.where(part == k), item, item_text).alias("_found")), "leaked_items")
+             for k in range(parts)]
+    united = (functools.reduce(DataFrame.union, found).select("_row", F.explode("_found").alias("_item"))
+              .groupBy("_row").agg(F.array_sort(F.collect_set("_item")).alias("_found")))
+    return (rows.join(united, "_row", "left").withColumn(name, F.coalesce("_found", F.array().cast("array<long>")))
+            .drop("_row", "_found"))

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplens.llm.byte_repeats import without_repeats
-from shoplens.llm.decontamination import leaked_items
+from shoplens.llm.decontamination import with_leaked_items
 from shoplens.llm.jaccard_join import near_copies
 from shoplens.llm.language import labelled_passages, language_of
 from shoplens.llm.line_runs import without_repeated_runs
@@ -50,9 +50,9 @@ def document_shards(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def benchmark_leaks(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Which benchmark items every document holds passages of."""
-    docs = read_table(spark, sf_dir, "documents")
-    items = leaked_items(F.col("text"), read_table(spark, sf_dir, "benchmark"))
-    return docs.select("doc_id", items.alias("items")).select("doc_id", (F.size("items") > 0).alias("leaked"), "items")
+    docs = read_table(spark, sf_dir, "documents").select("doc_id", "text")
+    found = with_leaked_items(docs, read_table(spark, sf_dir, "benchmark"))
+    return found.select("doc_id", (F.size("items") > 0).alias("leaked"), "items")
 
 
 def near_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:

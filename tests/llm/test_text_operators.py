@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from shoplens.llm import token_store
 from shoplens.llm.byte_repeats import without_repeats
-from shoplens.llm.decontamination import Passages, find_items, leaked_items
+from shoplens.llm.decontamination import Passages, find_items, leaked_items, with_leaked_items
 from shoplens.llm.jaccard_join import near_copies
 from shoplens.llm.language import labelled_passages, language_of
 from shoplens.llm.line_runs import without_repeated_runs
@@ -248,6 +248,15 @@ def test_every_excerpt_of_a_passage_length_is_found():
     assert find_items(pa.array([f"{around} {p[:80]} {around}" for p in parts]), passages) == [[]] * len(parts)
 
 
+def test_a_benchmark_in_parts_gives_the_same_items(spark):
+    items = [" ".join(words(i, 40)) for i in range(12)]
+    bench = spark.createDataFrame([*enumerate(items), (12, None)], "item_id long, text string")
+    texts = [*items, f"{items[3]} {items[8]} {items[1]}", "clean", None, "clean"]
+    rows = spark.createDataFrame([(None if i > 13 else i, t) for i, t in enumerate(texts)], "doc_id long, text string")
+    got = [(r["doc_id"], r["items"]) for r in with_leaked_items(rows, bench, part_bytes=600).collect()]
+    assert sorted(got, key=str) == sorted([*((i, [i]) for i in range(12)), (12, [1, 3, 8]), (13, []), (None, []), (None, [])], key=str)
+
+
 def test_repeated_runs_of_lines_match_a_plain_scan(docs, corpus, nothing):
     seen, got = set(), {r["doc_id"]: r for r in without_repeated_runs(docs).collect()}
     for key, text, *_ in corpus:
