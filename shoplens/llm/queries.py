@@ -13,8 +13,10 @@ from shoplens.llm.jaccard_join import near_copies
 from shoplens.llm.language import labelled_passages, language_of
 from shoplens.llm.line_runs import without_repeated_runs
 from shoplens.llm.mixing import mixed_pieces, taken_words
+from shoplens.llm.piece_codec import piece_ids, piece_text
 from shoplens.llm.quality import fit_quality, quality_scores
 from shoplens.llm.sharding import balanced_shards
+from shoplens.llm.token_alignment import align_vocabularies
 from shoplens.llm.token_store import read_token_store, write_token_store
 from shoplens.llm.vector_links import linked_vectors
 from shoplens.session import new_work_dir
@@ -86,3 +88,20 @@ def documents_without_repeated_lines(spark: SparkSession, sf_dir: str) -> DataFr
 def documents_without_long_repeats(spark: SparkSession, sf_dir: str) -> DataFrame:
     """What is left of every document without the 400-byte strings that stand elsewhere too."""
     return without_repeats(read_table(spark, sf_dir, "documents")).drop("kept")
+
+
+def document_alignments(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How the tokens of two vocabularies in the folder TOKENIZER_DIR, a byte-level and a piece one, line up in every document."""
+    files = [os.path.join(os.environ["TOKENIZER_DIR"], f) for f in ("byte_bpe_50k.json", "piece_bpe_32k.model")]
+    documents, _ = align_vocabularies(read_table(spark, sf_dir, "documents"), *files, with_groups=False)
+    return documents
+
+
+def document_pieces(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Encode every document with the piece vocabulary in the folder TOKENIZER_DIR and decode it again: length and checksums."""
+    model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    text = F.coalesce("text", F.lit(""))
+    encoded = read_table(spark, sf_dir, "documents").select("doc_id", piece_ids(spark, text, model).alias("ids"))
+    return encoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
+                          F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+                          F.sha2(piece_text(spark, F.col("ids"), model), 256).alias("decoded_sha256"))
