@@ -53,7 +53,9 @@ def _shared_names(turns: DataFrame, ids: DataFrame, halvings: int) -> DataFrame:
             F.count(F.lit(1)).alias("n")).where(F.col("n") == half).drop("n")
         reached = names.drop("n_convs").join(steps, ["conv_id", "depth"])
         keys = ["name", "depth", "x1", "x2"]
-        nodes = reached.groupBy(*keys).agg(F.min("conv_id").alias("_name"), F.count(F.lit(1)).alias("n_convs")).where("n_convs > 1")
+        # Written first, so that Spark can split the conversations of a very common beginning when they are joined.
+        nodes = write_once(reached.groupBy(*keys).agg(F.min("conv_id").alias("_name"), F.count(F.lit(1)).alias("n_convs"))
+                           .where("n_convs > 1"), "trie_cuts")
         cut = reached.join(nodes, keys).select("conv_id", (F.col("depth") + half).alias("depth"), F.col("_name").alias("name"), "n_convs")
         names = names.unionByName(write_once(cut, "trie_names"))
     return names

@@ -14,10 +14,7 @@ from __future__ import annotations
 
 import functools
 import hashlib
-import os
-import re
 from collections.abc import Iterator
-from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -26,14 +23,11 @@ from pyspark.sql import functions as F
 
 from shoplens.llm.piece_codec import codec, shared_model
 from shoplens.llm.tables import small_batches, write_once
+from shoplens.llm.token_store import Encoder
 
 BLOCK_BYTES = 32 << 20
-WORDS_KEPT = 1 << 18  # about 150 MB
 PAIR_BITS = 20  # a pair of ids is one number: the id of A, then these many bits for that of B
 
-# A blank after a character that is no white space begins a new token in both vocabularies.
-_words = re.compile(r" [^ ]*(?:(?<=\s) [^ ]*)*").findall
-
 _ALIGNED = ("text_key string, block long, n_a long, n_b long, n_groups long, n_links long, groups_sha256 string, "
             "groups string, steps array<long>, times array<long>, docs array<long>")
 
@@ -46,61 +40,73 @@ def byte_characters() -> dict[str, int]:
 
 
 class Aligner:
-    """Aligns words, the stretches of text that both vocabularies encode for themselves."""
+    """Aligns whole texts, many at once: token ends are marks on the bytes, and a pair of tokens overlaps before each mark."""
 
-    def __init__(self, a_definition: bytes, b_model: bytes):
+    def __init__(self, a_definition: str, b_model: bytes):
         from tokenizers import Tokenizer
 
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task on every core already
-        self._a = Tokenizer.from_str(a_definition.decode())
-        self._a.encode_special_tokens = True
-        self._b = codec(b_model)
+        self._a, self._b = Encoder(a_definition), codec(b_model)
         value = byte_characters()
-        self._a_bytes = {i: bytes(value[c] for c in token) if all(c in value for c in token) else token.encode()
-                         for token, i in self._a.get_vocab().items()}
-        self._known: dict[str, tuple | None] = {}
-
-    def _align(self, word: str, a: list[int]) -> tuple | None:
-        """(A ids, B ids, groups, links, groups as text, linked pairs), or None where a vocabulary changes the bytes."""
-        b = np.frombuffer(self._b.joined(word), np.int32).tolist()
-        a_parts, b_parts = [self._a_bytes[i] for i in a], [self._b.surfaces[i] for i in b]
-        if b"".join(a_parts) != (data := word.encode()) or b"".join(b_parts) != data:
-            return None
-        a_ends, b_ends = list(accumulate(map(len, a_parts))), list(accumulate(map(len, b_parts)))
-        i = j = first_a = first_b = 0
-        groups, pairs = [], []
-        while i < len(a):
-            pairs.append(a[i] << PAIR_BITS | b[j])
-            end_a, end_b = a_ends[i], b_ends[j]
-            i += end_a <= end_b
-            j += end_b <= end_a
-            if end_a == end_b:
-                groups.append(f"{','.join(map(str, a[first_a:i]))}|{','.join(map(str, b[first_b:j]))}")
-                first_a, first_b = i, j
-        return len(a), len(b), len(groups), len(pairs), ";".join(groups), np.array(pairs, np.int64).tobytes()
-
-    def align(self, texts: list[str]) -> list[tuple | None]:
-        """The same for whole texts, each with a blank before it."""
-        split = [_words(" " + t) for t in texts]
-        if len(self._known) > WORDS_KEPT:
-            self._known.clear()
-        new = list(set().union(*split) - self._known.keys())
-        for word, a in zip(new, self._a.encode_batch(new, add_special_tokens=False)):
-            self._known[word] = self._align(word, a.ids)
-        self._b.check()
-        found = []
-        for words in split:
-            parts = [self._known[w] for w in words]
-            if None in parts:
-                found.append(None)
-                continue
-            n_a, n_b, n_groups, n_links, groups, pairs = zip(*parts)
-            found.append((sum(n_a), sum(n_b), sum(n_groups), sum(n_links), ";".join(groups), b"".join(pairs)))
-        return found
+        vocabulary = Tokenizer.from_str(a_definition).get_vocab()
+        self._a_sizes = np.zeros(max(vocabulary.values()) + 1, np.int64)
+        for token, i in vocabulary.items():
+            self._a_sizes[i] = len(token) if all(c in value for c in token) else len(token.encode())
+        self._b_sizes = np.array([len(x) for x in self._b.surfaces])
+        self._text = [f"{i}{mark}" for marks, n in ((",|", len(self._a_sizes)), (",;", len(self._b_sizes)))
+                      for i in range(n) for mark in marks]
+
+    def _tokens(self, ids: list[bytes], width: int, sizes: np.ndarray) -> tuple[np.ndarray, ...]:
+        """Ids of all texts in a row, where each ends in bytes, and how many tokens come before each text."""
+        flat = np.frombuffer(b"".join(ids), f"<u{width}").astype(np.int64)
+        return flat, np.cumsum(sizes[flat]), np.cumsum([0] + [len(x) // width for x in ids])
+
+    def align(self, texts: list[str]) -> Iterator[tuple[int, int, int, int, str, np.ndarray]]:
+        """Per text, read with a blank before it: A tokens, B tokens, groups, links, groups as text, linked pairs.
+
+        All are zero or empty where the tokens of a vocabulary do not have the text's bytes.
+        """
+        a = self._a.encode(pa.array([" " + t for t in texts], pa.large_string()))
+        b = self._b.encode(texts)
+        n_bytes = np.array([len(t.encode()) + 1 for t in texts])
+        while True:
+            a_ids, a_ends, a_at = self._tokens(a, self._a.width, self._a_sizes)
+            b_ids, b_ends, b_at = self._tokens(b, 4, self._b_sizes)
+            start = np.append(0, np.cumsum(n_bytes))
+            wrong = np.flatnonzero((np.diff(np.append(0, a_ends)[a_at]) != n_bytes) | (np.diff(np.append(0, b_ends)[b_at]) != n_bytes))
+            if not len(wrong):
+                break
+            n_bytes[wrong] = 0
+            for k in wrong:
+                a[k] = b[k] = b""
+        marks = np.zeros(start[-1] + 1, np.uint8)
+        marks[a_ends] = 1
+        marks[b_ends] += 2
+        places = np.flatnonzero(marks)
+        marks = marks[places]
+        of_a, of_b, both = marks & 1 > 0, marks > 1, marks == 3
+        pairs = a_ids[np.cumsum(of_a) - of_a] << PAIR_BITS | b_ids[np.cumsum(of_b) - of_b]
+        links, groups = np.searchsorted(places, start, "right"), np.append(0, np.cumsum(both))
+        # In the written form the A ids of a group come first, then its B ids; the last of each has its own mark.
+        group = groups[:-1]
+        a_group, b_group = group[of_a], group[of_b]
+        order = np.zeros(len(a_ids) + len(b_ids), np.int64)
+        order[np.arange(len(a_ids)) + np.searchsorted(b_group, a_group)] = 2 * a_ids + last_of(a_group)
+        order[np.arange(len(b_ids)) + np.searchsorted(a_group, b_group, "right")] = (
+            2 * (len(self._a_sizes) + b_ids) + last_of(b_group))
+        for k in range(len(texts)):
+            i, j = links[k], links[k + 1]
+            written = order[a_at[k] + b_at[k]:a_at[k + 1] + b_at[k + 1]].tolist()
+            yield (int(a_at[k + 1] - a_at[k]), int(b_at[k + 1] - b_at[k]), int(groups[j] - groups[i]), int(j - i),
+                   "".join(map(self._text.__getitem__, written))[:-1], pairs[i:j])
+
+
+def last_of(group: np.ndarray) -> np.ndarray:
+    """1 for the last token of every group."""
+    return np.append(group[1:] != group[:-1], True)[:len(group)].astype(np.int64)
 
 
 @functools.lru_cache(maxsize=1)
-def _aligner(a_definition: bytes, b_model: bytes) -> Aligner:
+def _aligner(a_definition: str, b_model: bytes) -> Aligner:
     return Aligner(a_definition, b_model)
 
 
@@ -116,7 +122,7 @@ def _aligned_texts(docs: DataFrame, text: str, a_file: str, b_file: str, with_gr
                         for name, kind in (c.split() for c in _ALIGNED.split(", "))])
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        aligner = _aligner(a_model.value, b_model.value)
+        aligner = _aligner(a_model.value.decode(), b_model.value)
         block, size, pairs, copies = None, 0, [], []
 
         def totals() -> pa.RecordBatch:
@@ -130,9 +136,8 @@ def _aligned_texts(docs: DataFrame, text: str, a_file: str, b_file: str, with_gr
             keys, texts, times, parts = (c.to_pylist() for c in batch.columns)
             block = parts[0] << 32 if block is None else block
             steps, counts, rows = [], [], []
-            for t, n, found in zip(texts, times, aligner.align(texts)):
-                n_a, n_b, n_groups, n_links, groups, linked = found or (0, 0, 0, 0, "", b"")
-                own, often = np.unique(np.frombuffer(linked, np.int64), return_counts=True)
+            for t, n, (n_a, n_b, n_groups, n_links, groups, linked) in zip(texts, times, aligner.align(texts)):
+                own, often = np.unique(linked, return_counts=True)
                 pairs.append(own)
                 copies.append(n)
                 steps.append(np.diff(own, prepend=0))  # small numbers, which Parquet packs well
