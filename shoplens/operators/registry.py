@@ -95,6 +95,16 @@ def resolve_model(runs: DataFrame, model_name: str, version: int | None = None,
     return versions.where(F.col("is_latest"))
 
 
+def best_run(runs: DataFrame, experiment: str, metric: str = "accuracy"):
+    """The experiment's best finished run (run_id, run_name, model_uri), or None."""
+    from shoplens.operators.experiments import run_leaderboard
+
+    best = run_leaderboard(runs.where(F.col("experiment") == experiment), metric).select("run_id", "run_name").first()
+    if best is None:
+        return None
+    return runs.where(F.col("run_id") == best["run_id"]).select("run_id", "run_name", "model_uri").first()
+
+
 def score_with_saved_model(spark: SparkSession, location: str, rows: DataFrame, key: str = "row_id") -> DataFrame:
     """Reload a saved pipeline (scaler and model as one unit) and score rows with it."""
     from shoplens.operators.models import score

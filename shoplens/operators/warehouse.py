@@ -54,6 +54,12 @@ def daily_trend(tx: DataFrame, ts: str = "event_time") -> DataFrame:
         F.count(F.lit(1)).alias("events"), F.sum("amount").alias("revenue")).orderBy("day"))
 
 
+def revenue_by_day_and_category(tx: DataFrame, ts: str = "event_time") -> DataFrame:
+    """Paid rows and revenue per calendar day and category; a null category is its own."""
+    return paid_transactions(tx).groupBy(F.to_date(ts).alias("day"), "category").agg(
+        F.count(F.lit(1)).alias("events"), F.sum("amount").cast("decimal(22,2)").alias("revenue"))
+
+
 def weekly_trend(tx: DataFrame, ts: str = "event_time") -> DataFrame:
     """Paid rows and revenue per calendar week starting on Monday."""
     week = F.date_trunc("week", F.col(ts)).cast("date").alias("week_start")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import functools
 import uuid
 
 from pyspark.ml import PipelineModel
@@ -84,72 +85,74 @@ def train_and_reload_classifier(spark: SparkSession, base_dir: str, out_dir: str
     return saved
 
 
-def regularization_sweep(spark: SparkSession, base_dir: str, root: str | None = None,
-                         experiment: str = "risk-logreg-sweep", model_name: str = "risk_logreg") -> DataFrame:
-    """Fit scaled logistic regressions for C in 0.01, 0.1, 1, 10 on one split and log each run.
+def log_sweep(rows: DataFrame, root: str, experiment: str = "risk-logreg-sweep", model_name: str = "risk_logreg") -> DataFrame:
+    """Fit scaled logistic regressions for C in 0.01, 0.1, 1, 10 on one split of ``rows`` and log each run.
 
-    Every run appends a record (name, seven parameters, four metrics, model location) to
-    ``<root>/runs`` and gets the next version of the model name.
+    Every run appends a record (name, seven parameters, four metrics, model location) to ``<root>/runs`` and gets the
+    next version of the model name.  Returns the four test metrics of each run.
     """
-    root = root or new_work_dir(spark, "regularization_sweep")
-    rows = complete_rows(table(spark, base_dir, "fit_rows"))
-    split = stratified_split(rows, "row_id", "target", 0.2, 42, stage_dir=f"{root}/stage/split_{reg.stamp()}")
-    split = written(split, "sweep_split")
-    train = split.where(F.col("split") == "train")
+    spark = rows.sparkSession
+    split = written(stratified_split(rows, "row_id", "target", 0.2, 42).select("row_id", "split", "target", *FEATURES), "sweep_split")
     test = split.where(F.col("split") == "test")
-    scored_all = None
-    records = []
-    for C in SWEEP_CS:
-        started = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-        model = ml.fit_logistic(train, "target", C=C, scaled=True)
-        run_name = f"logistic_regression_C_{float(C)}"
-        run_id = uuid.uuid4().hex
+    started = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    scored, records = [], []
+    for C, model in ml.fit_logistic_sweep(split.where(F.col("split") == "train"), "target", SWEEP_CS).items():
+        run_name, run_id = f"logistic_regression_C_{float(C)}", uuid.uuid4().hex
         uri = reg.archive_model(model, root, run_name, reg.stamp(), run_id)
-        scored = ml.score(model, test, keep=["target"]).select(
-            F.lit(run_id).alias("run_id"), F.lit(run_name).alias("run_name"), F.lit(float(C)).alias("C"),
-            "target", "prediction")
-        scored_all = scored if scored_all is None else scored_all.unionByName(scored)
+        scored.append(ml.score(model, test, keep=["target"]).select(
+            F.lit(run_id).alias("run_id"), F.lit(run_name).alias("run_name"), F.lit(float(C)).alias("C"), "target", "prediction"))
         params = {"model": "LogisticRegression", "dataset": "fit_rows", "C": str(float(C)), "max_iter": "1000",
                   "solver": "lbfgs", "test_size": "0.2", "random_state": "42"}
-        records.append((run_id, run_name, started, params, uri))
-    # The per-C metrics are written once (adaptive execution sizes that job) and read back
-    # for the run records and the result.
-    parquet_sink(metrics.binary_metrics_by(scored_all, ["run_id", "run_name", "C"]).drop("n_rows").coalesce(1),
-                 f"{root}/sweep_metrics")
-    result = spark.read.parquet(f"{root}/sweep_metrics")
+        records.append((run_id, experiment, run_name, model_name, started, "FINISHED", params, uri))
+    metric_rows = metrics.binary_metrics_by(functools.reduce(DataFrame.unionByName, scored), ["run_id", "run_name", "C"])
+    result = written(metric_rows.drop("n_rows").coalesce(1), "sweep_metrics")
     metric_map = F.create_map(*[x for m in ("accuracy", "precision", "recall") for x in (F.lit(m), F.col(m))],
                               F.lit("f1_score"), F.col("f1"))
-    meta = spark.createDataFrame(
-        [(r[0], experiment, r[1], model_name, r[2], "FINISHED", r[3], r[4]) for r in records],
-        "run_id string, experiment string, run_name string, model_name string, started_at timestamp, "
-        "status string, params map<string,string>, model_uri string")
+    meta = spark.createDataFrame(records, "run_id string, experiment string, run_name string, model_name string, started_at timestamp, "
+                                          "status string, params map<string,string>, model_uri string")
     runs = meta.join(F.broadcast(result.select("run_id", metric_map.alias("metrics"))), "run_id") \
         .select(*[f.name for f in reg.RUNS_SCHEMA.fields]).coalesce(1)
     reg.append_rows(runs, f"{root}/runs")
-    parquet_sink(model_versions(spark.read.parquet(f"{root}/runs"), stage_dir=f"{root}/stage/versions"),
-                 f"{root}/versions")
-    parquet_sink(result.select("run_name", "C", "accuracy", "precision", "recall", "f1"), f"{root}/sweep_result")
-    return spark.read.parquet(f"{root}/sweep_result")
+    parquet_sink(model_versions(spark.read.parquet(f"{root}/runs")), f"{root}/versions")
+    return result.select("run_name", "C", "accuracy", "precision", "recall", "f1")
 
 
-def retrain_and_promote(spark: SparkSession, base_dir: str, root: str | None = None, run_id: str | None = None,
-                        model_name: str = "rf_model", seed: int = 42) -> DataFrame:
-    """Retrain a forest, archive it, compare with production on the same validation rows, promote if better.
+def regularization_sweep(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
+    """Four logged regressions of different regularisation on one split, with their test metrics."""
+    rows = complete_rows(table(spark, base_dir, "fit_rows"))
+    return log_sweep(rows, root or new_work_dir(spark, "regularization_sweep"))
+
+
+def best_run_scoring(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
+    """Log the four regressions, find the run with the best test accuracy and score the production rows with its saved model."""
+    root = root or new_work_dir(spark, "best_run_scoring")
+    fit, production = tables(spark, base_dir, "fit_rows", "scored_rows")
+    log_sweep(complete_rows(fit), root, experiment="production-scoring")
+    best = reg.best_run(spark.read.parquet(f"{root}/runs"), "production-scoring")
+    p1 = F.col("probabilities")[1]
+    return reg.score_with_saved_model(spark, best["model_uri"], production).select(
+        "row_id", F.lit(best["run_name"]).alias("run_name"), p1.alias("probability_1"), (p1 > 0.5).cast("bigint").alias("prediction"))
+
+
+DECISION_COLUMNS = ["run_id", "new_model_path", "new_accuracy", "old_accuracy", "decision", "promoted"]
 
-    Promotion needs the new accuracy, rounded half up to 4 places, strictly above the
-    production model's; ``decision`` compares unrounded values.  A run_id already in the
-    decisions table is not run again: its recorded row is returned.
+
+def retrain(rows: DataFrame, root: str, run_id: str | None = None, model_name: str = "rf_model", seed: int = 42) -> DataFrame:
+    """Train a forest on ``rows``, archive it, compare it with the production model on the same validation rows, promote it if better.
+
+    Promotion needs the new accuracy, rounded half up to 4 places, strictly above the production model's; ``decision``
+    compares unrounded values.  Each run leaves a report and one row in ``<root>/decisions``, which is returned.  A run_id
+    that stands there already is not run again.
     """
-    root = root or new_work_dir(spark, "retrain_and_promote")
-    when = reg.stamp()
+    spark, when = rows.sparkSession, reg.stamp()
     run_id = run_id or f"run_{when}_{uuid.uuid4().hex[:12]}"
     known = reg.decided(spark, root, run_id)
     if known is not None:
-        return known.select("run_id", "new_model_path", "new_accuracy", "old_accuracy", "decision", "promoted")
-    rows = complete_rows(table(spark, base_dir, "fit_rows"))
-    split = stratified_split(rows, "row_id", "target", 0.2, seed, stage_dir=f"{root}/stage/{run_id}")
-    validation = split.where(F.col("split") == "test").cache()
-    model = ml.fit_forest(split.where(F.col("split") == "train"), "target", trees=100, seed=seed)
+        return known
+    rows = complete_rows(rows).where("target is not null").select("row_id", "target", *FEATURES)
+    split = written(stratified_split(rows, "row_id", "target", 0.2, seed), "retraining_split")
+    train, validation = (split.where(F.col("split") == part) for part in ("train", "test"))
+    model = ml.fit_forest(train, "target", trees=100, seed=seed)
     path = reg.archive_model(model, root, model_name, when, uuid.uuid4().hex)
     current = reg.production_model(spark, root)
     scored = ml.score(model, validation, keep=["target", *FEATURES]).drop("probabilities") \
@@ -159,22 +162,27 @@ def retrain_and_promote(spark: SparkSession, base_dir: str, root: str | None = N
             .withColumnRenamed("prediction", "old_prediction")
     else:
         scored = scored.withColumn("old_prediction", F.lit(None).cast("bigint"))
-    acc = scored.agg(F.avg((F.col("new_prediction") == F.col("target")).cast("double")).alias("new"),
-                     F.avg((F.col("old_prediction") == F.col("target")).cast("double")).alias("old")).first()
-    new_acc, old_acc = acc["new"], (acc["old"] if current is not None else None)
+    found = scored.agg(F.count(F.lit(1)).alias("n"), *[
+        F.avg((F.col(f"{side}_prediction") == F.col("target")).cast("double")).alias(side) for side in ("new", "old")]).first()
+    new_acc, old_acc = found["new"], found["old"]
     promoted = old_acc is None or round_half_up(new_acc, 4) > round_half_up(old_acc, 4)
     decision = ("first" if old_acc is None else "better" if new_acc > old_acc
                 else "equal" if new_acc == old_acc else "worse")
     record = spark.createDataFrame(
-        [(run_id, path, float(new_acc), None if old_acc is None else float(old_acc), decision, bool(promoted),
+        [(run_id, path, new_acc, old_acc, decision, promoted, train.count(), found["n"],
           dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))],
         "run_id string, new_model_path string, new_accuracy double, old_accuracy double, decision string, "
-        "promoted boolean, decided_at timestamp")
+        "promoted boolean, training_rows bigint, validation_rows bigint, decided_at timestamp")
     record.write.mode("overwrite").json(f"{root}/reports/validation_{run_id}")
     reg.append_rows(record, f"{root}/decisions")
-    validation.unpersist()
-    return spark.read.parquet(f"{root}/decisions").where(F.col("run_id") == run_id) \
-        .select("run_id", "new_model_path", "new_accuracy", "old_accuracy", "decision", "promoted")
+    return reg.decided(spark, root, run_id)
+
+
+def retrain_and_promote(spark: SparkSession, base_dir: str, root: str | None = None, run_id: str | None = None,
+                        seed: int = 42) -> DataFrame:
+    """Retrain on the labelled rows and decide whether the new model goes into production."""
+    root = root or new_work_dir(spark, "retrain_and_promote")
+    return retrain(table(spark, base_dir, "fit_rows"), root, run_id, seed=seed).select(*DECISION_COLUMNS)
 
 
 def retraining_history(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
@@ -185,8 +193,20 @@ def retraining_history(spark: SparkSession, base_dir: str, root: str | None = No
     root = root or new_work_dir(spark, "retraining_history")
     for seed in (42, 43):
         retrain_and_promote(spark, base_dir, root=root, seed=seed)
-    return spark.read.parquet(f"{root}/decisions").select(
-        "run_id", "new_model_path", "new_accuracy", "old_accuracy", "decision", "promoted")
+    return spark.read.parquet(f"{root}/decisions").select(*DECISION_COLUMNS)
+
+
+def retrain_against_production(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
+    """Put a model from the labelled rows into production, retrain on newer production rows and keep the better one."""
+    root = root or new_work_dir(spark, "retrain_against_production")
+    production, runs = None, None
+    for number, rows in enumerate(tables(spark, base_dir, "fit_rows", "scored_rows"), 1):
+        run = retrain(rows, root, f"run_{number}")
+        production = number if run.first()["promoted"] else production
+        run = run.select(F.lit(number).alias("run_no"), "training_rows", "validation_rows", "new_accuracy", "old_accuracy", "decision",
+                         "promoted", F.lit(production).cast("int").alias("production_run"))
+        runs = run if runs is None else runs.unionByName(run)
+    return runs
 
 
 def round_half_up(x: float, places: int) -> float:

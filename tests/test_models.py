@@ -142,3 +142,22 @@ def test_second_retraining_is_judged_against_production(spark, scratch):
     assert first["promoted"] and first["old_accuracy"] is None and second["old_accuracy"] is not None
     assert not second["promoted"] or second["new_accuracy"] > second["old_accuracy"]
     assert first["new_model_path"] != second["new_model_path"]
+
+
+def test_best_run_scores_production_rows(spark, scratch):
+    out = models.best_run_scoring(spark, data_dir(BASE), root=f"{scratch}/runs").cache()
+    runs = spark.read.parquet(f"{scratch}/runs/runs")
+    best = runs.agg(F.max(F.col("metrics")["accuracy"])).first()[0]
+    names = [r[0] for r in out.select("run_name").distinct().collect()]
+    assert len(names) == 1 and runs.where(F.col("run_name") == names[0]).first()["metrics"]["accuracy"] == best
+    assert out.where((F.col("prediction") == 1) != (F.col("probability_1") > 0.5)).count() == 0
+    scored = spark.read.parquet(f"{data_dir(BASE)}/scored_rows.parquet").where("target is not null")
+    assert _accuracy(out, scored.select("row_id", "target"), "target") >= 0.80
+
+
+def test_newer_rows_are_judged_against_production(spark, scratch):
+    first, second = models.retrain_against_production(spark, data_dir(BASE), root=f"{scratch}/registry").orderBy("run_no").collect()
+    assert (first["decision"], first["promoted"], first["production_run"], first["old_accuracy"]) == ("first", True, 1, None)
+    assert second["old_accuracy"] is not None and second["production_run"] == (2 if second["promoted"] else 1)
+    assert min(first["new_accuracy"], second["new_accuracy"]) >= 0.70
+    assert first["training_rows"] > 3 * first["validation_rows"]
