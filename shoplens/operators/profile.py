@@ -1,7 +1,7 @@
 """Table profiling: shape, missing values, label frequencies and numeric summaries.
 
-Everything is one or two aggregations over the table; exact quartiles use
-:func:`shoplens.operators.ranking.running_sums` over the distinct values.
+Everything is one or two aggregations over the table; exact quartiles take a few more
+(:func:`shoplens.operators.selection.values_at`).
 """
 
 from __future__ import annotations
@@ -10,8 +10,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType
 
-from shoplens.operators.ranking import running_sums
-from shoplens.session import new_work_dir
+from shoplens.operators.selection import values_at
+from shoplens.session import written
 
 QUARTILES = (0.25, 0.5, 0.75)
 
@@ -53,61 +53,29 @@ def long_values(df: DataFrame, cols: list[str], name: str = "feature", value: st
     return stacked.where(F.col(value).isNotNull() & ~F.isnan(value))
 
 
-def value_ranks(values: DataFrame, stage_dir: str | None = None) -> DataFrame:
-    """Distinct (feature, value) with ``cnt`` and exact running counts (``cnt_before``, ``cnt_total``).
-
-    Repeated values collapse map-side before the ranking.  The counts are
-    kept in the shared folder, so every statistic below reads them instead of the table.
-    """
-    spark = values.sparkSession
-    counted = values.groupBy("feature", "value").agg(F.count(F.lit(1)).alias("cnt"))
-    stage = stage_dir or new_work_dir(spark, "value_ranks")
-    counted.write.mode("overwrite").parquet(f"{stage}/counts")
-    return running_sums(spark.read.parquet(f"{stage}/counts"), ["feature"], ["value"], {"cnt": F.col("cnt")},
-                        stage_dir=f"{stage}/ranks")
-
-
-def exact_quantiles(ranked: DataFrame, probs=QUARTILES) -> DataFrame:
+def exact_quantiles(values: DataFrame, totals: DataFrame, probs=QUARTILES) -> DataFrame:
     """Linear-interpolated quantiles per feature: the value at position p·(n−1) of the sorted values.
 
-    The two neighbouring ranks of every position are looked up in the running counts with
-    an equi-join on feature (a broadcast of features × positions rows) plus a range condition.
+    ``totals`` has every feature's number of values, ``count``.
     """
-    totals = ranked.groupBy("feature").agg(F.max("cnt_total").alias("n"))
-    targets = totals.select("feature", "n", F.explode(F.array(*[
-        F.struct(F.lit(i).alias("q"), F.lit(p).alias("p")) for i, p in enumerate(probs)])).alias("t")) \
-        .select("feature", "t.q", "t.p", (F.col("t.p") * (F.col("n") - 1)).alias("pos"))
-    targets = targets.select("*", F.floor("pos").cast("bigint").alias("lo"), F.ceil("pos").cast("bigint").alias("hi"))
-    ends = targets.select("feature", "q", "pos", "lo", F.explode(F.array(
-        F.struct(F.lit("lo").alias("side"), F.col("lo").alias("r")),
-        F.struct(F.lit("hi").alias("side"), F.col("hi").alias("r")))).alias("e")).select(
-        "feature", "q", "pos", "lo", "e.side", "e.r")
-    found = (ranked.join(F.broadcast(ends), "feature")
-             .where((F.col("cnt_before") <= F.col("r")) & (F.col("r") < F.col("cnt_before") + F.col("cnt"))))
-    pivot = found.groupBy("feature", "q", "pos", "lo").agg(
-        F.max(F.when(F.col("side") == "lo", F.col("value"))).alias("v_lo"),
-        F.max(F.when(F.col("side") == "hi", F.col("value"))).alias("v_hi"))
-    q = F.col("v_lo") + (F.col("pos") - F.col("lo")) * (F.col("v_hi") - F.col("v_lo"))
-    return pivot.groupBy("feature").agg(*[F.max(F.when(F.col("q") == i, q)).alias(f"q{int(p * 100)}")
-                                          for i, p in enumerate(probs)])
-
-
-def moments_from_counts(ranked: DataFrame) -> DataFrame:
-    """count, mean, sample deviation (two passes), min and max from (feature, value, cnt) rows."""
-    first = ranked.groupBy("feature").agg(
-        F.sum("cnt").alias("count"), (F.sum(F.col("cnt") * F.col("value")) / F.sum("cnt")).alias("mean"),
-        F.min("value").alias("min"), F.max("value").alias("max"))
-    spread = ranked.join(F.broadcast(first.select("feature", "mean", "count")), "feature").groupBy("feature").agg(
-        F.when(F.first("count") > 1, F.sqrt(F.sum(F.col("cnt") * (F.col("value") - F.col("mean")) ** 2)
-                                            / (F.first("count") - 1))).alias("std"))
-    return first.join(spread, "feature")
-
-
-def describe_numeric(df: DataFrame, cols: list[str], stage_dir: str | None = None) -> DataFrame:
-    """count, mean, sample std, min, exact interpolated quartiles and max per column (one table scan)."""
-    ranked = value_ranks(long_values(df, cols), stage_dir)
-    stats = moments_from_counts(ranked).join(exact_quantiles(ranked), "feature", "left")
-    return stats.select("feature", "count", "mean", "std", "min", "q25", "q50", "q75", "max")
+    position = F.transform(F.array(*map(F.lit, probs)), lambda p: p * (F.col("count") - 1))
+    targets = totals.select("feature", F.posexplode(position).alias("q", "pos")).select(
+        "feature", "q", "pos", F.explode(F.array(F.floor("pos"), F.ceil("pos"))).alias("rank"))
+    at = targets.join(values_at(values, targets, "feature"), ["feature", "rank"]).groupBy("feature", "q", "pos").agg(
+        F.min("value").alias("low"), F.max("value").alias("high"))
+    q = F.col("low") + (F.col("pos") - F.floor("pos")) * (F.col("high") - F.col("low"))
+    return at.groupBy("feature").agg(*[F.max(F.when(F.col("q") == i, q)).alias(f"q{int(p * 100)}")
+                                       for i, p in enumerate(probs)])
+
+
+def describe_numeric(df: DataFrame, cols: list[str]) -> DataFrame:
+    """count, mean, sample std, min, exact interpolated quartiles and max per column, without a sort."""
+    values = long_values(df, cols)
+    stats = written(values.groupBy("feature").agg(
+        F.count(F.lit(1)).alias("count"), F.avg("value").alias("mean"), F.stddev_samp("value").alias("std"),
+        F.min("value").alias("min"), F.max("value").alias("max")), "describe_numeric")
+    return stats.join(exact_quantiles(values, stats), "feature", "left").select(
+        "feature", "count", "mean", "std", "min", "q25", "q50", "q75", "max")
 
 
 def describe_numeric_approx(df: DataFrame, cols: list[str], accuracy: int = 10_000) -> DataFrame:

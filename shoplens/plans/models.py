@@ -67,7 +67,7 @@ def train_and_reload_classifier(spark: SparkSession, base_dir: str, out_dir: str
     rows = complete_rows(table(spark, base_dir, "fit_rows"))
     parquet_sink(profile.profile_shape(rows), f"{out}/reports/shape")
     parquet_sink(profile.value_counts(rows, "label3"), f"{out}/reports/class_counts")
-    split = stratified_split(rows, "row_id", "label3", 0.2, 42, stage_dir=f"{out}/stage/split")
+    split = stratified_split(rows, "row_id", "label3", 0.2, 42)
     model = ml.fit_logistic(split.where(F.col("split") == "train"), "label3", C=1.0, family="multinomial",
                             scaled=True)
     model.write().overwrite().save(f"{out}/model")

@@ -264,7 +264,7 @@ def model_monitoring_report(spark: SparkSession, base_dir: str, out_dir: str | N
     pairs = [(c, c) for c in FEATURES]
     parquet_sink(profile_ops.profile_shape(fit), f"{out}/profile_shape")
     parquet_sink(profile_ops.null_counts(fit), f"{out}/null_counts")
-    parquet_sink(profile_ops.describe_numeric(fit, FEATURES, stage_dir=f"{out}/stage/describe"), f"{out}/describe")
+    parquet_sink(profile_ops.describe_numeric(fit, FEATURES), f"{out}/describe")
     parquet_sink(drift_ops.column_drift(fit, scored, pairs, pairs, "auto", stage_dir=f"{out}/stage/drift"),
                  f"{out}/column_drift")
     column_drift = spark.read.parquet(f"{out}/column_drift")
