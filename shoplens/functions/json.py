@@ -8,11 +8,9 @@ call each.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shoplens.functions.text import strip_bom
-
 # A decimal number as text: optional sign, digits with an optional fraction, optional exponent.
 NUMBER_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 # Variant type names of JSON numbers (besides DECIMAL(p,s)).
@@ -28,19 +26,18 @@ def _kind_sql(t: str) -> str:
     return _KIND_SQL.format(t=t, numbers=", ".join(f"'{n}'" for n in _NUMBER_TYPES))
 
 
-def strict_json(text: Column) -> Column:
-    """The text parsed to VARIANT if it is one whole JSON value, else null.
+_END = "end of the body 6f1d2c"  # follows the body, so that text after its first value shows
 
-    The parser stops after the first value, so the text must also parse inside a list and as a field.
-    """
-    inside = (F.try_parse_json(F.concat(F.lit("["), text, F.lit("]"))).isNotNull()
-              & F.try_parse_json(F.concat(F.lit('{"b":'), text, F.lit("}"))).isNotNull())
-    return F.when(inside, F.try_parse_json(text))
 
+def with_json(df: DataFrame, text: Column, name: str) -> DataFrame:
+    """Add ``name``: the text parsed to VARIANT if it is one whole JSON value, else null.
 
-def parsed(body) -> Column:
-    """The body without a byte-order mark, parsed to VARIANT (null if not valid JSON)."""
-    return strict_json(strip_bom(F.col(body) if isinstance(body, str) else body))
+    The parser stops after the first value, so the text is parsed, once, as the first of two elements of a list.
+    """
+    both = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END}"]')))
+    ended = (F.try_variant_get("_both", "$[1]", "string") == _END) & F.try_variant_get("_both", "$[2]", "variant").isNull()
+    # A column of its own that is read three times: Spark keeps it instead of parsing for each.
+    return df.withColumn("_both", both).withColumn(name, F.when(ended, F.try_variant_get("_both", "$[0]", "variant"))).drop("_both")
 
 
 def kind_of(type_col: str) -> Column:

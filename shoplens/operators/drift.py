@@ -4,21 +4,22 @@ Both tables are first reduced to counts per (feature, value, side) – one shuff
 map-side combining, so repeated values and hot values cost one row per task.  From the
 counts:
 
-* continuous tests walk the values in order with exact cumulative counts
-  (:func:`shoplens.operators.ranking.running_sums`): Kolmogorov–Smirnov (largest CDF gap)
-  and Wasserstein-1 (area between the CDFs, scaled by the reference deviation);
+* Wasserstein-1 (area between the CDFs, scaled by the reference deviation) walks the values in order
+  with exact cumulative counts (:func:`shoplens.operators.ranking.running_sums`);
+* Kolmogorov–Smirnov (largest CDF gap) needs no order: see :func:`largest_gaps`;
 * categorical tests aggregate per feature: Pearson chi-squared p-value over the
   2 × k table and the Jensen–Shannon distance of the category shares.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoplens.functions.stats import chi2_pvalue
 from shoplens.operators.ranking import running_sums
-from shoplens.session import new_work_dir
+from shoplens.operators.selection import step_of
+from shoplens.session import new_work_dir, written
 
 KS_COEFFICIENT = 1.358          # two-sample KS critical value factor at the 5% level
 WASSERSTEIN_THRESHOLD = 0.1
@@ -48,8 +49,43 @@ def _result(feature: Column, method: str, score: Column, threshold: float, drift
             F.lit(float(threshold)).alias("threshold"), drifted.alias("drifted")]
 
 
+def largest_gaps(counts: DataFrame) -> DataFrame:
+    """Per feature: n, m and the exact KS statistic, without sorting the values.
+
+    Both samples are counted into steps between the smallest and the largest value.  The gap between the CDFs is known
+    at the end of each step, and inside one it can exceed that by no more than the step's own rows.  Only steps that could
+    still hold a larger gap than the largest known one are cut into steps again, with their own values.
+    """
+    n, m = F.sum("c_ref"), F.sum("c_cur")
+    totals = written(counts.groupBy("feature").agg(n.alias("n"), m.alias("m"), F.min("value").alias("low"),
+                                                   F.max("value").alias("high")), "ks_totals")
+    zero = F.lit(0).cast("bigint")
+    open_ = totals.select("feature", F.lit("").alias("part"), "low", "high", zero.alias("ref"), zero.alias("cur"))
+    values, best = counts.withColumn("part", F.lit("")), None
+    while open_.count():
+        step = F.when(F.col("low") == F.col("high"), 0).otherwise(step_of(F.col("value"), F.col("low"), F.col("high"), False))
+        placed = values.join(open_, ["feature", "part"]).withColumn("step", step)
+        steps = placed.groupBy("feature", "part", "ref", "cur", "step").agg(
+            n.alias("c_ref"), m.alias("c_cur"), F.min("value").alias("_low"), F.max("value").alias("_high"))
+        upto = Window.partitionBy("feature", "part").orderBy("step")
+        steps = steps.select("feature", "part", "step", "_low", "_high", "c_ref", "c_cur", *[
+            (F.col(side) + F.sum(f"c_{side}").over(upto)).alias(side) for side in ("ref", "cur")]).join(totals.select("feature", "n", "m"), "feature")
+        f_ref, f_cur = F.col("ref") / F.col("n"), F.col("cur") / F.col("m")
+        reach = F.greatest(f_ref - (F.col("cur") - F.col("c_cur")) / F.col("m"), f_cur - (F.col("ref") - F.col("c_ref")) / F.col("n"))
+        steps = written(steps.select("*", F.abs(f_ref - f_cur).alias("gap"), reach.alias("reach")), "ks_steps")
+        gaps = steps.select("feature", "gap")
+        best = written((gaps if best is None else gaps.unionByName(best)).groupBy("feature").agg(F.max("gap").alias("gap")), "ks_gaps")
+        left = steps.drop("gap").join(best, "feature").where((F.col("reach") > F.col("gap")) & (F.col("_low") < F.col("_high")))
+        name = F.concat_ws(".", "part", F.col("step").cast("string"))
+        open_ = written(left.select("feature", name.alias("part"), F.col("_low").alias("low"), F.col("_high").alias("high"),
+                                    (F.col("ref") - F.col("c_ref")).alias("ref"), (F.col("cur") - F.col("c_cur")).alias("cur")), "ks_open")
+        values = written(placed.select("feature", name.alias("part"), "value", "c_ref", "c_cur").join(
+            open_.select("feature", "part"), ["feature", "part"]), "ks_values")
+    return totals.join(best, "feature") if best is not None else totals.withColumn("gap", F.lit(None).cast("double"))
+
+
 def continuous_stats(counts: DataFrame, stage_dir: str | None = None) -> DataFrame:
-    """Per feature: n, m, KS statistic D, Wasserstein-1 distance and the reference population std."""
+    """Per feature: n, m, Wasserstein-1 distance and the reference population std."""
     cum = running_sums(counts, ["feature"], ["value"], {"ref": F.col("c_ref"), "cur": F.col("c_cur")},
                        next_of="value", stage_dir=stage_dir)
     f_ref = (F.col("ref_before") + F.col("c_ref")) / F.col("ref_total")
@@ -58,7 +94,7 @@ def continuous_stats(counts: DataFrame, stage_dir: str | None = None) -> DataFra
     step = F.coalesce(F.col("next_value") - F.col("value"), F.lit(0.0))
     per_feature = cum.groupBy("feature").agg(
         F.first("ref_total").alias("n"), F.first("cur_total").alias("m"),
-        F.max(gap).alias("ks"), F.sum(gap * step).alias("w1"))
+        F.sum(gap * step).alias("w1"))
     means = counts.groupBy("feature").agg(
         (F.sum(F.col("c_ref") * F.col("value")) / F.sum("c_ref")).alias("_mean"))
     spread = counts.join(F.broadcast(means), "feature").groupBy("feature").agg(
@@ -88,8 +124,8 @@ def categorical_stats(counts: DataFrame) -> DataFrame:
 
 def ks_rows(stats: DataFrame) -> DataFrame:
     threshold = F.lit(KS_COEFFICIENT) * F.sqrt((F.col("n") + F.col("m")) / (F.col("n") * F.col("m")))
-    return stats.select("feature", F.lit("ks").alias("method"), F.col("ks").alias("score"),
-                        threshold.alias("threshold"), (F.col("ks") > threshold).alias("drifted"))
+    return stats.select("feature", F.lit("ks").alias("method"), F.col("gap").alias("score"),
+                        threshold.alias("threshold"), (F.col("gap") > threshold).alias("drifted"))
 
 
 def wasserstein_rows(stats: DataFrame) -> DataFrame:
@@ -123,7 +159,7 @@ def column_drift(reference: DataFrame, current: DataFrame, ref_cols: list[tuple[
     counts = spark.read.parquet(f"{stage}/counts")
     stage_dir = f"{stage}/ranks"
     if method == "ks":
-        return ks_rows(continuous_stats(counts, stage_dir))
+        return ks_rows(largest_gaps(counts))
     if method == "wasserstein":
         return wasserstein_rows(continuous_stats(counts, stage_dir))
     if method == "chisquare":
@@ -135,10 +171,9 @@ def column_drift(reference: DataFrame, current: DataFrame, ref_cols: list[tuple[
     ref_rows = reference.count()
     distinct = counts.groupBy("feature").agg(F.count_if(F.col("c_ref") > 0).alias("distinct_ref"))
     # Both families are computed from the same counts; each feature keeps the one that applies.
-    cont = continuous_stats(counts, stage_dir)
     cat = categorical_stats(counts)
     small = ref_rows <= SMALL_REFERENCE_ROWS
-    cont_rows = ks_rows(cont) if small else wasserstein_rows(cont)
+    cont_rows = ks_rows(largest_gaps(counts)) if small else wasserstein_rows(continuous_stats(counts, stage_dir))
     cat_rows = chi_squared_rows(cat) if small else jensen_shannon_rows(cat)
     pick = distinct.select("feature", (F.col("distinct_ref") <= MAX_CATEGORIES).alias("_categorical"))
     a = cont_rows.join(pick, "feature").where(~F.col("_categorical")).drop("_categorical")

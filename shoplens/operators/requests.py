@@ -33,8 +33,8 @@ def checked_requests(requests: DataFrame, key: str = "request_id", body: str = "
     """
     text = strip_bom(F.col(body))
     _keep_repeated_keys(requests)
-    stage1 = requests.select(key, F.col(body).isNull().alias("_null"), (text == "").alias("_blank"),
-                             J.strict_json(text).alias("_v"))
+    stage1 = J.with_json(requests.select(key, F.col(body).isNull().alias("_null"), (text == "").alias("_blank"),
+                                         text.alias("_text")), F.col("_text"), "_v")
     stage2 = stage1.selectExpr(f"`{key}`", "_null", "_blank", "_v", "schema_of_variant(_v) AS _t",
                                *[f"try_variant_get(_v, '$.{f}', 'variant') AS `_f_{f}`" for f in fields])
     stage3 = stage2.select(key, "_null", "_blank", "_v", "_t", J.kind_of("_t").alias("_kind"),
@@ -67,7 +67,7 @@ def extract_json_fields(requests: DataFrame, key: str = "request_id", body: str
                         fields: list[str] = FEATURES) -> DataFrame:
     """Per request: number of top-level keys of an object body, and each field when it is a JSON number."""
     _keep_repeated_keys(requests)
-    parsed = requests.select(key, J.parsed(body).alias("_v"))
+    parsed = J.with_json(requests.select(key, strip_bom(F.col(body)).alias("_text")), F.col("_text"), "_v")
     v = F.col("_v")
     typed = parsed.select(key, v, (J.json_type(v) == "OBJECT").alias("_obj"),
                           *[J.field(v, f).alias(f"_f_{f}") for f in fields])
