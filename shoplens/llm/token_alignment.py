@@ -25,7 +25,8 @@ from shoplens.llm.piece_codec import codec, shared_model
 from shoplens.llm.tables import small_batches, write_once
 from shoplens.llm.token_store import Encoder
 
-BLOCK_BYTES = 32 << 20
+BLOCK_BYTES = 16 << 20
+TOGETHER = 1 << 20  # characters of texts that are aligned at once; a longer text is alone
 PAIR_BITS = 20  # a pair of ids is one number: the id of A, then these many bits for that of B
 
 _ALIGNED = ("text_key string, block long, n_a long, n_b long, n_groups long, n_links long, groups_sha256 string, "
@@ -65,6 +66,11 @@ class Aligner:
 
         All are zero or empty where the tokens of a vocabulary do not have the text's bytes.
         """
+        part = np.cumsum([len(t) for t in texts]) // TOGETHER
+        for some in np.split(np.arange(len(texts)), np.flatnonzero(np.diff(part)) + 1):
+            yield from self._align([texts[k] for k in some])
+
+    def _align(self, texts: list[str]) -> Iterator[tuple[int, int, int, int, str, np.ndarray]]:
         a = self._a.encode(pa.array([" " + t for t in texts], pa.large_string()))
         b = self._b.encode(texts)
         n_bytes = np.array([len(t.encode()) + 1 for t in texts])
