@@ -134,7 +134,7 @@ def without_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", le
 
     Texts are UTF-8 bytes; strings never cross texts, may overlap, and are judged on the input.  One row
     per key: ``key``, ``n_bytes``, ``n_removed``, ``n_spans`` (maximal removed runs), ``kept_sha256`` and
-    ``kept`` (the bytes left; null if nothing was removed or nothing is left).  A null text is empty.  A
+    ``kept`` (the bytes left).  A null text is empty.  A
     key on several rows is one document, whose text is the smallest; null keys are left out.
 
     Equal texts of ``length`` bytes or more go whole, and one of them stands for all.  Equal strings have
@@ -176,9 +176,9 @@ def without_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", le
     whole = (F.col("copies") > 1) & (F.col("n_bytes") >= length)
     none = F.lit(hashlib.sha256(b"").hexdigest())
     return (scanned.select("id", "n_bytes", "sha256").join(copies.select("sha256", "copies"), "sha256")
-            .join(cut.withColumnRenamed("sha256", "left_sha256"), "id", "left")
+            .join(cut.withColumnRenamed("sha256", "left_sha256"), "id", "left").join(rows.select("id", "text"), "id")
             .select(F.col("id").alias(key), "n_bytes",
                     F.when(whole, F.col("n_bytes")).otherwise(F.coalesce("n_removed", F.lit(0))).alias("n_removed"),
                     F.when(whole, F.lit(1)).otherwise(F.coalesce("n_spans", F.lit(0))).cast("long").alias("n_spans"),
                     F.when(whole, none).otherwise(F.coalesce("left_sha256", "sha256")).alias("kept_sha256"),
-                    F.when(~whole, F.col("kept")).alias("kept")))
+                    F.when(whole, F.lit(b"")).when(F.col("n_removed") > 0, F.col("kept")).otherwise(F.col("text")).alias("kept")))

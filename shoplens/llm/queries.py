@@ -87,7 +87,9 @@ def documents_without_repeated_lines(spark: SparkSession, sf_dir: str) -> DataFr
 
 def documents_without_long_repeats(spark: SparkSession, sf_dir: str) -> DataFrame:
     """What is left of every document without the 400-byte strings that stand elsewhere too."""
-    return without_repeats(read_table(spark, sf_dir, "documents")).drop("kept")
+    found = without_repeats(read_table(spark, sf_dir, "documents"))
+    # A cut can fall inside a character; what is left of one becomes U+FFFD.
+    return found.withColumn("text", F.make_valid_utf8(F.col("kept").cast("string"))).drop("kept")
 
 
 def document_alignments(spark: SparkSession, sf_dir: str) -> DataFrame:

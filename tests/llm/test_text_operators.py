@@ -224,7 +224,7 @@ def test_long_repeats_match_all_strings(docs, corpus, nothing):
                 gone[i:i + 400] = b"\1" * 400
         rest = bytes(x for x, g in zip(b, gone) if not g)
         assert (got[key]["n_removed"], got[key]["n_spans"]) == (sum(gone), len(bytes(gone).replace(b"\0", b" ").split())), key
-        assert got[key]["kept_sha256"] == hashlib.sha256(rest).hexdigest()
+        assert got[key]["kept_sha256"] == hashlib.sha256(rest).hexdigest() and got[key]["kept"] == rest
     assert without_repeats(nothing).count() == 0
 
 
