@@ -11,6 +11,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shoplens.operators.ranking import running_sums
+from shoplens.session import written
+
 
 
 def _ratio(num: Column, den: Column) -> Column:
@@ -221,3 +224,21 @@ def decode_labels(df: DataFrame, names: DataFrame, index: str = "prediction3") -
     """Replace a class index by its name (left join to the small name table; unknown -> null)."""
     lookup = names.select(F.col("class_index").alias(index), F.col("class_name").alias("predicted_name"))
     return df.join(lookup, index, "left").select(*df.columns, "predicted_name")
+
+
+def roc_auc_by(rows: DataFrame, group: str, label: str = "target3", probs: str = "probs", classes: int = 3) -> DataFrame:
+    """Per ``group`` and class: rows of the class, other rows, and the area under the ROC curve of the class against the rest.
+
+    The area is the share of pairs of one row of each kind in which the row of the class has the higher probability,
+    equal ones counting half.  Rows are counted per distinct probability; running counts then give each value's pairs.
+    It is null where one kind has no rows.  Rows without a label or with an incomplete list of probabilities are left out.
+    """
+    complete = F.col(label).isNotNull() & (F.size(probs) == classes) & ~F.exists(probs, lambda p: p.isNull() | F.isnan(p))
+    each = rows.where(complete).select(group, label, F.posexplode(probs).alias("class_index", "p"))
+    own = F.col(label) == F.col("class_index")
+    counted = written(each.groupBy(group, "class_index", "p").agg(F.count_if(own).alias("pos"), F.count_if(~own).alias("neg")), "roc_counts")
+    ranked = running_sums(counted, [group, "class_index"], ["p"], {"negatives": F.col("neg")})
+    won = F.sum(F.col("pos") * (2 * F.col("negatives_before") + F.col("neg")).cast("decimal(38,0)"))
+    n = [F.sum(c).cast("double") for c in ("pos", "neg")]
+    return ranked.groupBy(group, "class_index").agg(F.sum("pos").alias("positives"), F.sum("neg").alias("negatives"),
+                                                    F.try_divide(won.cast("double"), 2 * n[0] * n[1]).alias("roc_auc"))

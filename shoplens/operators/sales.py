@@ -110,3 +110,16 @@ def department_summary(sales: DataFrame, dims: DataFrame) -> DataFrame:
         "total_quantity", "total_sales",
         rounded_mean(F.col("total_sales"), F.col("_n_amount"), 2).alias("avg_transaction_value"),
     ).orderBy(F.desc_nulls_last("total_sales"), F.asc("product_category")))
+
+
+def transaction_versions(sales: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Sales that reports can rely on, and those to review.
+
+    Rows equal in every column are one version of their transaction.  The first table has the transactions with one
+    version, the second every version of the others.
+    """
+    versions = sales.distinct()
+    by_id = versions.groupBy("transaction_id").agg(F.count(F.lit(1)).alias("n"), F.first(F.struct(*sales.columns)).alias("row"))
+    several = by_id.where("n > 1").select(F.col("transaction_id").alias("_id"))
+    return (by_id.where("n = 1").select("row.*"),
+            versions.join(several, versions["transaction_id"].eqNullSafe(several["_id"]), "left_semi"))

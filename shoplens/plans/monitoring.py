@@ -139,6 +139,24 @@ FROM scored_rows s LEFT JOIN class_names c ON c.class_index = s.prediction3
 """
 
 
+ROC_AUC_BY_VERSION_SQL = """
+WITH r AS (SELECT model_version, target3, probs FROM scored_rows
+           WHERE target3 IS NOT NULL AND len(probs) = 3 AND len(list_filter(probs, lambda p: p IS NULL OR isnan(p))) = 0),
+c AS (SELECT model_version, k AS class_index, target3 = k AS own, probs[k + 1] AS p FROM r, (SELECT unnest([0, 1, 2]) AS k)),
+ranked AS (SELECT *, rank() OVER w + (count(*) OVER (PARTITION BY model_version, class_index, p) - 1) / 2.0 AS place
+           FROM c WINDOW w AS (PARTITION BY model_version, class_index ORDER BY p))
+SELECT model_version, class_index, count(*) FILTER (WHERE own) AS positives, count(*) FILTER (WHERE NOT own) AS negatives,
+       CASE WHEN positives > 0 AND negatives > 0 THEN
+         (sum(place) FILTER (WHERE own) - positives * (positives + 1) / 2.0) / (CAST(positives AS DOUBLE) * negatives) END AS roc_auc
+FROM ranked GROUP BY 1, 2
+"""
+
+
+def roc_auc_by_version(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How well each model version's probabilities separate every class from the others, whatever the threshold."""
+    return ops.roc_auc_by(table(spark, base_dir, "scored_rows"), "model_version")
+
+
 def accuracy(spark: SparkSession, base_dir: str) -> DataFrame:
     """Share of labelled production rows whose binary prediction equals the label."""
     return ops.accuracy(table(spark, base_dir, "scored_rows"))

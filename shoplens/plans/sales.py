@@ -10,10 +10,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shoplens.operators import sales as ops
+from shoplens.operators.customers import customer_segments as segments
 from shoplens.operators.relational import sql_over_views as run_sql
 from shoplens.plans.common import table, tables
 from shoplens.session import new_work_dir
-from shoplens.sources.files import csv_sink, read_csv_report
+from shoplens.sources.files import csv_sink, parquet_sink, read_csv_report
 
 # Mean of non-negative integers rounded half up to 2 places in integer arithmetic.
 _MEAN2 = "((200 * sum({c}) + count({c})) // (2 * count({c}))) / 100.0"
@@ -152,3 +153,33 @@ def sql_over_views(spark: SparkSession, base_dir: str,
     """Run a user's SQL text over the tables ``retail_sales`` and ``product_categories``."""
     sales, dims = tables(spark, base_dir, "retail_txns", "product_dims")
     return run_sql(spark, text, retail_sales=sales, product_categories=dims)
+
+
+RETAIL_SALES_DEDUPLICATED_SQL = """
+SELECT * FROM (SELECT DISTINCT * FROM retail_txns)
+QUALIFY count(*) OVER (PARTITION BY transaction_id) = 1
+"""
+
+CUSTOMER_SEGMENTS_SQL = """
+WITH c AS (SELECT customer_id, max(sale_date) AS last_purchase, count(DISTINCT transaction_id) AS purchases,
+                  CAST(coalesce(sum(total_amount), 0) AS BIGINT) AS total_spent
+           FROM (SELECT DISTINCT * FROM retail_txns) GROUP BY customer_id)
+SELECT *, CAST(1 + 5 * (rank() OVER (ORDER BY last_purchase NULLS FIRST) - 1) // count(*) OVER () AS INTEGER) AS recency_score,
+       CAST(1 + 5 * (rank() OVER (ORDER BY purchases) - 1) // count(*) OVER () AS INTEGER) AS frequency_score,
+       CAST(1 + 5 * (rank() OVER (ORDER BY total_spent) - 1) // count(*) OVER () AS INTEGER) AS spending_score
+FROM c
+"""
+
+
+def retail_sales_deduplicated(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the transactions with one version as ``<out>/clean`` and all versions of the others as ``<out>/quarantine``."""
+    out = out_dir or new_work_dir(spark, "retail_sales_deduplicated")
+    clean, conflicting = ops.transaction_versions(table(spark, base_dir, "retail_txns"))
+    parquet_sink(clean, f"{out}/clean")
+    parquet_sink(conflicting, f"{out}/quarantine")
+    return spark.read.parquet(f"{out}/clean")
+
+
+def customer_segments(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Customers with their last purchase, purchases and spending, each scored from 1 to 5."""
+    return segments(table(spark, base_dir, "retail_txns"))

@@ -2,7 +2,7 @@
 
 import pytest
 
-from shoplens.plans import events, sales, warehouse
+from shoplens.plans import events, orders, sales, warehouse
 from tests.conftest import data_dir
 from tests.oracle import assert_same, duck
 
@@ -30,6 +30,9 @@ CASES = [
     (warehouse.revenue_dashboard, warehouse.REVENUE_DASHBOARD_SQL),
     (warehouse.export_result_json, warehouse.EXPORT_RESULT_JSON_SQL),
     (warehouse.warehouse_load, warehouse.WAREHOUSE_LOAD_SQL),
+    (sales.retail_sales_deduplicated, sales.RETAIL_SALES_DEDUPLICATED_SQL),
+    (sales.customer_segments, sales.CUSTOMER_SEGMENTS_SQL),
+    (orders.order_backlog_by_day, orders.ORDER_BACKLOG_BY_DAY_SQL),
     (events.clean_events, events.CLEAN_EVENTS_SQL),
     (events.add_tax, events.ADD_TAX_SQL),
     (events.late_arrival_report, events.LATE_ARRIVAL_REPORT_SQL),

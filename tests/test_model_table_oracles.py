@@ -18,6 +18,8 @@ CASES = [
     (monitoring.classification_report, monitoring.CLASSIFICATION_REPORT_SQL),
     (monitoring.log_loss, monitoring.LOG_LOSS_SQL),
     (monitoring.prediction_quality_gate, monitoring.PREDICTION_QUALITY_GATE_SQL),
+    (monitoring.roc_auc_by_version, monitoring.ROC_AUC_BY_VERSION_SQL),
+    (monitoring.quality_gate_enforced, monitoring.PREDICTION_QUALITY_GATE_SQL.replace("scored_rows", "candidate_predictions")),
     (monitoring.argmax_class, monitoring.ARGMAX_CLASS_SQL),
     (monitoring.explode_probabilities, monitoring.EXPLODE_PROBABILITIES_SQL),
     (monitoring.decode_labels, monitoring.DECODE_LABELS_SQL),
