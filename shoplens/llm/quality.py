@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
+from pyspark.ml.linalg import Vectors
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -29,11 +30,15 @@ def _hashed(df: DataFrame, text: str) -> DataFrame:
 
 def fit_quality(docs: DataFrame, labels: DataFrame, good: Column, key: str = "doc_id", text: str = "text",
                 most: int = 20_000) -> LogisticRegressionModel:
-    """Fit the text classifier on about ``most`` labelled documents at most, chosen by a hash of the key."""
+    """Fit the text classifier on about ``most`` labelled documents at most, chosen by a hash of the key.
+
+    Without any, every text scores 0.5."""
     known = labels.where(good.isNotNull()).select(key, good.cast("double").alias("_label")).dropDuplicates([key])
     share = min(1.0, most / max(1, known.count()))
     chosen = known.where(F.pmod(F.xxhash64(F.col(key), F.lit(23)), F.lit(1_000_003)) < share * 1_000_003)
     rows = write_once(_hashed(docs.join(chosen, key), text).select("_label", "_features"), "labelled")
+    if rows.isEmpty():  # nothing to learn from: one good and one bad text without words give even odds to all
+        rows = docs.sparkSession.createDataFrame([(label, Vectors.sparse(FEATURES, {})) for label in (0.0, 1.0)], ["_label", "_features"])
     model = LogisticRegression(featuresCol="_features", labelCol="_label", regParam=1e-3, standardization=False, maxIter=60)
     return model.fit(rows)
 

@@ -279,3 +279,11 @@ def test_repeats_of_one_or_two_lines_go_when_long_or_whole(spark):
     rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     got = {r["doc_id"]: r["text"] for r in without_repeated_runs(rows).collect()}
     assert got == dict(enumerate([texts[0], "c", texts[2], "e", texts[4], "menu", "", "menu\ng", texts[8], "", "b\nh", ""]))
+
+
+def test_quality_without_labels_is_even(spark, docs, nothing):
+    labels = spark.createDataFrame([], "doc_id long, quality int")
+    model = fit_quality(docs, labels, F.col("quality") == 1)
+    scores = quality_scores(docs, model, F.col("source"), F.col("lang")).collect()
+    assert len(scores) == docs.count() and all(abs(r["score"] - 0.5) < 1e-6 for r in scores)
+    assert quality_scores(nothing, model, F.col("source"), F.col("lang")).count() == 0
