@@ -95,9 +95,22 @@ def test_links_over_many_lists_are_complete(spark):
     units = all_ / np.sqrt((all_**2).sum(1))[:, None]
     near = units @ units.T >= 0.9
     table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(all_)], "vec_id long, embedding array<double>")
-    got = {r["vec_id"]: r["n_links"] for r in linked_vectors(table).collect()}
     wanted = near.sum(1) - 1
-    assert wanted.sum() > 1000 and got == dict(enumerate(wanted))
+    assert wanted.sum() > 1000
+    for asking in (4096, 100):  # one block, and more blocks than a task searches through
+        assert {r["vec_id"]: r["n_links"] for r in linked_vectors(table, asking=asking).collect()} == dict(enumerate(wanted))
+
+
+def test_a_third_of_all_vectors_in_one_group(spark):
+    # made-up vectors: a large group close together, the rest anywhere
+    rng = np.random.default_rng(8)
+    all_ = np.concatenate([rng.normal(size=32) + rng.normal(size=(700, 32)) * 0.25, rng.normal(size=(1400, 32))])
+    units = all_ / np.sqrt((all_**2).sum(1))[:, None]
+    wanted = (units @ units.T >= 0.9).sum(1) - 1
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(all_)], "vec_id long, embedding array<double>")
+    got = linked_vectors(table, asking=500).collect()
+    assert wanted.sum() > 100_000 and {r["vec_id"]: r["n_links"] for r in got} == dict(enumerate(wanted))
+    assert {r["component_id"] for r in got if r["vec_id"] < 700 and r["n_links"]} == {0}
 
 
 @pytest.mark.parametrize("directions", [3, 5, 8, 12])
