@@ -15,6 +15,13 @@ def clean_order_events(events: DataFrame) -> DataFrame:
         {c: normalize_text(c) for c in ("category", "status")})
 
 
+def current_orders(events: DataFrame) -> DataFrame:
+    """Per order, its latest event (of equal times, the one with the largest id) and how many events it has; table or stream."""
+    now = F.max_by(F.struct("event_id", "event_time", "user_id", "category", "amount", "status"), F.struct("event_time", "event_id"))
+    return clean_order_events(events).groupBy("order_id").agg(now.alias("now"), F.count(F.lit(1)).alias("events")).select(
+        "order_id", "now.*", "events")
+
+
 def order_backlog_by_day(events: DataFrame) -> DataFrame:
     """Per day and status: how many orders stand in it at the end of the day, and for how much money.
 

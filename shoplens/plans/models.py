@@ -44,6 +44,13 @@ def train_forest(spark: SparkSession, base_dir: str) -> DataFrame:
     return ml.score(model, rows.where(_held_out(rows))).select("row_id", "prediction")
 
 
+def feature_importance(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How much accuracy a random forest loses on test rows when one feature's values are exchanged among them."""
+    split = written(stratified_split(complete_rows(table(spark, base_dir, "fit_rows")), "row_id", "target", 0.2, 42), "importance_split")
+    model = ml.fit_forest(split.where("split = 'train'"), "target", trees=100, seed=42)
+    return ml.feature_importance(model, split.where("split = 'test'"), "target")
+
+
 def train_mlp(spark: SparkSession, base_dir: str) -> DataFrame:
     """Network with hidden layers 32 and 16 on standardised features; three-class held-out scores."""
     rows = complete_rows(table(spark, base_dir, "fit_rows"))

@@ -5,6 +5,7 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
+from shoplens.operators.models import exchanged
 from shoplens.plans import models
 from tests.conftest import data_dir
 
@@ -161,3 +162,17 @@ def test_newer_rows_are_judged_against_production(spark, scratch):
     assert second["old_accuracy"] is not None and second["production_run"] == (2 if second["promoted"] else 1)
     assert min(first["new_accuracy"], second["new_accuracy"]) >= 0.70
     assert first["training_rows"] > 3 * first["validation_rows"]
+
+
+def test_exchanged_values_are_each_used_once(spark):
+    rows = spark.range(500).select(F.col("id").alias("row_id"), F.when(F.col("id") % 9 > 0, F.col("id") * 2).alias("x"))
+    got = rows.select("x", exchanged("x", F.col("row_id") % 2, 42).alias("y")).collect()
+    assert sorted(r["x"] or -1 for r in got) == sorted(r["y"] or -1 for r in got)
+    assert not any(r["x"] == r["y"] for r in got if r["x"] is not None)
+
+
+def test_importance_finds_the_features_that_matter(spark):
+    got = {r["feature"]: r for r in models.feature_importance(spark, data_dir(BASE)).collect()}
+    assert set(got) == {f"feature_{i}" for i in range(5)} and len({(r["test_rows"], r["accuracy"]) for r in got.values()}) == 1
+    assert got["feature_0"]["test_rows"] >= 300 and got["feature_0"]["accuracy"] >= 0.80
+    assert min(got["feature_1"]["importance"], got["feature_2"]["importance"]) > got["feature_3"]["importance"]
