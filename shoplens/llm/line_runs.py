@@ -1,4 +1,4 @@
-"""Runs of lines that stand earlier in the corpus: winnowed line hashes find them, whole windows confirm them."""
+"""Runs of lines that stand earlier in the corpus: winnowed line hashes find them, the lines around confirm them."""
 
 from __future__ import annotations
 
@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from shoplens.llm.tables import write_once
 
 
-def _line_hash(line: Column) -> Column:
-    return F.xxhash64(F.lower(F.trim(line)))
+def _hash(*values: Column) -> Column:
+    """128 bits: enough to take equal hashes for equal values in any corpus."""
+    return F.struct(F.xxhash64(*values).alias("a"), F.xxhash64(F.lit(1), *values).alias("b"))
 
 
 def without_repeated_runs(docs: DataFrame, key: str = "doc_id", text: str = "text", least: int = 3, words: int = 50) -> DataFrame:
@@ -22,40 +23,55 @@ def without_repeated_runs(docs: DataFrame, key: str = "doc_id", text: str = "tex
     text has no lines and stays null.  Rows that repeat a key are one document, whose text is the smallest; null
     keys are left out.
 
-    A window is one of the shortest runs that count, and its line with the smallest hash is its fingerprint, so equal
-    windows share one.  Only windows around fingerprints that stand in two places go on; those with the
-    same lines as an earlier window are deleted, and overlapping windows extend a run both ways.
+    A window is one of the shortest runs that count, and its line with the smallest hash is its fingerprint.  Neighbouring windows
+    mostly share one, and equal windows always have equal ones.  Only fingerprints are stored, with the few lines around them.
+    Those that stand in two places are extended both ways to their windows; windows with the same lines as an
+    earlier one are deleted, and overlapping windows make up longer runs.
     """
     rows = docs.where(F.col(key).isNotNull()).groupBy(F.col(key).alias("id")).agg(F.min(text).alias("text"))
     rows = write_once(rows, "line_texts")
     split = F.split("text", "\n")
-    lines = rows.where("text is not null").select("id", F.transform(split, _line_hash).alias("lines"),
+    lines = rows.where("text is not null").select("id", F.transform(split, lambda x: _hash(F.lower(F.trim(x)))).alias("lines"),
                                                   F.transform(split, lambda x: F.regexp_count(x, F.lit(r"\S+"))).alias("sizes"))
 
-    def windows_of(n: int) -> Column:
-        def wordy(i: Column) -> Column:
-            return F.aggregate(F.slice("sizes", i + 1, F.lit(n)), F.lit(0), lambda a, b: a + b) >= words
+    def wordy(i: Column, n: int) -> Column:
+        return F.aggregate(F.slice("sizes", i + 1, F.lit(n)), F.lit(0), lambda a, b: a + b) >= words
 
-        def counts(i: Column) -> Column:
-            run = F.lit(True) if n == least else wordy(i) | (F.size("lines") == n)
-            # lines that are all long enough alone need no longer window
-            return (i <= F.size("lines") - n) & run & (F.lit(n == 1) | (F.array_min(F.slice("sizes", i + 1, F.lit(n))) < words))
+    def counts(i: Column, n: int, n_lines: Column) -> Column:
+        """Is the run of n lines from line i on a window?"""
+        run = F.lit(True) if n == least else wordy(i, n) | (n_lines == n)
+        # lines that are all long enough alone need no longer window
+        return (i <= F.size("lines") - n) & run & (F.lit(n == 1) | (F.array_min(F.slice("sizes", i + 1, F.lit(n))) < words))
 
-        def window(i: Column) -> Column:
-            part = F.slice("lines", i + 1, F.lit(n))
-            whole = F.lit(False) if n == least else ~wordy(i)
-            mark = F.array_min(F.transform(part, lambda h, k: F.struct(h.alias("mark"), (i + k).alias("at"))))
-            return F.struct(i.alias("line"), F.lit(n).alias("n"), F.xxhash64(part, whole).alias("window"),
-                            mark["mark"].alias("mark"), mark["at"].alias("at"))
+    def mark(i: Column, n: int) -> Column:
+        """Where the window's fingerprint stands."""
+        return F.array_min(F.transform(F.slice("lines", i + 1, F.lit(n)), lambda h, k: F.struct(h.alias("h"), (i + k).alias("at"))))["at"]
 
-        return F.transform(F.filter(F.sequence(F.lit(0), F.size("lines") - 1), counts), window)
+    def chosen(n: int) -> Column:
+        starts = F.filter(F.sequence(F.lit(0), F.size("lines") - 1), lambda i: counts(i, n, F.size("lines")))
+        return F.transform(starts, lambda i: mark(i, n))
 
-    found = F.concat(*[windows_of(n) for n in range(1, least + 1)])
-    windows = write_once(lines.select("id", F.explode(found).alias("w")).select("id", "w.*"), "windows")
-    marks = (windows.groupBy("mark").agg(F.min(F.struct("id", "at")).alias("first"), F.max(F.struct("id", "at")).alias("last"))
+    def around(at: Column) -> Column:
+        start, length = F.greatest(at - (least - 1), F.lit(0)), F.lit(2 * least - 1)
+        return F.struct(F.get("lines", at).alias("mark"), at.alias("at"), (at - start).alias("own"), F.size("lines").alias("n_lines"),
+                        F.slice("lines", start + 1, length).alias("lines"), F.slice("sizes", start + 1, length).alias("sizes"))
+
+    places = F.array_distinct(F.concat(*[chosen(n) for n in range(1, least + 1)]))
+    prints = write_once(lines.select("id", F.explode(F.transform(places, around)).alias("p")).select("id", "p.*"), "fingerprints")
+    marks = (prints.groupBy("mark").agg(F.min(F.struct("id", "at")).alias("first"), F.max(F.struct("id", "at")).alias("last"))
              .where("first <> last").select("mark"))
+
+    def windows(n: int) -> Column:
+        """The windows of n lines that the fingerprint stands for."""
+        starts = F.filter(F.sequence(F.greatest(F.col("own") - (n - 1), F.lit(0)), F.col("own")),
+                          lambda i: counts(i, n, F.col("n_lines")) & (mark(i, n) == F.col("own")))
+        return F.transform(starts, lambda i: F.struct(
+            (F.col("at") - F.col("own") + i).alias("line"), F.lit(n).alias("n"),
+            _hash(F.slice("lines", i + 1, F.lit(n)), F.lit(False) if n == least else ~wordy(i, n)).alias("window")))
+
     # joined as written tables, so that Spark can split the rows of a very common line over tasks
-    shared = write_once(windows.join(write_once(marks, "marks"), "mark").select("id", "line", "n", "window"), "shared_windows")
+    shared = prints.join(write_once(marks, "marks"), "mark")
+    shared = write_once(shared.select("id", F.inline(F.concat(*[windows(n) for n in range(1, least + 1)]))), "shared_windows")
     first = shared.groupBy("window").agg(F.min(F.struct("id", "line")).alias("first"), F.count("*").alias("places")).where("places > 1")
     later = (shared.join(write_once(first.select("window", "first"), "first_windows"), "window").where(F.struct("id", "line") != F.col("first"))
              .groupBy("id").agg(F.collect_set(F.struct("line", "n")).alias("runs")))
