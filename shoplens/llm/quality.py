@@ -48,29 +48,26 @@ def _log_odds(p: Column) -> Column:
     return F.log(bounded / (1 - bounded))
 
 
-def _shrunk(rows: DataFrame, sites: list[str], prior: Column, name: str) -> DataFrame:
-    """Mean quality per group of ``sites``, drawn to ``prior`` by a strength that the groups' own spread gives.
-
-    ``rows`` has one row per finest group: ``n`` documents, ``total`` of their probabilities.
-    """
-    means = rows.groupBy(*sites).agg(F.sum("n").alias("n"), F.sum("total").alias("total"), F.first(prior).alias("prior"))
+def _strength(groups: DataFrame, prior: Column) -> float:
+    """How many documents a prior weighs as much as, judged by how far the groups' means (``total`` / ``n``) lie from it."""
     mean = F.sum("total") / F.sum("n")
-    spread = F.sum(F.col("n") * F.pow(F.col("total") / F.col("n") - F.col("prior"), 2)) / F.sum("n")
+    spread = F.sum(F.col("n") * F.pow(F.col("total") / F.col("n") - prior, 2)) / F.sum("n")
     noise = mean * (1 - mean) * F.count("*") / F.sum("n")
     # between groups: the spread of their means beyond what chance makes; none left means full shrinkage
     between = F.greatest(spread - noise, F.lit(1e-6))
-    strength = means.agg(F.greatest(mean * (1 - mean) / between - 1, F.lit(1.0)).alias("strength"))
-    return means.join(F.broadcast(strength)).select(
-        *sites, ((F.col("total") + F.col("strength") * F.col("prior")) / (F.col("n") + F.col("strength"))).alias(name))
+    return groups.agg(F.greatest(mean * (1 - mean) / between - 1, F.lit(1.0))).first()[0] or 1.0
 
 
 def quality_scores(docs: DataFrame, model: LogisticRegressionModel, site: Column, section: Column,
-                   key: str = "doc_id", text: str = "text", threshold: float = 0.5) -> DataFrame:
+                   key: str = "doc_id", text: str = "text", threshold: float = 0.5,
+                   labels: DataFrame | None = None, good: Column | None = None) -> DataFrame:
     """Score every document: one row with ``key``, ``text_score``, ``site_score``, ``section_score``, ``score``
     and ``kept`` (score at least ``threshold``).
 
-    ``text_score`` is the classifier's probability that the document is good.  A site's score is the mean
-    over its documents, drawn to the mean of all; a section's is drawn to its site's.  Groups with few
+    ``text_score`` is the classifier's probability that the document is good.  The evidence of a document for its
+    neighbours is its label (``good`` over ``labels``, the mean of repeated ones) or, without one, that probability.  ``site_score`` is
+    the mean evidence of the site's other documents, drawn to the mean of all; ``section_score`` that of the section's
+    other documents, drawn to ``site_score``.  So no document counts for itself twice, and groups with few
     documents stay near what they are drawn to.  ``score`` moves the text's log-odds by how much the section's differ
     from everyone's.  Null sites and sections are groups of their own; a null or empty text is scored as one
     without words.  Repeated rows are scored alike.
@@ -78,13 +75,23 @@ def quality_scores(docs: DataFrame, model: LogisticRegressionModel, site: Column
     narrow = docs.select(F.col(key).alias("_key"), F.col(text).alias("_text"),
                          F.coalesce(site.cast("string"), F.lit("\0")).alias("_site"),
                          F.coalesce(section.cast("string"), F.lit("\0")).alias("_section"))
-    scored = write_once(model.transform(_hashed(narrow, "_text")).select(
-        "_key", "_site", "_section", vector_to_array("probability")[1].alias("text_score")), "text_scores")
-    sections = write_once(scored.groupBy("_site", "_section").agg(F.count("*").alias("n"), F.sum("text_score").alias("total")), "sections")
+    scored = model.transform(_hashed(narrow, "_text")).select(
+        "_key", "_site", "_section", vector_to_array("probability")[1].alias("text_score"))
+    if labels is None:
+        scored = scored.withColumn("evidence", F.col("text_score"))
+    else:
+        known = labels.groupBy(F.col(key).alias("_key")).agg(F.avg(good.cast("double")).alias("_label"))
+        scored = scored.join(known, "_key", "left").withColumn("evidence", F.coalesce("_label", "text_score")).drop("_label")
+    scored = write_once(scored, "text_scores")
+    sections = write_once(scored.groupBy("_site", "_section").agg(F.count("*").alias("n"), F.sum("evidence").alias("total")), "sections")
     everyone = sections.agg(F.sum("total") / F.sum("n")).first()[0] or 0.5
-    sites = _shrunk(sections, ["_site"], F.lit(everyone), "site_score")
-    within = _shrunk(sections.join(sites, "_site"), ["_site", "_section"], F.col("site_score"), "section_score")
+    sites = sections.groupBy("_site").agg(F.sum("n").alias("site_n"), F.sum("total").alias("site_total"))
+    site_weight = _strength(sites.select(F.col("site_n").alias("n"), F.col("site_total").alias("total")), F.lit(everyone))
+    groups = sections.join(sites, "_site")
+    section_weight = _strength(groups, (F.col("site_total") + site_weight * everyone) / (F.col("site_n") + site_weight))
+    site_score = (F.col("site_total") - F.col("evidence") + site_weight * everyone) / (F.col("site_n") - 1 + site_weight)
+    section_score = (F.col("total") - F.col("evidence") + section_weight * F.col("site_score")) / (F.col("n") - 1 + section_weight)
     odds = _log_odds(F.col("text_score")) + _log_odds(F.col("section_score")) - _log_odds(F.lit(everyone))
-    return (scored.join(within.join(sites, "_site"), ["_site", "_section"])
+    return (scored.join(groups, ["_site", "_section"]).withColumn("site_score", site_score).withColumn("section_score", section_score)
             .select(F.col("_key").alias(key), "text_score", "site_score", "section_score", (1 / (1 + F.exp(-odds))).alias("score"))
             .withColumn("kept", F.col("score") >= threshold))

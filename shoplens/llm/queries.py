@@ -76,8 +76,8 @@ def document_tokens(spark: SparkSession, sf_dir: str) -> DataFrame:
 def document_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The quality of every document: good ones are labelled of quality and not toxic.  Sources are the sites, their languages the sections."""
     docs, labels = read_table(spark, sf_dir, "documents"), read_table(spark, sf_dir, "labels")
-    model = fit_quality(docs, labels, (F.col("quality") == 1) & (F.col("toxic") == 0))
-    return quality_scores(docs, model, F.col("source"), F.col("lang"))
+    good = (F.col("quality") == 1) & (F.col("toxic") == 0)
+    return quality_scores(docs, fit_quality(docs, labels, good), F.col("source"), F.col("lang"), labels=labels, good=good)
 
 
 def documents_without_repeated_lines(spark: SparkSession, sf_dir: str) -> DataFrame:

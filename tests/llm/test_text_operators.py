@@ -300,3 +300,72 @@ def test_quality_without_labels_is_even(spark, docs, nothing):
     scores = quality_scores(docs, model, F.col("source"), F.col("lang")).collect()
     assert len(scores) == docs.count() and all(abs(r["score"] - 0.5) < 1e-6 for r in scores)
     assert quality_scores(nothing, model, F.col("source"), F.col("lang")).count() == 0
+
+
+def test_quality_posteriors_leave_the_document_itself_out(spark):
+    # made-up sites and labels: "a" is mostly good, "b" mostly bad, "c" has one document
+    site = lambda i: "c" if i == 59 else "ab"[i % 2]
+    rows = [(i, " ".join(words(i, 20)), site(i), f"part{i % 3}") for i in range(60)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, site string, part string")
+    known = {i: float(i % 2 == 0 or i % 10 == 1) for i in range(30)}
+    labels = spark.createDataFrame([(i, int(x)) for i, x in known.items()], "doc_id long, good int")
+    good = F.col("good") == 1
+    got = {r["doc_id"]: r for r in quality_scores(docs, fit_quality(docs, labels, good), F.col("site"), F.col("part"), labels=labels, good=good).collect()}
+    evidence = {i: known.get(i, got[i]["text_score"]) for i in got}
+    everyone = sum(evidence.values()) / 60
+
+    def grouped(name):
+        out = {}
+        for i in evidence:
+            out.setdefault(name(i), []).append(evidence[i])
+        return out
+
+    def strength(groups, prior):
+        spread = sum(len(g) * (sum(g) / len(g) - prior(k)) ** 2 for k, g in groups.items()) / 60
+        chance = everyone * (1 - everyone)
+        return max(1.0, chance / max(1e-6, spread - chance * len(groups) / 60) - 1)
+
+    sites, parts = grouped(site), grouped(lambda i: (site(i), i % 3))
+    k = strength(sites, lambda s: everyone)
+    m = strength(parts, lambda p: (sum(sites[p[0]]) + k * everyone) / (len(sites[p[0]]) + k))
+    odds = lambda p: np.log(p / (1 - p))
+    for i, r in got.items():
+        a, b = sites[site(i)], parts[site(i), i % 3]
+        whole = (sum(a) - evidence[i] + k * everyone) / (len(a) - 1 + k)
+        near = (sum(b) - evidence[i] + m * whole) / (len(b) - 1 + m)
+        assert r["site_score"] == pytest.approx(whole) and r["section_score"] == pytest.approx(near)
+        assert odds(r["score"]) == pytest.approx(odds(r["text_score"]) + odds(near) - odds(everyone), abs=1e-6)
+
+
+@pytest.fixture(scope="module")
+def clashing(spark, docs):
+    """Odd documents, some twice and some without an id, with columns that the stages use names of."""
+    extra = spark.createDataFrame([(None, " ".join(words(50 + i, 60)), "en", "s1", None, 0, "y") for i in range(3)], SCHEMA)
+    names = ("shard", "slot", "key", "row", "text_crc32", "items", "kept", "id", "unit")
+    return docs.union(docs.where("doc_id in (3, 20)")).union(extra).withColumns({n: F.lit("own") for n in names})
+
+
+@pytest.mark.parametrize("name,stage", corpus_pipeline.STAGES)
+def test_stages_take_odd_rows_and_clashing_names(spark, clashing, scratch, name, stage):
+    # a made-up benchmark whose one item stands in document 4
+    spark.createDataFrame([(1, " ".join(words(4, 150))), (2, None)], "item_id long, text string").write.parquet(f"{scratch}/benchmark.parquet")
+    got = stage(spark, clashing, scratch)
+    rows = got.collect()
+    ids = Counter(r["doc_id"] for r in rows)
+    last = name == "shards"
+    assert sorted(got.columns) == sorted(clashing.columns) and all(r["key"] == "own" for r in rows)
+    assert stage(spark, clashing.where("false"), scratch).count() == 0
+    if last:
+        assert ids[None] == 3 and len(ids) == len({r["doc_id"] for r in clashing.collect()}) and {r["shard"] for r in rows} <= set(range(24))
+    if name == "near_copies":
+        assert ids[None] == 3 and ids[3] == ids[0] == 1 and not {12, 13, 14, 15} & set(ids)
+    if name == "benchmark":
+        assert 4 not in ids and ids[None] == 3 and ids[3] == 2
+
+
+def test_the_whole_pipeline(spark, docs, scratch):
+    docs.write.parquet(f"{scratch}/documents.parquet")
+    spark.createDataFrame([(1, " ".join(words(4, 150)))], "item_id long, text string").write.parquet(f"{scratch}/benchmark.parquet")
+    got = corpus_pipeline.run(spark, scratch)
+    ids = {r["doc_id"] for r in got.collect()}
+    assert got.columns == [*docs.columns, "shard", "slot"] and ids and not ids & {4, 12, 13, 14, 15, 21, 22, 23, 24}
