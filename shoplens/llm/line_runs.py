@@ -13,6 +13,10 @@ def _hash(*values: Column) -> Column:
     return F.struct(F.xxhash64(*values).alias("a"), F.xxhash64(F.lit(1), *values).alias("b"))
 
 
+def _hash_line(line: Column) -> Column:
+    return _hash(line)
+
+
 def without_repeated_runs(docs: DataFrame, key: str = "doc_id", text: str = "text", least: int = 3, words: int = 50) -> DataFrame:
     """Delete every run of lines that stands earlier in the corpus: ``least`` or more lines, or fewer that hold
     ``words`` or more words, or fewer that are a whole text and stand earlier as a whole text.
@@ -31,7 +35,7 @@ def without_repeated_runs(docs: DataFrame, key: str = "doc_id", text: str = "tex
     rows = docs.where(F.col(key).isNotNull()).groupBy(F.col(key).alias("id")).agg(F.min(text).alias("text"))
     rows = write_once(rows, "line_texts")
     split = F.split("text", "\n")
-    lines = rows.where("text is not null").select("id", F.transform(split, lambda x: _hash(F.lower(F.trim(x)))).alias("lines"),
+    lines = rows.where("text is not null").select("id", F.transform(F.transform(split, lambda x: F.lower(F.trim(x))), _hash_line).alias("lines"),
                                                   F.transform(split, lambda x: F.regexp_count(x, F.lit(r"\S+"))).alias("sizes"))
 
     def wordy(i: Column, n: int) -> Column:
