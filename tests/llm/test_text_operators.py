@@ -249,7 +249,7 @@ def test_benchmark_passages_are_found_with_few_edits(spark):
              changed(item, 3), around, "short", None, ""]
     rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     got = {r["doc_id"]: r["i"] for r in rows.select("doc_id", leaked_items(F.col("text"), bench).alias("i")).collect()}
-    assert got == {i: [1] if i < 4 else [] for i in range(len(texts))}
+    assert got == {i: [1] if i < 4 else [3] if i == 6 else [] for i in range(len(texts))}
 
 
 def test_every_excerpt_of_a_passage_length_is_found():
@@ -261,13 +261,26 @@ def test_every_excerpt_of_a_passage_length_is_found():
     assert find_items(pa.array([f"{around} {p[:80]} {around}" for p in parts]), passages) == [[]] * len(parts)
 
 
-def test_a_benchmark_in_parts_gives_the_same_items(spark):
+def test_short_items_must_stand_word_for_word():
+    items = ((1, "Two words"), (2, "two words!"), (3, "é"), (4, "..."), (5, "words"), (6, "a b c"))
+    texts = ["two words", "x Two,  WORDS x", "two wordsy", "stwo words", "é", "éa", "a b", "c a b", None, "", "two", "words"]
+    assert find_items(pa.array(texts), Passages(items)) == [[1, 2, 5], [1, 2, 5], [], [5], [3], [], [], [], [], [], [], [5]]
+
+
+def test_a_large_benchmark_gives_the_same_items(spark):
+    """Joined as a table or sent to every task: edited excerpts, short items, repeated rows and nulls."""
     items = [" ".join(words(i, 40)) for i in range(12)]
-    bench = spark.createDataFrame([*enumerate(items), (12, None)], "item_id long, text string")
-    texts = [*items, f"{items[3]} {items[8]} {items[1]}", "clean", None, "clean"]
-    rows = spark.createDataFrame([(None if i > 13 else i, t) for i, t in enumerate(texts)], "doc_id long, text string")
-    got = [(r["doc_id"], r["items"]) for r in with_leaked_items(rows, bench, part_bytes=600).collect()]
-    assert sorted(got, key=str) == sorted([*((i, [i]) for i in range(12)), (12, [1, 3, 8]), (13, []), (None, []), (None, [])], key=str)
+    bench = spark.createDataFrame([*enumerate(items), (12, None), (13, "..."), (14, "Clean text"), (15, items[3][:60]), (3, items[3]), (None, items[4])],
+                                  "item_id long, text string")
+    around = " ".join(words(50, 60))
+    texts = [*items, f"{items[3]} {items[8]} {items[1]}", "clean", None, "clean", "a clean, text", "unclean text", "",
+             f"{around} {items[5][20:70]}#{items[5][71:125]} {around}", changed(items[6], 3), f"{around} {items[7][:70]} {around}", around * 300 + items[2]]
+    rows = spark.createDataFrame([(None if i in (14, 15) else i, t, 7) for i, t in enumerate(texts)], "doc_id long, text string, n long")
+    got, want = ([(r["doc_id"], r["items"]) for r in with_leaked_items(rows, bench, index_bytes=most).collect()] for most in (600, 1 << 20))
+    assert sorted(got, key=str) == sorted(want, key=str)
+    assert dict(want) == {**{i: [i] for i in range(12)}, 3: [3, 15], 12: [1, 3, 8, 15], 13: [], None: [], 16: [14], 17: [], 18: [], 19: [5], 20: [],
+                          21: [], 22: [2]}
+    assert with_leaked_items(rows.limit(0), bench, index_bytes=600).count() == 0
 
 
 def test_repeated_runs_of_lines_match_a_plain_scan(docs, corpus, nothing):
