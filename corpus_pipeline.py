@@ -18,15 +18,19 @@ from shoplens.llm.tables import write_once
 from shoplens.sources.tables import read_table
 
 SHARDS = 24
+CLEAR = 0.3  # how much cheaper a text must be to describe in one language than in any other to overrule its label
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without a text or a letter in it; name the language where it is missing.
+    """Drop documents without a text or a letter in it; name the language that the text is in.
 
-    It stays missing when no document has a label to learn from."""
+    A text that clearly reads as one language counts more than its label, so that mislabelled documents are placed with
+    their like; where it is less clear, the label stands.  Without any label to learn from, the language stays missing."""
     lettered = docs.where(F.col("text").rlike(r"\p{L}"))
-    found = F.nullif(language_of(F.col("text"), labelled_passages(docs))["lang"], F.lit(UNKNOWN))
-    return lettered.withColumn("lang", F.coalesce("lang", found)).select(*docs.columns)
+    read = lettered.withColumn("_read", language_of(F.col("text"), labelled_passages(docs)))
+    found = F.nullif(F.col("_read.lang"), F.lit(UNKNOWN))
+    lang = F.coalesce(F.when(F.col("_read.score") >= CLEAR, found), "lang", found)
+    return read.withColumn("lang", lang).select(*docs.columns)
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -145,6 +145,16 @@ def test_unlabelled_documents_stay_without_a_language(spark, docs, corpus):
     assert {r["doc_id"]: r["lang"] for r in named} == {i: "en" for i in got}
 
 
+def test_a_clear_text_overrules_its_label(spark):
+    # invented languages with letters of their own; document 7, a long one, has the wrong label, and 8 says too little to tell
+    text = lambda letters, seed: " ".join("".join(random.Random(seed * 100 + k).choices(letters, k=5)) for k in range(60))
+    rows = [(i, text("abcdefgh" if i % 2 else "ijklmnop", i), "x" if i % 2 else "y") for i in range(60)]
+    rows[7], rows[8] = (7, " ".join(text("abcdefgh", 100 + k) for k in range(20)), "y"), (8, "qqq", "x")
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    got = {r["doc_id"]: r["lang"] for r in corpus_pipeline.known_language(spark, docs, "").collect()}
+    assert got == {i: "x" if i % 2 or i == 8 else "y" for i in range(60)}
+
+
 def test_token_store_round_trip(spark, docs, corpus, nothing, scratch):
     from tokenizers import Tokenizer
 
